@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from walletlake.functions.core import col
 
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
+
 
 def running_sum(df: DataFrame, keys: list[str], ts: str, value: str | Column, name: str,
                 tie_cols: list[str] | None = None, bucket: Column | None = None) -> DataFrame:
@@ -32,10 +35,46 @@ def running_sum(df: DataFrame, keys: list[str], ts: str, value: str | Column, na
         w = (Window.partitionBy(*keys, "_rs_bucket").orderBy(F.col(ts))
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     out = base.join(carry, [*keys, "_rs_bucket"], "left")
-    out = out.withColumn(name, F.col("_rs_carry") + F.sum("_rs_v").over(w))
+    out = out.withColumn(name, F.col("_rs_carry") + F.coalesce(F.sum("_rs_v").over(w), F.lit(0)))
     return out.drop("_rs_bucket", "_rs_v", "_rs_carry")
 
 
+def trailing_sum(df: DataFrame, keys: list[str], ts: str, value: str | Column, name: str,
+                 width_micros: int) -> DataFrame:
+    """Sum of ``value`` over the key's rows with time in (ts - width, ts].
+
+    Rows are cut into blocks one window wide; each block is windowed together with a copy of
+    the block before it, so a window partition never holds more than two widths of one key.
+    """
+    e = F.unix_micros(F.col(ts))
+    blk = F.floor(e / F.lit(width_micros))
+    base = df.withColumn("_tw_e", e).withColumn("_tw_v", col(value))
+    own = base.withColumn("_tw_blk", blk).withColumn("_tw_own", F.lit(True))
+    ctx = base.withColumn("_tw_blk", blk + 1).withColumn("_tw_own", F.lit(False))
+    w = Window.partitionBy(*keys, "_tw_blk").orderBy("_tw_e").rangeBetween(-(width_micros - 1), 0)
+    out = own.unionByName(ctx).withColumn(name, F.sum("_tw_v").over(w)).filter("_tw_own")
+    return out.drop("_tw_e", "_tw_v", "_tw_blk", "_tw_own")
+
+
+def gather_between(anchors: DataFrame, facts: DataFrame, keys: list[tuple[str, str]],
+                   anchor_lo: str, anchor_hi: str, fact_ts: str, bucket_micros: int,
+                   lo_inclusive: bool = True) -> DataFrame:
+    """Join each anchor row to the fact rows of the same key with time in [lo, hi] (or
+    (lo, hi]), as an equi-join on the key and a time bucket plus a residual filter.
+
+    ``keys`` pairs an anchor column with a fact column. Anchors are exploded over the buckets
+    their interval touches, so the join never compares an anchor with a fact far away in time.
+    """
+    lo_b = F.floor(F.unix_micros(F.col(anchor_lo)) / F.lit(bucket_micros))
+    hi_b = F.floor(F.unix_micros(F.col(anchor_hi)) / F.lit(bucket_micros))
+    a = anchors.withColumn("_gb", F.explode(F.sequence(lo_b, hi_b)))
+    f = facts.withColumn("_gb", F.floor(F.unix_micros(F.col(fact_ts)) / F.lit(bucket_micros)))
+    cond = [a[x] == f[y] for x, y in keys] + [a["_gb"] == f["_gb"]]
+    lower = f[fact_ts] >= a[anchor_lo] if lo_inclusive else f[fact_ts] > a[anchor_lo]
+    joined = a.join(f, cond, "inner").filter(lower & (f[fact_ts] <= a[anchor_hi]))
+    return joined.drop(a["_gb"]).drop(f["_gb"])
+
+
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Keep the first row per key by ``order`` (ascending columns unless stated).
 
