@@ -26,7 +26,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm_value(v):
     import datetime as dt
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         return dt.datetime(v.year, v.month, v.day)
