@@ -254,7 +254,7 @@ def value_segments(users: DataFrame, volume: DataFrame) -> DataFrame:
     """Segment users by lifetime USD volume at the interpolated quartiles and the
     Q3 + 1.5 IQR fence, splitting outliers again at their own quartiles.
 
-    Quartiles are exact (``percentile``); each pass yields one row that is broadcast back.
+    Quartiles are exact (``percentile``); each pass is a scalar subquery evaluated once.
     """
     u = users.filter(~F.coalesce("is_internal", F.lit(False))).select(
         F.col("id").alias("user_id"), "is_deleted", "tier")
@@ -266,14 +266,13 @@ def value_segments(users: DataFrame, volume: DataFrame) -> DataFrame:
              .when(F.col("_v") == 0, "Non-activated User"))
     v = v.withColumn("_aside", aside)
     rest = v.filter(F.col("_aside").isNull())
-    q = rest.agg(F.percentile("_v", F.array(F.lit(0.25), F.lit(0.75))).alias("_q")).select(
-        F.col("_q")[0].alias("_q1"), F.col("_q")[1].alias("_q3"))
-    q = q.withColumn("_fence", F.col("_q3") + 1.5 * (F.col("_q3") - F.col("_q1")))
-    rest = rest.join(F.broadcast(q), how="left")
-    outl = rest.filter(F.col("_v") > F.col("_fence"))
-    qo = outl.agg(F.percentile("_v", F.array(F.lit(0.25), F.lit(0.75))).alias("_qo")).select(
-        F.col("_qo")[0].alias("_q1o"), F.col("_qo")[1].alias("_q3o"))
-    rest = rest.join(F.broadcast(qo), how="left")
+    q = rest.agg(F.percentile("_v", F.array(F.lit(0.25), F.lit(0.75)))).scalar()
+    q1, q3 = q[0], q[1]
+    fence = q3 + 1.5 * (q3 - q1)
+    outl = rest.filter(F.col("_v") > fence)
+    qo = outl.agg(F.percentile("_v", F.array(F.lit(0.25), F.lit(0.75)))).scalar()
+    rest = rest.withColumn("_q1", q1).withColumn("_q3", q3).withColumn("_fence", fence) \
+        .withColumn("_q1o", qo[0]).withColumn("_q3o", qo[1])
     seg = (F.when(F.col("_v") <= F.col("_q1"), "Low Value").when(F.col("_v") <= F.col("_q3"), "Middle Base")
            .when(F.col("_v") <= F.col("_fence"), "High Base").when(F.col("_v") <= F.col("_q1o"), "Slight Outlier")
            .when(F.col("_v") <= F.col("_q3o"), "Outlier Base").otherwise("Top User"))

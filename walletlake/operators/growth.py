@@ -164,11 +164,10 @@ def rollout_percentiles(users: DataFrame) -> DataFrame:
     per_h = u.groupBy("_h").agg(F.count("*").alias("_n"))
     w_all = Window.orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_h.withColumn("_off", F.coalesce(F.sum("_n").over(w_all), F.lit(0)))
-    total = per_h.agg(F.sum("_n").alias("_total"))
+    total = per_h.agg(F.sum("_n")).scalar()
     w = Window.partitionBy("_h").orderBy("created_at", "user_id")
-    j = u.withColumn("_rn", F.row_number().over(w)).join(F.broadcast(offsets.select("_h", "_off")), "_h") \
-        .join(F.broadcast(total), how="left")
-    return j.select("user_id", ((F.col("_off") + F.col("_rn")) / F.col("_total")).cast("double").alias("percentile"))
+    j = u.withColumn("_rn", F.row_number().over(w)).join(offsets.select("_h", "_off"), "_h")
+    return j.select("user_id", ((F.col("_off") + F.col("_rn")) / total).cast("double").alias("percentile"))
 
 
 def reportable_users(users: DataFrame, operations: DataFrame, transfers: DataFrame, links: DataFrame) -> DataFrame:

@@ -178,3 +178,115 @@ def cash_movements(operations: DataFrame, users: DataFrame, book: RateBook,
                       F.when(F.col("product") == "DEPOSIT", "IN").otherwise("OUT").alias("direction"),
                       "provider", "currency", "amount", "amount_usd", par.alias("parallel_usd"),
                       "user_tier", "user_currency", "created_at")
+
+
+# -- the canonical ledger ------------------------------------------------------------------------
+
+# Products whose original leg keeps only debits and whose reversal keeps only credits.
+DIRECTIONAL_PRODUCTS = ["AIRTIME", "BILL", "DATA", "CARD_LOAD"]
+# Products whose postings all land on the user's side as credits (loads out of a card).
+CREDIT_ONLY_PRODUCTS = ["CARD_UNLOAD"]
+REWARD_PRODUCTS = ["CASHBACK", "REFERRAL_BONUS"]
+# Products whose counterparty is the other customer in the same journal.
+COUNTERPARTY_PRODUCTS = ["PAYMENT", "ORDER", "CRYPTO_TRADE"]
+
+LEDGER_COLUMNS = [
+    "ledger_entry_id", "transfer_id", "is_original_transfer_reversed", "is_transfer_reversal",
+    "transfer_type", "journal_id", "journal_type", "hlo_id", "hlo_table", "hlo_status", "corridor",
+    "hlo_created_at", "hlo_updated_at", "ledger_currency", "ledger_amount", "ledger_rate",
+    "ledger_amount_in_usd", "ledger_timestamp", "main_party_user_id", "counter_party_user_id",
+    "activity_type",
+]
+
+
+def operation_legs(operations: DataFrame, transfers: DataFrame) -> DataFrame:
+    """One leg per live operation for its original transfer and one for its reversal.
+
+    Both legs carry ``is_original_transfer_reversed``; only the second is a reversal. A
+    journal claimed twice keeps one leg (the original first), so every posting joins at most
+    one leg.
+    """
+    ops = live_operations(operations)
+    base = ops.select(F.col("id").alias("hlo_id"), F.col("product").alias("hlo_table"),
+                      F.col("status").alias("hlo_status"), "side", F.col("created_at").alias("hlo_created_at"),
+                      F.col("updated_at").alias("hlo_updated_at"), "transfer_id", "journal_id",
+                      "reverse_transfer_id", F.col("reverse_transfer_id").isNotNull().alias("is_original_transfer_reversed"))
+    original = base.withColumn("is_transfer_reversal", F.lit(False))
+    tj = transfers.select(F.col("id").alias("_rt"), F.col("journal_id").alias("_rj"))
+    reversal = base.filter(F.col("reverse_transfer_id").isNotNull()).join(tj, F.col("reverse_transfer_id") == F.col("_rt")) \
+        .withColumn("transfer_id", F.col("reverse_transfer_id")).withColumn("journal_id", F.col("_rj")) \
+        .drop("_rt", "_rj").withColumn("is_transfer_reversal", F.lit(True))
+    legs = original.unionByName(reversal).drop("reverse_transfer_id")
+    cols = [c for c in legs.columns if c != "journal_id"]
+    best = F.min(F.struct(F.col("is_transfer_reversal").alias("_k"), *cols)).alias("_l")
+    return legs.filter(F.col("journal_id").isNotNull()).groupBy("journal_id").agg(best) \
+        .select("journal_id", *[F.col(f"_l.{c}").alias(c) for c in cols])
+
+
+def _kept(amount, product, side, reversal):
+    """Which postings a leg keeps: directional products keep debits on the original and
+    credits on the reversal; stock trades keep the trade side (flipped on reversal)."""
+    debit, credit = amount < 0, amount > 0
+    directional = F.when(reversal, credit).otherwise(debit)
+    stock = F.when(side == "BUY", F.when(reversal, credit).otherwise(debit)) \
+        .when(side.isin("SELL", "DIVIDEND"), F.when(reversal, debit).otherwise(credit)).otherwise(F.lit(True))
+    return (F.when(product.isin(*DIRECTIONAL_PRODUCTS), directional)
+            .when(product.isin(*CREDIT_ONLY_PRODUCTS), credit)
+            .when(product == "STOCK_TRADE", stock).otherwise(F.lit(True)))
+
+
+def classify_activity(product, amount, corridor, reversal):
+    """Activity label: rewards grouped, payments by direction and corridor, else the product
+    (reversals marked)."""
+    direction = F.when(amount < 0, F.lit("SENT")).otherwise(F.lit("RECEIVED"))
+    reach = F.when(F.coalesce(corridor, F.lit("")).startswith("LOCAL"), F.lit("LOCAL")).otherwise(F.lit("CROSS_BORDER"))
+    return (F.when(product.isin(*REWARD_PRODUCTS), F.lit("REWARDS"))
+            .when(reversal, F.concat(product, F.lit("_REVERSAL")))
+            .when(product == "PAYMENT", F.concat_ws("_", F.lit("P2P"), direction, reach))
+            .otherwise(product))
+
+
+def build_ledger(entries: DataFrame, operations: DataFrame, transfers: DataFrame, journals: DataFrame,
+                 valued: DataFrame) -> DataFrame:
+    """The canonical customer-side ledger: one USD-valued row per kept posting of a product
+    leg, plus orphan postings typed as dead-end entries.
+
+    Legs (about one per operation) are enriched with transfer rates and corridor before they
+    meet the postings, so the largest table is shuffled once, on journal id; the counterparty
+    window reuses that partitioning.
+    """
+    legs = operation_legs(operations, transfers)
+    rates = valued.select(F.col("transfer_id").alias("_vt"), "origin_rate", "destination_rate", "corridor")
+    legs = legs.join(rates, legs["transfer_id"] == rates["_vt"], "left").drop("_vt")
+    jt = journals.select(F.col("id").alias("_jid"), F.col("type").alias("journal_type"))
+    posts = customer_postings(entries)
+    j = posts.join(legs, "journal_id").join(jt, F.col("journal_id") == F.col("_jid"), "left")
+    j = j.filter(_kept(F.col("amount"), F.col("hlo_table"), F.coalesce("side", F.lit("")), F.col("is_transfer_reversal")))
+    w = Window.partitionBy("journal_id").orderBy("amount", "id")
+    cp = F.when(F.col("hlo_table").isin(*COUNTERPARTY_PRODUCTS),
+                F.coalesce(F.lag("user_id").over(w), F.lead("user_id").over(w)))
+    rate = F.when(F.col("amount") < 0, F.col("origin_rate")).otherwise(F.col("destination_rate"))
+    status = F.concat_ws("_", "hlo_table", "hlo_status")
+    ttype = F.when(F.col("is_transfer_reversal"), F.concat(F.col("hlo_table"), F.lit("_REVERSAL"))).otherwise(status)
+    claimed = j.select(
+        F.col("id").alias("ledger_entry_id"), "transfer_id", "is_original_transfer_reversed", "is_transfer_reversal",
+        ttype.alias("transfer_type"), "journal_id", "journal_type", "hlo_id", "hlo_table", "hlo_status", "corridor",
+        "hlo_created_at", "hlo_updated_at", F.col("currency").alias("ledger_currency"),
+        F.col("amount").alias("ledger_amount"), rate.alias("ledger_rate"),
+        money(F.col("amount") * rate).alias("ledger_amount_in_usd"), F.col("timestamp").alias("ledger_timestamp"),
+        F.col("user_id").alias("main_party_user_id"), cp.alias("counter_party_user_id"),
+        classify_activity(F.col("hlo_table"), F.col("amount"), F.col("corridor"), F.col("is_transfer_reversal"))
+        .alias("activity_type"))
+    orphans = orphan_postings(entries, operations, transfers)
+    orphans = orphans.join(jt, orphans["journal_id"] == jt["_jid"], "left").select(
+        "ledger_entry_id", F.lit(None).cast("bigint").alias("transfer_id"),
+        F.lit(False).alias("is_original_transfer_reversed"), F.lit(False).alias("is_transfer_reversal"),
+        "transfer_type", "journal_id", "journal_type", F.lit(None).cast("string").alias("hlo_id"),
+        F.lit(None).cast("string").alias("hlo_table"), F.lit(None).cast("string").alias("hlo_status"),
+        F.lit(None).cast("string").alias("corridor"), F.lit(None).cast("timestamp").alias("hlo_created_at"),
+        F.lit(None).cast("timestamp").alias("hlo_updated_at"), F.col("currency").alias("ledger_currency"),
+        F.col("amount").alias("ledger_amount"), "ledger_rate", "ledger_amount_in_usd", "ledger_timestamp",
+        F.col("user_id").alias("main_party_user_id"), F.lit(None).cast("string").alias("counter_party_user_id"),
+        F.lit("DEAD_END_LEDGER_ENTRY").alias("activity_type"))
+    return claimed.unionByName(orphans).select(*LEDGER_COLUMNS)
+

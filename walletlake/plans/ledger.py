@@ -52,3 +52,10 @@ def cash_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled deposits and withdrawals with both valuations and user traits."""
     t = tables(spark, data_dir)
     return ops.cash_movements(t.operations, t.users, rate_book(t), t.daily_rates)
+
+
+def build_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical customer-side ledger with USD values, counterparties and orphans."""
+    t = tables(spark, data_dir)
+    valued = ops.value_transfers(t.transfers, rate_book(t), t.assets)
+    return ops.build_ledger(t.ledger_entries, t.operations, t.transfers, t.journals, valued)

@@ -29,17 +29,15 @@ def changed_since(source: DataFrame, target: DataFrame | None, ts: str,
     """Rows of ``source`` at or after the stored maximum of ``ts`` minus ``lookback`` (an
     interval literal such as '12 HOURS'). An empty or missing target selects everything.
 
-    The mark is a one-row aggregate joined back, so nothing is collected to the driver.
+    The mark is a scalar subquery evaluated once by Spark; nothing is collected to the driver.
     """
     if target is None:
         return source
-    mark = target.agg(F.max(ts).alias("_mark"))
+    mark = target.agg(F.max(ts)).scalar()
     if lookback:
-        mark = mark.select((F.col("_mark") - F.expr(f"INTERVAL {lookback}")).alias("_mark"))
-    cond = (F.col(ts) >= F.col("_mark")) if inclusive else (F.col(ts) > F.col("_mark"))
-    j = source.join(F.broadcast(mark), how="left")
-    return j.filter(F.col("_mark").isNull() | cond).drop("_mark")
-
+        mark = mark - F.expr(f"INTERVAL {lookback}")
+    cond = (F.col(ts) >= mark) if inclusive else (F.col(ts) > mark)
+    return source.filter(mark.isNull() | cond)
 
 def upsert(target: DataFrame | None, delta: DataFrame, key: list[str]) -> DataFrame:
     """Replace target rows by key with the delta's rows and append new keys; columns that
