@@ -39,6 +39,7 @@ def changed_since(source: DataFrame, target: DataFrame | None, ts: str,
     cond = (F.col(ts) >= mark) if inclusive else (F.col(ts) > mark)
     return source.filter(mark.isNull() | cond)
 
+
 def upsert(target: DataFrame | None, delta: DataFrame, key: list[str]) -> DataFrame:
     """Replace target rows by key with the delta's rows and append new keys; columns that
     only one side has are kept and NULL on the other."""
