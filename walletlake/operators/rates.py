@@ -52,13 +52,18 @@ class RateBook:
         self._tick_rows: int | None = None
 
     # -- sizes, measured once per book ------------------------------------------------------
+    # The hour and tick tables derive from fixed reference data and feed every valuation in
+    # a job, so they are kept in executor memory once; the size check materialises them.
+    # A lost executor simply recomputes its share from the lineage.
     def _hours_side(self) -> DataFrame:
         if self._hour_rows is None:
+            self.hours = self.hours.persist()
             self._hour_rows = self.hours.count()
         return broadcast_if_small(self.hours, self._hour_rows, self.broadcast_rows)
 
     def _ticks_side(self) -> DataFrame:
         if self._tick_rows is None:
+            self.ticks = self.ticks.persist()
             self._tick_rows = self.ticks.count()
         return broadcast_if_small(self.ticks, self._tick_rows, self.broadcast_rows)
 
