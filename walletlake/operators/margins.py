@@ -111,9 +111,7 @@ def cost_lines(operations: DataFrame, cards: DataFrame, book: RateBook, tariffs:
 def contribution_margin(revenue: DataFrame, costs: DataFrame, volume: DataFrame) -> DataFrame:
     """Per operation (or card transaction): FX revenue, product revenue, costs and the
     FX, product and total contribution margin, with the operation's processed volume."""
-    rev = revenue.withColumn("_src", F.when(F.col("stream").isin("FX_FEE", "FLAT_FEE", "STOCK_TRADING_FEE"),
-                                            F.col("source_id")).otherwise(F.col("source_id")))
-    r = rev.groupBy(F.col("source_id").alias("source_id"), "stream").agg(F.sum("net_usd").alias("_v"))
+    r = revenue.groupBy("source_id", "stream").agg(F.sum("net_usd").alias("_v"))
     per_src = r.groupBy("source_id").agg(
         F.coalesce(F.sum(F.when(F.col("stream") == "FX_FEE", F.col("_v"))), F.lit(0)).alias("fx_revenue_usd"),
         F.coalesce(F.sum(F.when(F.col("stream") != "FX_FEE", F.col("_v"))), F.lit(0)).alias("product_revenue_usd"))
@@ -236,11 +234,20 @@ def withdrawal_limit_users(operations: DataFrame, margin: DataFrame, book: RateB
     per = w.groupBy("user_id", "month").agg(F.count("*").alias("n_withdrawals"),
                                             F.sum("_usd").cast("decimal(18,4)").alias("withdrawal_usd"))
     per = per.filter((F.col("n_withdrawals") >= max_count) | (F.col("withdrawal_usd") > max_usd))
+    # Margin rows are summed per (user, month) over the month's last ``days`` days before
+    # they meet the flagged user-months, so a heavy user costs one row per month, not one
+    # row per operation in a single join task.
     live = live_operations(operations).select(F.col("id").alias("_op"), F.col("user_id").alias("_u"), "created_at")
-    m = margin.join(live, margin["source_id"] == live["_op"])
-    month_end = F.add_months(F.col("month"), 1)
-    j = per.join(m, (per["user_id"] == m["_u"]) & (F.to_date(m["created_at"]) < month_end)
-                 & (F.to_date(m["created_at"]) >= F.date_sub(month_end, days)), "left")
-    out = j.groupBy("user_id", "month", "n_withdrawals", "withdrawal_usd").agg(
-        F.coalesce(F.sum("total_cm_usd"), F.lit(0)).cast("decimal(18,4)").alias("margin_30d_usd"))
+    # A row can fall in the window of its own month and, when ``days`` is longer than the next
+    # month, in that month's window too; both candidates are checked.
+    m = margin.select("source_id", "total_cm_usd").join(live, F.col("source_id") == F.col("_op"))
+    own = month_start("created_at")
+    m = m.select("_u", "total_cm_usd", F.to_date("created_at").alias("_d"),
+                 F.explode(F.array(own, F.add_months(own, 1))).alias("month"))
+    end = F.add_months(F.col("month"), 1)
+    m = m.filter((F.col("_d") < end) & (F.col("_d") >= F.date_sub(end, days))) \
+        .groupBy(F.col("_u").alias("user_id"), "month").agg(F.sum("total_cm_usd").alias("_cm"))
+    out = per.join(m, ["user_id", "month"], "left").select(
+        "user_id", "month", "n_withdrawals", "withdrawal_usd",
+        F.coalesce("_cm", F.lit(0)).cast("decimal(18,4)").alias("margin_30d_usd"))
     return out.filter(F.col("margin_30d_usd") < 0)

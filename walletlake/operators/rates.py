@@ -50,6 +50,7 @@ class RateBook:
                       .withColumn("carry", F.last(F.try_element_at("ticks", F.lit(-1)), True).over(carry_w)))
         self._hour_rows: int | None = None
         self._tick_rows: int | None = None
+        self._bound_rows: int | None = None
 
     # -- sizes, measured once per book ------------------------------------------------------
     # The hour and tick tables derive from fixed reference data and feed every valuation in
@@ -61,6 +62,12 @@ class RateBook:
             self._hour_rows = self.hours.count()
         return broadcast_if_small(self.hours, self._hour_rows, self.broadcast_rows)
 
+    def _bounds_side(self) -> DataFrame:
+        if self._bound_rows is None:
+            self.bounds = self.bounds.persist()
+            self._bound_rows = self.bounds.count()
+        return broadcast_if_small(self.bounds, self._bound_rows, self.broadcast_rows)
+
     def _ticks_side(self) -> DataFrame:
         if self._tick_rows is None:
             self.ticks = self.ticks.persist()
@@ -82,9 +89,9 @@ class RateBook:
         p = f"_rb{next(_ids)}_"
         cur = col(currency)
         t = col(ts) if ts is not None else None
-        bounds = F.broadcast(self.bounds.select(F.col("cur").alias(p + "cur"),
-                                                F.col("first").alias(p + "first"),
-                                                F.col("last").alias(p + "last")))
+        bounds = self._bounds_side().select(F.col("cur").alias(p + "cur"),
+                                            F.col("first").alias(p + "first"),
+                                            F.col("last").alias(p + "last"))
         out = df.join(bounds, cur == F.col(p + "cur"), "left")
         needs_hours = any(m != "latest" for m in outputs.values())
         if needs_hours:
