@@ -27,15 +27,17 @@ def select_changed_transfers(source: DataFrame, stored: DataFrame | None, lookba
 def changed_journals(entries: DataFrame, operations: DataFrame, transfers: DataFrame,
                      since_mark: DataFrame) -> DataFrame:
     """Journals touched since the mark (a one-row, one-column frame): journals of
-    operation versions updated since then (their own and their reversal's) and journals
-    of postings made since then."""
+    operation versions updated since then (their own and their reversal's), journals of
+    transfers updated since then (a late transfer update changes the rates and corridor
+    of its postings) and journals of postings made since then."""
     mark = since_mark.scalar()
     changed_ops = operations.filter(F.col("updated_at") >= mark)
     own = changed_ops.select("journal_id")
     rev = changed_ops.filter(F.col("reverse_transfer_id").isNotNull()).select(F.col("reverse_transfer_id").alias("_t")) \
         .join(transfers.select(F.col("id").alias("_t"), "journal_id"), "_t").select("journal_id")
+    moved = transfers.filter(F.col("updated_at") >= mark).select("journal_id")
     posts = entries.filter(F.col("timestamp") >= mark).select("journal_id")
-    return own.unionByName(rev).unionByName(posts).filter(F.col("journal_id").isNotNull()).distinct()
+    return own.unionByName(rev).unionByName(moved).unionByName(posts).filter(F.col("journal_id").isNotNull()).distinct()
 
 
 def refresh_ledger(stored: DataFrame, entries: DataFrame, operations: DataFrame, transfers: DataFrame,
