@@ -244,3 +244,48 @@ def rejection_reasons(links: DataFrame, as_of: dt.datetime, months: int = 6) ->
     d = d.withColumn("reason", reason).filter(F.col("reason").isNotNull() & (F.col("reason") != ""))
     agg = d.groupBy("reason").agg(F.count_distinct("value").alias("n_documents"))
     return agg.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col("n_documents").desc())).cast("int"))
+
+
+# Review level of each watchlist match status; statuses not listed map to OTHER.
+WATCHLIST_LEVELS = {
+    "TIER_1": ["POTENTIAL_MATCH"],
+    "TIER_3": ["POTENTIAL_MATCH_ESCALATED", "FURTHER_INVESTIGATION_REQUIRED"],
+    "COMPLETED": ["TRUE_MATCH_BLOCKED", "TRUE_MATCH_ALLOWED", "NO_MATCH"],
+    "MLRO": ["TRUE_MATCH_RECOMMEND_ALLOW", "TRUE_MATCH_RECOMMEND_BLOCK"],
+}
+
+
+def watchlist_queue(matches: DataFrame, users: DataFrame, links: DataFrame,
+                    assignments: DataFrame | None = None) -> DataFrame:
+    """Watchlist review queue: each distinct match of a user holding an accepted identity
+    document, its review level, the user's total match count, tier and names, the accepted
+    document's type and the user's latest watchlist assignment.
+
+    Counts and the latest assignment are grouped per user before they join back, so a user
+    with many matches costs one row per side instead of a user-wide window.
+    """
+    level = F.lit("OTHER")
+    for name, statuses in reversed(list(WATCHLIST_LEVELS.items())):
+        level = F.when(F.col("status").isin(*statuses), F.lit(name)).otherwise(level)
+    docs = _kind(links, "KYC_DOCUMENT").filter((F.col("status") == "ACCEPTED") & F.col("user_id").isNotNull())
+    docs = docs.groupBy("user_id").agg(F.max(F.struct("created_at", "id", F.split("detail", r"\|")[0].alias("t")))
+                                       .alias("_d")).select("user_id", F.col("_d.t").alias("document_type"))
+    m = matches.filter(F.col("user_id").isNotNull())
+    counts = m.groupBy("user_id").agg(F.count("id").alias("num_total_alerts"))
+    u = users.select(F.col("id").alias("user_id"), F.col("tier").alias("user_tier"), "first_name", "last_name",
+                     F.col("birth_date").alias("date_of_birth"))
+    j = m.select("user_id", "status", "watchlist", "match_type").distinct() \
+        .join(docs, "user_id").join(counts, "user_id").join(u, "user_id", "left")
+    cols = ["admin_id", "assigned_at", "analyst_email", "analyst_level"]
+    if assignments is not None:
+        a = assignments.filter((F.col("type") == "WATCHLIST") & F.col("user_id").isNotNull())
+        a = a.groupBy("user_id").agg(F.max(F.struct("assigned_at", "admin_id", "analyst_email", "analyst_level"))
+                                     .alias("_a")).select("user_id", *[F.col(f"_a.{c}").alias(c) for c in cols])
+        j = j.join(a.withColumn("_assigned", F.lit(True)), "user_id", "left")
+    else:
+        j = j.select("*", F.lit(None).cast("string").alias("admin_id"), F.lit(None).cast("timestamp").alias("assigned_at"),
+                     F.lit(None).cast("string").alias("analyst_email"), F.lit(None).cast("string").alias("analyst_level"),
+                     F.lit(None).cast("boolean").alias("_assigned"))
+    return j.select("user_id", "status", "watchlist", "match_type", "user_tier", "first_name", "last_name",
+                    "date_of_birth", "document_type", F.coalesce("_assigned", F.lit(False)).alias("is_assigned_alert"),
+                    "num_total_alerts", level.alias("watchlist_alert_level"), *cols)

@@ -290,3 +290,58 @@ def build_ledger(entries: DataFrame, operations: DataFrame, transfers: DataFrame
         F.lit("DEAD_END_LEDGER_ENTRY").alias("activity_type"))
     return claimed.unionByName(orphans).select(*LEDGER_COLUMNS)
 
+
+# -- payment invitations ---------------------------------------------------------------------------
+
+INVITATION_TABLE = "PAYMENT_INVITATION"
+# Invitation states whose legs read as an attempt rather than a completed payment.
+ATTEMPT_STATES = ["CANCELLED", "PENDING", "EXPIRED", "FAILED"]
+
+
+def invitation_legs(invitations: DataFrame) -> DataFrame:
+    """Hold and resolve legs of payment invitations.
+
+    The hold leg (initial transfer) moves the sender's money into escrow. The resolve leg
+    (completed transfer) releases it: to the recipient, or back to the sender when no
+    recipient claimed it, in which case the resolve leg is a reversal and both legs carry
+    ``is_original_transfer_reversed``.
+    """
+    returned = F.col("recipient_id").isNull() & (F.col("completed_transfer_id").isNotNull()
+                                                 | F.col("completed_journal_id").isNotNull())
+    base = invitations.select(
+        F.col("id").alias("hlo_id"), F.col("status").alias("hlo_status"), F.col("created_at").alias("hlo_created_at"),
+        F.col("updated_at").alias("hlo_updated_at"), F.col("sender_id").alias("outgoing_user_id"),
+        F.col("recipient_id").alias("incoming_user_id"), "recipient_matcher", "note", "initial_transfer_id",
+        "initial_journal_id", "completed_transfer_id", "completed_journal_id",
+        returned.alias("is_original_transfer_reversed"))
+    hold = base.filter(F.col("initial_transfer_id").isNotNull()).select(
+        "*", F.lit("HOLD").alias("leg"), F.col("initial_transfer_id").alias("transfer_id"),
+        F.col("initial_journal_id").alias("journal_id"), F.lit(False).alias("is_transfer_reversal"))
+    resolve = base.filter(F.col("completed_transfer_id").isNotNull()).select(
+        "*", F.lit("RESOLVE").alias("leg"), F.col("completed_transfer_id").alias("transfer_id"),
+        F.col("completed_journal_id").alias("journal_id"), F.col("is_original_transfer_reversed").alias("is_transfer_reversal"))
+    legs = hold.unionByName(resolve)
+    ttype = F.when(F.col("is_transfer_reversal"), F.lit(INVITATION_TABLE + "_REVERSAL")) \
+        .otherwise(F.concat(F.lit(INVITATION_TABLE + "_"), F.col("hlo_status")))
+    matcher = F.coalesce(F.col("recipient_matcher"), F.lit("an unknown recipient"))
+    attempt = F.col("is_transfer_reversal") | F.col("hlo_status").isin(*ATTEMPT_STATES)
+    desc = F.when(attempt, F.concat(F.lit("Attempted payment invitation to "), matcher)) \
+        .when(F.col("hlo_status") == "SETTLED",
+              F.concat_ws(" ", F.lit("Payment invitation to"), matcher,
+                          F.when(F.trim(F.coalesce("note", F.lit(""))) != "", F.concat(F.lit("with "), F.trim("note")))))
+    return legs.select("hlo_id", F.lit(INVITATION_TABLE).alias("hlo_table"), "leg", "transfer_id", "journal_id",
+                       "hlo_status", "is_original_transfer_reversed", "is_transfer_reversal",
+                       ttype.alias("transfer_type"), "outgoing_user_id", "incoming_user_id",
+                       desc.alias("description"), "hlo_created_at", "hlo_updated_at").distinct()
+
+
+def escrow_legs(invitations: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every invitation leg with the customer postings of its journal (one row per
+    posting; a leg whose journal has not reached the ledger keeps one row with NULL
+    posting columns). Postings meet the legs on journal id, which spreads evenly."""
+    legs = invitation_legs(invitations)
+    posts = customer_postings(entries).select(
+        F.col("journal_id").alias("_pj"), F.col("id").alias("ledger_entry_id"), F.col("user_id").alias("ledger_user_id"),
+        F.col("currency").alias("ledger_currency"), F.col("amount").alias("ledger_amount"),
+        F.col("timestamp").alias("ledger_timestamp"))
+    return legs.join(posts, legs["journal_id"] == posts["_pj"], "left").drop("_pj")

@@ -311,3 +311,47 @@ def third_party_trade_alerts(operations: DataFrame, book: RateBook, low: float =
     sells = trades.filter(F.col("side") == "SELL").withColumn("_u", F.col("user_id"))
     return pairs("P2P_THEN_BUY", received, buys, False).unionByName(
         pairs("SELL_THEN_P2P", sells, sent, True))
+
+
+# -- case-review feedback -----------------------------------------------------------------------
+
+_DECISION = "struct<action_name:string,choice_id:string,choice_name:string,decision_made_at:string>"
+# The part of a case-management feedback payload the review table reads.
+FEEDBACK_SCHEMA = (
+    "struct<case:struct<created_at:string,updated_at:string,reviews:array<struct<"
+    "token:string,status:string,workflow:string,created_at:string,first_activity_at:string,completed_at:string,"
+    "internal_control_number:string,assignee:struct<name:string,email:string>,"
+    f"decisions:array<{_DECISION}>,alerts:array<string>,text_entries:array<string>>>>>")
+
+
+def case_reviews(feedback: DataFrame) -> DataFrame:
+    """One row per review token from case feedback payloads: case, user, analyst, status,
+    stage, first decision and the review's times. A token re-sent in several payloads keeps
+    the copy from the latest-updated case. Payloads that do not parse yield no reviews."""
+    parsed = feedback.select("case_token", "user_id", F.from_json("feedback", FEEDBACK_SCHEMA).alias("_f"))
+    reviews = parsed.select("case_token", "user_id", F.col("_f.case.created_at").alias("_cc"),
+                            F.col("_f.case.updated_at").alias("_cu"), F.explode("_f.case.reviews").alias("r"))
+    reviews = reviews.filter(F.col("r.token").isNotNull())
+
+    def ts(c):
+        return F.try_to_timestamp(c)
+    first = F.try_element_at(F.col("r.decisions"), F.lit(1))
+    rows = reviews.select(
+        F.col("r.token").alias("review_token"), F.col("case_token").alias("case_id"), "user_id",
+        ts(F.col("_cc")).alias("case_created_at"), ts(F.col("_cu")).alias("case_updated_at"),
+        F.col("r.assignee.name").alias("analyst_name"), F.col("r.assignee.email").alias("analyst_email"),
+        F.col("r.status").alias("status"), F.col("r.workflow").alias("stage"),
+        F.col("r.internal_control_number").alias("internal_control_number"),
+        first["action_name"].alias("first_action"), first["choice_name"].alias("first_choice"),
+        ts(first["decision_made_at"]).alias("first_decision_at"),
+        F.when(F.col("r.decisions").isNull(), 0).otherwise(F.size("r.decisions")).alias("n_decisions"),
+        F.when(F.col("r.alerts").isNull(), 0).otherwise(F.size("r.alerts")).alias("n_alerts"),
+        ts(F.col("r.created_at")).alias("review_created_at"), ts(F.col("r.first_activity_at")).alias("first_activity_at"),
+        ts(F.col("r.completed_at")).alias("completed_at"))
+    rest = [c for c in rows.columns if c not in ("review_token", "case_updated_at", "case_id")]
+    best = F.max(F.struct("case_updated_at", "case_id", *rest)).alias("_b")
+    out = rows.groupBy("review_token").agg(best)
+    return out.select("review_token", F.col("_b.case_id").alias("case_id"), F.col("_b.case_updated_at").alias("case_updated_at"),
+                      *[F.col(f"_b.{c}").alias(c) for c in rest],
+                      ((F.unix_seconds(F.col("_b.first_decision_at")) - F.unix_seconds(F.col("_b.review_created_at")))
+                       / 60).cast("double").alias("minutes_to_decision"))

@@ -86,3 +86,21 @@ SCHEMAS: dict[str, StructType] = {
     "conversations": _s(("conv_id", LongType()), ("turn", LongType()), ("role", StringType()),
                         ("text", StringType())),
 }
+
+# Inputs the library accepts but the landed feeds do not carry: payment invitations (money
+# held in escrow until a recipient claims it), watchlist screening matches with their
+# analyst assignments, and case-review feedback exported by the case-management tool.
+INPUT_SCHEMAS: dict[str, StructType] = {
+    "payment_invitations": _s(("id", StringType()), ("sender_id", StringType()), ("recipient_id", StringType()),
+                              ("recipient_matcher", StringType()), ("status", StringType()), ("note", StringType()),
+                              ("initial_transfer_id", LongType()), ("initial_journal_id", LongType()),
+                              ("completed_transfer_id", LongType()), ("completed_journal_id", LongType()),
+                              ("created_at", TimestampType()), ("updated_at", TimestampType())),
+    "watchlist_matches": _s(("id", StringType()), ("user_id", StringType()), ("status", StringType()),
+                            ("watchlist", StringType()), ("match_type", StringType()),
+                            ("created_at", TimestampType())),
+    "alert_assignments": _s(("user_id", StringType()), ("type", StringType()), ("admin_id", StringType()),
+                            ("assigned_at", TimestampType()), ("analyst_email", StringType()),
+                            ("analyst_level", StringType())),
+    "case_feedback": _s(("case_token", StringType()), ("user_id", StringType()), ("feedback", StringType())),
+}
