@@ -27,8 +27,9 @@ def classify_corridor(origin_type, destination_type, same_currency):
             .otherwise("CROSS_BORDER_OTHER"))
 
 
-def value_transfers(transfers: DataFrame, book: RateBook, assets: DataFrame) -> DataFrame:
-    """Attach origin and destination rates, USD amounts, flat-fee USD and the corridor.
+def value_transfers(transfers: DataFrame, book: RateBook, assets: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Attach origin and destination rates, USD amounts, flat-fee USD and the corridor (plus
+    the transfer columns named in ``keep``).
 
     Each side resolves its rate on its own: the tick named by the side's rate id; else the
     tick of the side's currency nearest in the same UTC hour (tie: earlier); else the latest
@@ -37,7 +38,7 @@ def value_transfers(transfers: DataFrame, book: RateBook, assets: DataFrame) ->
     kinds = live_rows(assets).select("id", "type")
     t = transfers.select("id", "origin_currency", "origin_amount", "origin_rate_id",
                          "destination_currency", "destination_amount", "destination_rate_id",
-                         "flat_fee_amount", "flat_fee_currency", "created_at")
+                         "flat_fee_amount", "flat_fee_currency", "created_at", *keep)
     t = t.join(F.broadcast(kinds.withColumnRenamed("id", "_oc").withColumnRenamed("type", "_ot")),
                F.col("origin_currency") == F.col("_oc"))
     t = t.join(F.broadcast(kinds.withColumnRenamed("id", "_dc").withColumnRenamed("type", "_dt")),
@@ -58,7 +59,7 @@ def value_transfers(transfers: DataFrame, book: RateBook, assets: DataFrame) ->
         money(F.col("destination_amount") * F.col("destination_rate")).alias("destination_amount_usd"),
         F.when(has_fee, money(F.col("flat_fee_amount") * fee_rate)).alias("flat_fee_usd"),
         classify_corridor(F.col("_ot"), F.col("_dt"),
-                          F.col("origin_currency") == F.col("destination_currency")).alias("corridor"))
+                          F.col("origin_currency") == F.col("destination_currency")).alias("corridor"), *keep)
 
 
 def claimed_journals(operations: DataFrame, transfers: DataFrame) -> DataFrame:

@@ -1,16 +1,127 @@
-"""Table sinks and incremental-load rules: publish, select changed rows, upsert, append new.
+"""Table sinks and incremental-load rules: publish, versioned tables, data checks, select
+changed rows, upsert, append new.
 
 Plain Parquet has no MERGE, so an upsert returns the merged DataFrame to be written to a
-new path (never over the path being read); ``publish`` writes it and can swap a pointer.
+new path (never over the path being read): a ``VersionedTable`` writes every refresh as a
+complete new version folder, and readers take the newest version that finished (and, for
+checked tables, passed its checks).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.session import checkpoint_dir
 from walletlake.sources.tables import latest_by_key
 
+CHECKED_MARKER = "_CHECKED"
+
+
+class DataCheckError(Exception):
+    """A published table broke one of its declared checks."""
+
+
+class VersionedTable:
+    """A table rewritten whole per refresh into ``<path>/v=<version>`` folders.
+
+    A version is visible once Spark's ``_SUCCESS`` file exists; with ``checked=True`` it also
+    needs the ``_CHECKED`` marker that ``mark_checked`` writes after the checks passed, so a
+    version that failed its checks is never read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, checked: bool = False):
+        self.spark = spark
+        self.path = path
+        self.checked = checked
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(conf), p, jvm
+
+    def _folders(self) -> list[tuple[int, bool]]:
+        fs, p, jvm = self._fs()
+        if not fs.exists(p):
+            return []
+        out = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if not name.startswith("v="):
+                continue
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+            ok = done and (not self.checked or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), CHECKED_MARKER)))
+            out.append((int(name[2:]), ok))
+        return sorted(out)
+
+    def versions(self) -> list[int]:
+        return [v for v, ok in self._folders() if ok]
+
+    def next_version(self) -> int:
+        """One past every version folder ever started, so a failed attempt is never reused."""
+        folders = self._folders()
+        return folders[-1][0] + 1 if folders else 0
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/v={version:012d}"
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        vs = [v for v in self.versions() if before is None or v < before]
+        if not vs:
+            return None
+        return self.spark.read.parquet(self.version_path(vs[-1]))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.version_path(version))
+
+    def mark_checked(self, version: int) -> None:
+        fs, _, jvm = self._fs()
+        fs.create(jvm.org.apache.hadoop.fs.Path(self.version_path(version), CHECKED_MARKER), True).close()
+
+
+def table_root(spark: SparkSession) -> str:
+    """Where published tables live: the cluster's shared checkpoint folder, else the shared
+    warehouse folder."""
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return os.path.join(base, "walletlake_tables")
+
+
+def check_table(df: DataFrame, table: str, unique: list[str] | None = None,
+                rules: dict[str, Column] | None = None) -> None:
+    """Run declared checks over a (written) table and raise ``DataCheckError`` listing every
+    broken one. ``rules`` maps a check name to a condition a row breaks the check with (NULL
+    counts as passing). All row rules cost one aggregate pass; uniqueness one grouped pass.
+    Only counts reach the driver."""
+    problems = []
+    if rules:
+        counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_r{i}")
+                          for i, cond in enumerate(rules.values())]).first()
+        for i, name in enumerate(rules):
+            if counts[f"_r{i}"]:
+                problems.append(f"{name}: {counts[f'_r{i}']} rows")
+    if unique:
+        dupes = df.groupBy(*unique).count().filter(F.col("count") > 1).agg(F.count("*").alias("n")).first()["n"]
+        if dupes:
+            problems.append(f"{', '.join(unique)} unique: {dupes} repeated keys")
+    if problems:
+        raise DataCheckError(f"{table}: " + "; ".join(problems))
+
+
+def publish_version(table: VersionedTable, df: DataFrame, name: str, unique: list[str] | None = None,
+                    rules: dict[str, Column] | None = None) -> DataFrame:
+    """Write ``df`` as the table's next version, check what was written, mark it checked and
+    return it read back. A failed check leaves the version unmarked (so unread) and raises."""
+    version = table.next_version()
+    table.write(df, version)
+    written = table.spark.read.parquet(table.version_path(version))
+    check_table(written, name, unique, rules)
+    if table.checked:
+        table.mark_checked(version)
+    return written
+
 
 def publish(df: DataFrame, path: str, cluster_by: list[str] | None = None,
             partition_by: list[str] | None = None, mode: str = "overwrite") -> None:

@@ -19,48 +19,12 @@ from pyspark.sql.types import (
 
 from walletlake.session import checkpoint_dir, ensure_utc
 from walletlake.sources.schemas import SCHEMAS
+from walletlake.sources.sinks import VersionedTable
 from walletlake.sources.tables import latest_by_key
 
 OPERATION_COLUMNS = ["id", "product", "user_id", "status", "amount", "updated_at", "is_deleted"]
 
 
-# -- the versioned table ----------------------------------------------------------------------------
-
-class VersionedTable:
-    """A table rewritten whole per micro-batch into ``<path>/v=<batch>`` folders."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), p, jvm
-
-    def versions(self) -> list[int]:
-        fs, p, jvm = self._fs()
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if name.startswith("v=") and fs.exists(done):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={vs[-1]:012d}")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={batch_id:012d}")
-
-
 def stream_base(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a stream, under the cluster's shared checkpoint folder
     (or the shared warehouse folder when no checkpoint folder is configured)."""
@@ -81,7 +45,7 @@ def _run(query_builder, checkpoint: str):
     return q
 
 
-# -- T1: current version of each operation ---------------------------------------------------------------
+# -- current version of each operation ---------------------------------------------------------------
 
 def merge_latest_versions(current: DataFrame | None, batch: DataFrame, key: str = "id",
                           version: str = "updated_at") -> DataFrame:
@@ -115,7 +79,7 @@ def stream_operation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_operation_upsert_run(spark, data_dir, stream_base(spark, "operation_upsert")).read()
 
 
-# -- T2: hourly event counts ---------------------------------------------------------------------------
+# -- hourly event counts ---------------------------------------------------------------------------
 
 EVENT_COLUMNS = ["user_id", "amplitude_id", "client_event_time", "server_upload_time", "event_type",
                  "ip_address", "os_name", "app_version", "event_properties"]
@@ -155,7 +119,7 @@ def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_event_counts_run(spark, data_dir, stream_base(spark, "event_counts")).read()
 
 
-# -- T3: sliding-window fan-in alerts ------------------------------------------------------------------------
+# -- sliding-window fan-in alerts ------------------------------------------------------------------------
 
 def fan_windows(payments: DataFrame, hours: int = 6, min_senders: int = 10) -> DataFrame:
     """(recipient, window_start, n_senders) for windows [s, s + hours) on whole hours with
@@ -207,7 +171,7 @@ def stream_fan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_fan_alerts_run(spark, data_dir, stream_base(spark, "fan_alerts")).read()
 
 
-# -- T4: card balance breach with per-user state --------------------------------------------------------
+# -- card balance breach with per-user state --------------------------------------------------------
 
 BREACH_SCHEMA = StructType([StructField("user_id", StringType()), StructField("triggered_at", TimestampType()),
                             StructField("txn_id", StringType()), StructField("balance_usd", DecimalType(18, 4))])
