@@ -11,6 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from walletlake.operators import growth as growth_ops
 from walletlake.operators import ledger as ledger_ops
 from walletlake.operators import reports
 from walletlake.plans import balances, features, finance, growth, ledger, published
@@ -28,6 +29,7 @@ PAIRS = [
     ("lifetime_volume", published.lifetime_volume, finance.lifetime_volume),
     ("value_segments", published.value_segments, finance.value_segments),
     ("value_transfers", published.value_transfers, ledger.value_transfers),
+    ("event_rollup_hourly", published.event_rollup_hourly, growth.event_rollup_hourly),
 ]
 
 
@@ -79,6 +81,22 @@ def test_incremental_orders_drop_deleted_and_take_new_versions(spark, sf_dir):
     assert _rows(refreshed) == _rows(report_jobs.merchant_orders(spark, sf_dir))
 
 
+def test_incremental_rollup_recomputes_hours_with_late_events(spark, sf_dir):
+    """Store the rollup of the events uploaded before a cutoff; late uploads after it land in
+    old hours, which the refresh must recompute whole."""
+    data_dir = _alias(sf_dir)
+    events = tables(spark, sf_dir).app_events
+    cut = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    early = events.filter(F.col("server_upload_time") < F.lit(cut))
+    late_hours = events.filter(F.col("server_upload_time") >= F.lit(cut)) \
+        .filter(F.col("client_event_time") < F.lit(cut)).count()
+    assert late_hours > 0
+    stored = growth_ops.event_rollup_hourly(early, upload_mark=True)
+    publish_version(published.published_table(spark, data_dir, "event_rollup_hourly"), stored, "event_rollup_hourly")
+    refreshed = published.event_rollup_hourly(spark, data_dir)
+    assert _rows(refreshed) == _rows(growth.event_rollup_hourly(spark, sf_dir))
+
+
 def test_failed_checks_never_replace_the_last_good_version(spark):
     base = tempfile.mkdtemp(prefix="walletlake-table-")
     table = VersionedTable(spark, os.path.join(base, "t"), checked=True)

@@ -74,3 +74,12 @@ def safe_ratio(num: Column, den: Column) -> Column:
 def sorted_ids(c: str | Column) -> Column:
     """Collected ids as a sorted array of strings (alerts carry sorted evidence)."""
     return F.array_sort(F.collect_list(col(c).cast("string")))
+
+
+def row_digest(cols: list[str]) -> Column:
+    """A 256-bit digest of a row's columns: exact copies share it, and different rows get
+    different JSON texts (escaped, NULL kept apart from text, microseconds kept), so they
+    share it only by a hash collision."""
+    text = F.to_json(F.struct(*[F.col(c) for c in cols]),
+                     {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return F.sha2(text, 256)

@@ -17,6 +17,7 @@ from pyspark.sql.types import (
     BooleanType, DecimalType, StringType, StructField, StructType, TimestampType,
 )
 
+from walletlake.functions.core import row_digest
 from walletlake.session import checkpoint_dir, ensure_utc
 from walletlake.sources.schemas import SCHEMAS
 from walletlake.sources.sinks import VersionedTable
@@ -87,8 +88,7 @@ EVENT_COLUMNS = ["user_id", "amplitude_id", "client_event_time", "server_upload_
 
 def event_fingerprint() -> F.Column:
     """A 256-bit digest of the whole event row: exact copies share it."""
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in EVENT_COLUMNS]
-    return F.sha2(F.concat_ws("\u0001", *parts), 256)
+    return row_digest(EVENT_COLUMNS)
 
 
 def stream_event_counts_run(spark: SparkSession, data_dir: str, base: str):
