@@ -252,44 +252,43 @@ def build_ledger(entries: DataFrame, operations: DataFrame, transfers: DataFrame
     """The canonical customer-side ledger: one USD-valued row per kept posting of a product
     leg, plus orphan postings typed as dead-end entries.
 
-    Legs (about one per operation) are enriched with transfer rates and corridor before they
-    meet the postings, so the largest table is shuffled once, on journal id; the counterparty
-    window reuses that partitioning.
+    Legs (about one per operation) are enriched with transfer rates and corridor and attached
+    to every claimed journal before they meet the postings, so the largest table is scanned
+    and shuffled once, on journal id: a posting whose journal nobody claims is an orphan, one
+    whose journal has a leg is a ledger row, and the counterparty window reuses that
+    partitioning. A journal is either unclaimed or claimed, so orphans never share a window
+    partition with claimed postings.
     """
     legs = operation_legs(operations, transfers)
     rates = valued.select(F.col("transfer_id").alias("_vt"), "origin_rate", "destination_rate", "corridor")
-    legs = legs.join(rates, legs["transfer_id"] == rates["_vt"], "left").drop("_vt")
+    legs = legs.join(rates, legs["transfer_id"] == rates["_vt"], "left").drop("_vt").withColumn("_has_leg", F.lit(True))
+    claims = claimed_journals(operations, transfers).select(F.col("jid").alias("journal_id"), F.lit(True).alias("_claimed"))
+    sides = claims.join(legs, "journal_id", "left")
     jt = journals.select(F.col("id").alias("_jid"), F.col("type").alias("journal_type"))
     posts = customer_postings(entries)
-    j = posts.join(legs, "journal_id").join(jt, F.col("journal_id") == F.col("_jid"), "left")
-    j = j.filter(_kept(F.col("amount"), F.col("hlo_table"), F.coalesce("side", F.lit("")), F.col("is_transfer_reversal")))
+    j = posts.join(sides, "journal_id", "left").join(jt, F.col("journal_id") == F.col("_jid"), "left")
+    orphan = F.col("_claimed").isNull()
+    reversal = F.coalesce(F.col("is_transfer_reversal"), F.lit(False))
+    kept = _kept(F.col("amount"), F.col("hlo_table"), F.coalesce("side", F.lit("")), reversal)
+    j = j.filter(orphan | (F.coalesce(F.col("_has_leg"), F.lit(False)) & kept))
     w = Window.partitionBy("journal_id").orderBy("amount", "id")
     cp = F.when(F.col("hlo_table").isin(*COUNTERPARTY_PRODUCTS),
                 F.coalesce(F.lag("user_id").over(w), F.lead("user_id").over(w)))
     rate = F.when(F.col("amount") < 0, F.col("origin_rate")).otherwise(F.col("destination_rate"))
     status = F.concat_ws("_", "hlo_table", "hlo_status")
-    ttype = F.when(F.col("is_transfer_reversal"), F.concat(F.col("hlo_table"), F.lit("_REVERSAL"))).otherwise(status)
-    claimed = j.select(
-        F.col("id").alias("ledger_entry_id"), "transfer_id", "is_original_transfer_reversed", "is_transfer_reversal",
-        ttype.alias("transfer_type"), "journal_id", "journal_type", "hlo_id", "hlo_table", "hlo_status", "corridor",
-        "hlo_created_at", "hlo_updated_at", F.col("currency").alias("ledger_currency"),
-        F.col("amount").alias("ledger_amount"), rate.alias("ledger_rate"),
+    ttype = (F.when(orphan, F.lit("DEAD_END_LEDGER_ENTRY"))
+             .when(reversal, F.concat(F.col("hlo_table"), F.lit("_REVERSAL"))).otherwise(status))
+    activity = F.when(orphan, F.lit("DEAD_END_LEDGER_ENTRY")).otherwise(
+        classify_activity(F.col("hlo_table"), F.col("amount"), F.col("corridor"), reversal))
+    return j.select(
+        F.col("id").alias("ledger_entry_id"), "transfer_id",
+        F.coalesce(F.col("is_original_transfer_reversed"), F.lit(False)).alias("is_original_transfer_reversed"),
+        reversal.alias("is_transfer_reversal"), ttype.alias("transfer_type"), "journal_id", "journal_type", "hlo_id",
+        "hlo_table", "hlo_status", "corridor", "hlo_created_at", "hlo_updated_at",
+        F.col("currency").alias("ledger_currency"), F.col("amount").alias("ledger_amount"), rate.alias("ledger_rate"),
         money(F.col("amount") * rate).alias("ledger_amount_in_usd"), F.col("timestamp").alias("ledger_timestamp"),
-        F.col("user_id").alias("main_party_user_id"), cp.alias("counter_party_user_id"),
-        classify_activity(F.col("hlo_table"), F.col("amount"), F.col("corridor"), F.col("is_transfer_reversal"))
-        .alias("activity_type"))
-    orphans = orphan_postings(entries, operations, transfers)
-    orphans = orphans.join(jt, orphans["journal_id"] == jt["_jid"], "left").select(
-        "ledger_entry_id", F.lit(None).cast("bigint").alias("transfer_id"),
-        F.lit(False).alias("is_original_transfer_reversed"), F.lit(False).alias("is_transfer_reversal"),
-        "transfer_type", "journal_id", "journal_type", F.lit(None).cast("string").alias("hlo_id"),
-        F.lit(None).cast("string").alias("hlo_table"), F.lit(None).cast("string").alias("hlo_status"),
-        F.lit(None).cast("string").alias("corridor"), F.lit(None).cast("timestamp").alias("hlo_created_at"),
-        F.lit(None).cast("timestamp").alias("hlo_updated_at"), F.col("currency").alias("ledger_currency"),
-        F.col("amount").alias("ledger_amount"), "ledger_rate", "ledger_amount_in_usd", "ledger_timestamp",
-        F.col("user_id").alias("main_party_user_id"), F.lit(None).cast("string").alias("counter_party_user_id"),
-        F.lit("DEAD_END_LEDGER_ENTRY").alias("activity_type"))
-    return claimed.unionByName(orphans).select(*LEDGER_COLUMNS)
+        F.col("user_id").alias("main_party_user_id"), cp.alias("counter_party_user_id"), activity.alias("activity_type")) \
+        .select(*LEDGER_COLUMNS)
 
 
 # -- payment invitations ---------------------------------------------------------------------------
