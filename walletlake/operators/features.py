@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.functions.core import days_between, json_str, minutes_between, ts_lit
 from walletlake.operators.rates import RateBook
-from walletlake.operators.windows import running_sum
+from walletlake.operators.windows import next_matching, running_sum
 from walletlake.sources.tables import customer_postings, live_operations, settled_payments
 
 CRYPTO_ASSETS = ["BTC", "ETH", "USDC"]
@@ -129,13 +129,11 @@ def verification_timing(events: DataFrame) -> DataFrame:
 
 def holding_period(entries: DataFrame, assets=tuple(CRYPTO_ASSETS)) -> DataFrame:
     """Mean days from each crypto inflow to the next strictly later outflow of the same
-    user and asset. The next outflow comes from a window in reverse time order whose frame
-    grows one row at a time."""
+    user and asset. The next outflow is found per (user, asset, day) with a carry from later
+    days, so a user with a huge history is spread over many window partitions."""
     p = customer_postings(entries).filter(F.col("currency").isin(*assets))
-    neg_t = -F.unix_micros("timestamp")
-    w = Window.partitionBy("user_id", "currency").orderBy(neg_t).rangeBetween(Window.unboundedPreceding, -1)
-    nxt = F.min(F.when(F.col("amount") < 0, F.struct("timestamp", "id"))).over(w)
-    pairs = p.withColumn("_next", nxt).filter((F.col("amount") > 0) & F.col("_next").isNotNull())
+    p = next_matching(p, ["user_id", "currency"], "timestamp", ["id"], F.col("amount") < 0, "_next")
+    pairs = p.filter((F.col("amount") > 0) & F.col("_next").isNotNull())
     d = days_between("timestamp", "_next.timestamp")
     return pairs.groupBy("user_id", "currency").agg(F.avg(d).alias("mean_days"), F.count("*").alias("n_pairs"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from walletlake.functions.core import date_lit, json_str, money, sorted_ids, week_start
 from walletlake.operators.rates import RateBook
 from walletlake.operators.windows import (
-    MICROS_PER_DAY, MICROS_PER_HOUR, gather_between, running_sum, trailing_sum,
+    MICROS_PER_DAY, MICROS_PER_HOUR, gather_between, previous_row, running_sum, trailing_sum,
 )
 from walletlake.sources.tables import (
     customer_postings, live_operations, monitored_card_rows, settled_payments,
@@ -227,10 +227,9 @@ def card_balance_breach_alerts(cards: DataFrame, limit: float = 2000) -> DataFra
 
 
 def dormant_card_reactivation_alerts(cards: DataFrame, gap_days: int = 120) -> DataFrame:
-    """Card rows that follow a gap of ``gap_days`` or more on the same card."""
-    rows = monitored_card_rows(cards)
-    w = Window.partitionBy("card_id").orderBy("timestamp", "id")
-    rows = rows.withColumn("_prev", F.lag(F.struct("timestamp", "id")).over(w))
+    """Card rows that follow a gap of ``gap_days`` or more on the same card. The previous row
+    comes from per-(card, day) windows with a carry from earlier days."""
+    rows = previous_row(monitored_card_rows(cards), ["card_id"], "timestamp", ["id"], "_prev")
     gap = F.unix_micros("timestamp") - F.unix_micros("_prev.timestamp")
     hit = rows.filter(F.col("_prev").isNotNull() & (gap >= F.lit(gap_days * MICROS_PER_DAY)))
     return hit.select(F.lit("DORMANT_REACTIVATION").alias("rule"), "user_id",

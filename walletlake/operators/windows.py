@@ -39,6 +39,46 @@ def running_sum(df: DataFrame, keys: list[str], ts: str, value: str | Column, na
     return out.drop("_rs_bucket", "_rs_v", "_rs_carry")
 
 
+def previous_row(df: DataFrame, keys: list[str], ts: str, tie_cols: list[str], name: str) -> DataFrame:
+    """Add ``name`` = struct(ts, *tie_cols) of the previous row of the same key in (ts,
+    tie_cols) order, NULL on the key's first row.
+
+    Two phases, as in ``running_sum``: rows are windowed per (key, day), and the first row of
+    a day takes the last row of the key's latest earlier active day, found over one row per
+    active day. A key with many rows never fills one window partition.
+    """
+    order = F.struct(F.col(ts).alias(ts), *[F.col(c).alias(c) for c in tie_cols])
+    base = df.withColumn("_pr_b", F.to_date(F.col(ts))).withColumn("_pr_o", order)
+    days = base.groupBy(*keys, "_pr_b").agg(F.max("_pr_o").alias("_pr_last"))
+    carry = days.withColumn("_pr_carry", F.lag("_pr_last").over(Window.partitionBy(*keys).orderBy("_pr_b"))) \
+        .drop("_pr_last")
+    w = Window.partitionBy(*keys, "_pr_b").orderBy(F.col(ts), *[F.col(c) for c in tie_cols])
+    out = base.join(carry, [*keys, "_pr_b"], "left")
+    out = out.withColumn(name, F.coalesce(F.lag("_pr_o").over(w), F.col("_pr_carry")))
+    return out.drop("_pr_b", "_pr_o", "_pr_carry")
+
+
+def next_matching(df: DataFrame, keys: list[str], ts: str, tie_cols: list[str], cond: Column,
+                  name: str) -> DataFrame:
+    """Add ``name`` = struct(ts, *tie_cols) of the earliest row of the same key with a strictly
+    later ``ts`` for which ``cond`` holds (NULL when there is none).
+
+    Two phases: a reverse window inside each (key, day) finds a match later the same day;
+    otherwise the first match of the key's nearest later day with one, found over one row per
+    active day.
+    """
+    order = F.struct(F.col(ts).alias(ts), *[F.col(c).alias(c) for c in tie_cols])
+    base = df.withColumn("_nm_b", F.to_date(F.col(ts))).withColumn("_nm_m", F.when(cond, order))
+    days = base.groupBy(*keys, "_nm_b").agg(F.min("_nm_m").alias("_nm_first"))
+    later = Window.partitionBy(*keys).orderBy(F.col("_nm_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = days.withColumn("_nm_carry", F.min("_nm_first").over(later)).drop("_nm_first")
+    neg_t = -F.unix_micros(F.col(ts))
+    same_day = Window.partitionBy(*keys, "_nm_b").orderBy(neg_t).rangeBetween(Window.unboundedPreceding, -1)
+    out = base.join(carry, [*keys, "_nm_b"], "left")
+    out = out.withColumn(name, F.coalesce(F.min("_nm_m").over(same_day), F.col("_nm_carry")))
+    return out.drop("_nm_b", "_nm_m", "_nm_carry")
+
+
 def trailing_sum(df: DataFrame, keys: list[str], ts: str, value: str | Column, name: str,
                  width_micros: int) -> DataFrame:
     """Sum of ``value`` over the key's rows with time in (ts - width, ts].
