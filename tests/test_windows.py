@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from walletlake.operators.windows import next_matching, previous_row
+from walletlake.operators.windows import next_matching, next_row, previous_row
 
 
 def _rows(seed=7, n=400):
@@ -45,3 +45,15 @@ def test_next_matching_matches_brute_force(spark):
         after = [(t2, i2) for k2, t2, i2, a2 in rows if k2 == k and t2 > ts and a2 < 0]
         want[i] = min(after) if after else None
     assert got == want
+
+
+def test_next_row_matches_brute_force(spark):
+    rows = _rows(seed=5)
+    df = spark.createDataFrame(rows, "k string, ts timestamp, id int, amount int")
+    got = {r["id"]: (r["_n"]["ts"], r["_n"]["id"]) if r["_n"] else None
+           for r in next_row(df, ["k"], "ts", ["id"], "_n").collect()}
+    want = {}
+    for k, ts, i, _ in rows:
+        after = [(t2, i2) for k2, t2, i2, _ in rows if k2 == k and (t2, i2) > (ts, i)]
+        want[i] = min(after) if after else None
+    assert got == want

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from walletlake.functions.core import minutes_between, ts_lit
 from walletlake.functions.text import has_no_vowel, has_non_name_char, jaro_winkler_udf, round_half_up
-from walletlake.operators.windows import sample_per_group
+from walletlake.operators.windows import running_sum, sample_per_group
 from walletlake.sources.tables import live_operations, not_true
 
 IDENTIFIER_KINDS = ["DEVICE", "INSTRUMENT", "PHONE", "EMAIL", "KYC_DOCUMENT"]
@@ -80,8 +80,10 @@ def referral_farm_invitees(links: DataFrame, keep_first: int = 3) -> DataFrame:
     devices = _kind(links, "DEVICE").select(F.col("user_id").alias("invitee_id"),
                                             F.col("value").alias("device_id")).distinct()
     j = refs.join(devices, "invitee_id")
-    w = Window.partitionBy("referrer_id", "device_id").orderBy("_ref_at", "invitee_id")
-    return j.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") > keep_first) \
+    # The position in (time, invitee) order is a running count split by day, so a farm with
+    # a huge number of invitees on one device is still spread over many window partitions.
+    j = running_sum(j, ["referrer_id", "device_id"], "_ref_at", F.lit(1), "rank", tie_cols=["invitee_id"])
+    return j.filter(F.col("rank") > keep_first) \
         .select("referrer_id", "device_id", "invitee_id", F.col("rank").cast("int"))
 
 

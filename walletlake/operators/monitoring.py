@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.functions.core import date_lit, json_str, money, sorted_ids, week_start
 from walletlake.operators.rates import RateBook
 from walletlake.operators.windows import (
-    MICROS_PER_DAY, MICROS_PER_HOUR, gather_between, previous_row, running_sum, trailing_sum,
+    MICROS_PER_DAY, MICROS_PER_HOUR, gather_between, next_row, previous_row, running_sum, trailing_sum,
 )
 from walletlake.sources.tables import (
     customer_postings, live_operations, monitored_card_rows, settled_payments,
@@ -91,8 +91,7 @@ def counterparty_fan_alerts(payments: DataFrame, min_senders: int = 10, hours: i
     width = F.expr(f"INTERVAL {hours} HOURS")
     rec = payments.filter(F.col("counterparty_id").isNotNull()).select(
         F.col("counterparty_id").alias("r"), F.col("user_id").alias("s"), "id", "created_at")
-    pair_w = Window.partitionBy("r", "s").orderBy("created_at", "id")
-    rec = rec.withColumn("_next", F.lead("created_at").over(pair_w))
+    rec = next_row(rec, ["r", "s"], "created_at", ["id"], "_nx").withColumn("_next", F.col("_nx.created_at")).drop("_nx")
     end = F.least(F.coalesce("_next", F.col("created_at") + width + F.expr("INTERVAL 1 MICROSECOND")),
                   F.col("created_at") + width + F.expr("INTERVAL 1 MICROSECOND"))
     starts = rec.select("r", "id", "created_at", F.lit(1).alias("_d"), F.lit(True).alias("_probe"))

@@ -58,6 +58,20 @@ def previous_row(df: DataFrame, keys: list[str], ts: str, tie_cols: list[str], n
     return out.drop("_pr_b", "_pr_o", "_pr_carry")
 
 
+def next_row(df: DataFrame, keys: list[str], ts: str, tie_cols: list[str], name: str) -> DataFrame:
+    """Add ``name`` = struct(ts, *tie_cols) of the next row of the same key in (ts, tie_cols)
+    order, NULL on the key's last row; split by day like ``previous_row``."""
+    order = F.struct(F.col(ts).alias(ts), *[F.col(c).alias(c) for c in tie_cols])
+    base = df.withColumn("_nr_b", F.to_date(F.col(ts))).withColumn("_nr_o", order)
+    days = base.groupBy(*keys, "_nr_b").agg(F.min("_nr_o").alias("_nr_first"))
+    carry = days.withColumn("_nr_carry", F.lead("_nr_first").over(Window.partitionBy(*keys).orderBy("_nr_b"))) \
+        .drop("_nr_first")
+    w = Window.partitionBy(*keys, "_nr_b").orderBy(F.col(ts), *[F.col(c) for c in tie_cols])
+    out = base.join(carry, [*keys, "_nr_b"], "left")
+    out = out.withColumn(name, F.coalesce(F.lead("_nr_o").over(w), F.col("_nr_carry")))
+    return out.drop("_nr_b", "_nr_o", "_nr_carry")
+
+
 def next_matching(df: DataFrame, keys: list[str], ts: str, tie_cols: list[str], cond: Column,
                   name: str) -> DataFrame:
     """Add ``name`` = struct(ts, *tie_cols) of the earliest row of the same key with a strictly
