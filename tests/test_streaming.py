@@ -61,3 +61,28 @@ def test_card_balance_breach_equals_batch(spark, sf_dir, base):
     cols = ["user_id", "triggered_at", "txn_id", "balance_usd"]
     got_rows = [] if got is None else _rows(got, cols)
     assert got_rows == _rows(want, cols)
+
+
+def test_event_counts_over_files_landing_in_upload_order(spark, sf_dir, base):
+    """The events land as four files in upload order, and a sample of the first file's rows
+    is sent again in the last file; the copies must not count twice and no event may be lost
+    to the upload-time watermark."""
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(sf_dir, "app_events.parquet")).sort_by("server_upload_time")
+    feed = tempfile.mkdtemp(prefix="walletlake-landing-")
+    n = table.num_rows
+    cuts = [0, n // 4, n // 2, 3 * n // 4, n]
+    parts = [table.slice(cuts[i], cuts[i + 1] - cuts[i]) for i in range(4)]
+    parts[3] = pa.concat_tables([parts[3], parts[0].slice(0, 25)])
+    for i, part in enumerate(parts):
+        pq.write_table(part, os.path.join(feed, f"app_events_{i}.parquet"))
+    got = jobs.stream_event_counts_run(spark, feed, base).read()
+    ev = read_table(spark, sf_dir, "app_events").distinct()
+    want = ev.groupBy(F.date_trunc("hour", "client_event_time").alias("window_start"), "event_type") \
+        .agg(F.count("*").alias("n_events"))
+    cols = ["window_start", "event_type", "n_events"]
+    assert _rows(got, cols) == _rows(want, cols)

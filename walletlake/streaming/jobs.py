@@ -91,13 +91,18 @@ def event_fingerprint() -> F.Column:
     return row_digest(EVENT_COLUMNS)
 
 
-def stream_event_counts_run(spark: SparkSession, data_dir: str, base: str):
-    """Tumbling one-hour counts by event type. Rows may arrive weeks late, so nothing is
-    dropped by a watermark: exact copies are removed with a fingerprint kept in the state
-    store, and each window's count is upserted into the result table as it changes."""
+def stream_event_counts_run(spark: SparkSession, data_dir: str, base: str, landing_delay: str = "7 days"):
+    """Tumbling one-hour counts by event type, upserted into the result table as they change.
+
+    Events may be weeks late by client time, so no watermark touches ``client_event_time``.
+    Exact copies carry the same ``server_upload_time``, the time the feed received them,
+    which rows land in order of; copies are removed by a row digest kept only until the
+    upload-time watermark (``landing_delay`` behind the newest upload) passes them, so the
+    state holds a landing window of digests rather than every event ever seen.
+    """
     table = VersionedTable(spark, os.path.join(base, "table"))
     src = read_feed_stream(spark, data_dir, "app_events").withColumn("_fp", event_fingerprint()) \
-        .dropDuplicates(["_fp"])
+        .withWatermark("server_upload_time", landing_delay).dropDuplicatesWithinWatermark(["_fp"])
     counts = src.groupBy(F.window("client_event_time", "1 hour").start.alias("window_start"), "event_type") \
         .agg(F.count("*").alias("n_events"))
 
