@@ -214,3 +214,49 @@ def engagement_features(operations: DataFrame, events: DataFrame, users: DataFra
     cols += [F.coalesce("price_views", F.lit(0)).cast("bigint").alias("price_views"),
              F.col("_last").isNotNull().alias("is_active")]
     return j.select(*cols)
+
+
+# Ledger transfer types of the horizon feature buckets; purchases include bills and data.
+HORIZON_BUCKETS = {
+    "purchases": ["AIRTIME_SETTLED", "BILL_SETTLED", "DATA_SETTLED"],
+    "p2p": ["PAYMENT_SETTLED"],
+    "investments": ["STOCK_TRADE_SETTLED", "CRYPTO_TRADE_SETTLED"],
+    "deposits": ["DEPOSIT_SETTLED", "CARD_LOAD_SETTLED"],
+}
+HORIZON_DAYS = (7, 14, 21, 28, 90, 180)
+
+
+def horizon_features(ledger: DataFrame, users: DataFrame, as_of: dt.datetime, buckets=None,
+                     horizons=HORIZON_DAYS) -> DataFrame:
+    """Per user, count and absolute USD of ledger rows per bucket in the first ``h`` days
+    after signup and in the ``h`` days before ``as_of``, for every horizon ``h``; zero when
+    there are none. Rows of reversed transfers and rows after ``as_of`` do not count.
+
+    Both bounds compare the row's date (at midnight) strictly with signup + h days and with
+    as_of - h days, so the rows are first summed per (user, day, bucket): a user with a huge
+    ledger becomes one row per active day and bucket before meeting the user table.
+    """
+    buckets = buckets or HORIZON_BUCKETS
+    cut = ts_lit(as_of)
+    bucket = F.lit(None).cast("string")
+    for name, types in reversed(list(buckets.items())):
+        bucket = F.when(F.col("transfer_type").isin(*types), F.lit(name)).otherwise(bucket)
+    rows = ledger.filter(~F.coalesce("is_original_transfer_reversed", F.lit(False)) & (F.col("hlo_updated_at") < cut)) \
+        .withColumn("_bucket", bucket).filter(F.col("_bucket").isNotNull())
+    daily = rows.groupBy(F.col("main_party_user_id").alias("user_id"), F.to_date("hlo_updated_at").alias("_day"),
+                         "_bucket").agg(F.count("*").alias("_n"),
+                                        F.sum(F.abs("ledger_amount_in_usd")).alias("_usd"))
+    u = users.select(F.col("id").alias("user_id"), F.col("created_at").alias("_signup"))
+    j = u.join(daily, "user_id", "left")
+    day = F.to_timestamp(F.col("_day"))
+    aggs, cols = [], ["user_id"]
+    for name in buckets:
+        for h in horizons:
+            first = (F.col("_bucket") == name) & (day < F.col("_signup") + F.expr(f"INTERVAL {h} DAYS"))
+            past = (F.col("_bucket") == name) & (day > cut - F.expr(f"INTERVAL {h} DAYS"))
+            for when_, label in ((first, "first"), (past, "past")):
+                n, v = f"{name}_count_{label}_{h}_days", f"{name}_value_in_usd_{label}_{h}_days"
+                aggs += [F.sum(F.when(when_, F.col("_n"))).alias(n), F.sum(F.when(when_, F.col("_usd"))).alias(v)]
+                cols += [F.coalesce(n, F.lit(0)).cast("bigint").alias(n),
+                         F.coalesce(v, F.lit(0)).cast("decimal(18,4)").alias(v)]
+    return j.groupBy("user_id").agg(*aggs).select(*cols)

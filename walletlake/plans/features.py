@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlake.operators import features as ops
+from walletlake.operators import ledger as ledger_ops
 from walletlake.plans.common import AS_OF, rate_book, tables
 
 
@@ -63,3 +64,12 @@ def engagement_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """90-day engagement features per user."""
     t = tables(spark, data_dir)
     return ops.engagement_features(t.operations, t.app_events, t.users, rate_book(t), AS_OF)
+
+
+def horizon_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactional features per user over 7 to 180 day horizons since signup and before
+    the cut-off, from the canonical ledger."""
+    t = tables(spark, data_dir)
+    valued = ledger_ops.value_transfers(t.transfers, rate_book(t), t.assets)
+    ledger = ledger_ops.build_ledger(t.ledger_entries, t.operations, t.transfers, t.journals, valued)
+    return ops.horizon_features(ledger, t.users, AS_OF)
