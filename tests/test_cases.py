@@ -298,3 +298,19 @@ def test_volume_quantiles_within_rank_error(spark, sf_dir):
         hi = sum(1 for v in vs if v <= r["value"])
         target = r["p"] * n
         assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_calendar_days_parts_and_holidays(spark):
+    from walletlake.operators.growth import calendar
+    days = spark.createDataFrame([(dt.date(2024, 2, 28),), (dt.date(2024, 3, 3),), (None,)], "day date")
+    holidays = spark.createDataFrame([(dt.date(2024, 3, 1), "NG", "made-up holiday"),
+                                      (dt.date(2024, 3, 1), "KE", "made-up holiday")], "date date, market string, name string")
+    rows = {r["date"]: r for r in calendar(days, holidays).collect()}
+    assert sorted(rows) == [dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.date(2024, 3, 1), dt.date(2024, 3, 2),
+                            dt.date(2024, 3, 3)]
+    sunday = rows[dt.date(2024, 3, 3)]
+    assert (sunday["day_of_week"], sunday["day_name"], sunday["is_weekend"]) == (0, "Sunday", True)
+    assert sunday["week_start"] == dt.date(2024, 2, 26) and rows[dt.date(2024, 2, 29)]["month_end"] == dt.date(2024, 2, 29)
+    assert rows[dt.date(2024, 3, 1)]["holiday_markets"] == ["KE", "NG"] and rows[dt.date(2024, 3, 2)]["holiday_markets"] == []
+    assert (rows[dt.date(2024, 3, 1)]["quarter"], rows[dt.date(2024, 2, 28)]["day_of_year"]) == (1, 59)
+    assert calendar(spark.createDataFrame([(None,)], "day date")).count() == 0

@@ -251,3 +251,26 @@ def volume_quantile_grid(operations: DataFrame, book: RateBook, levels: int = 20
     q = ops.groupBy("product").agg(F.percentile_approx(F.col("usd").cast("double"), ps, accuracy).alias("_q"))
     return q.select("product", F.posexplode("_q").alias("i", "value")).select(
         "product", F.col("i").cast("int"), (F.col("i") / F.lit(float(levels))).alias("p"), F.col("value").cast("double"))
+
+
+def calendar(days: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
+    """One row per day between the earliest and latest ``day`` of ``days`` (a date column),
+    with week, month, quarter and year parts (day of week: Sunday 0 .. Saturday 6; weeks
+    start on Monday) and, when ``holidays`` (date, market, name) is given, the markets that
+    close that day. The span is one aggregate row, so the day sequence is as long as the
+    time covered, not as large as the data."""
+    span = days.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi")).filter(F.col("_lo").isNotNull())
+    d = span.select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("date"))
+    out = d.select(
+        "date", (F.dayofweek("date") - 1).alias("day_of_week"), F.date_format("date", "EEEE").alias("day_name"),
+        F.dayofmonth("date").alias("day_of_month"), F.dayofyear("date").alias("day_of_year"),
+        F.weekofyear("date").alias("week_of_year"), F.to_date(F.date_trunc("week", "date")).alias("week_start"),
+        F.month("date").alias("month"), F.date_format("date", "MMMM").alias("month_name"),
+        F.trunc("date", "month").alias("month_start"), F.last_day("date").alias("month_end"),
+        F.quarter("date").alias("quarter"), F.year("date").alias("year"),
+        F.dayofweek("date").isin(1, 7).alias("is_weekend"))
+    if holidays is None:
+        return out.withColumn("holiday_markets", F.array().cast("array<string>"))
+    closed = holidays.groupBy(F.col("date").alias("_hd")).agg(F.array_sort(F.collect_set("market")).alias("_m"))
+    out = out.join(closed, F.col("date") == F.col("_hd"), "left")
+    return out.withColumn("holiday_markets", F.coalesce("_m", F.array().cast("array<string>"))).drop("_hd", "_m")

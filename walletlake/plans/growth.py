@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walletlake.operators import finance
 from walletlake.operators import growth as ops
@@ -89,3 +90,9 @@ def volume_quantile_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate USD quantiles at 200 levels per product."""
     t = tables(spark, data_dir)
     return ops.volume_quantile_grid(t.operations, rate_book(t))
+
+
+def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day dimension over the span of ledger activity (no market holidays are landed)."""
+    entries = tables(spark, data_dir).ledger_entries
+    return ops.calendar(entries.select(F.to_date("timestamp").alias("day")))
