@@ -340,3 +340,47 @@ def test_quote_waterfall_splits_fees_by_side(spark):
     assert (r["amount_debited"], r["sender_flat_fee"], r["sender_fx_fee"]) == (Decimal("103"), Decimal("1"), Decimal("2"))
     assert (r["recipient_fees"], r["amount_credited"]) == (Decimal("0.5"), Decimal("99.5"))
     assert r["gain_official_usd"] == pytest.approx(3.5) and r["gain_market_usd"] == pytest.approx(3.5)
+
+
+def test_settlement_rates_carry_over_missing_market_days(spark):
+    ticks = frame(spark, "exchange_rates", [
+        {"id": 1, "currency": "USD", "rate": Decimal("1"), "timestamp": T(2023, 12, 1)},
+        {"id": 2, "currency": "NGN", "rate": Decimal("0.001"), "timestamp": T(2023, 12, 1)},
+        {"id": 3, "currency": "KES", "rate": Decimal("0.01"), "timestamp": T(2023, 12, 1)},
+    ])
+    daily = frame(spark, "daily_rates", [
+        {"rate_date": dt.date(2024, 1, 1), "currency": "NGN", "rate": Decimal("1500"), "rate_type": "market",
+         "published_at": T(2024, 1, 1, 9)},
+        # A later-published correction of the same day wins.
+        {"rate_date": dt.date(2024, 1, 1), "currency": "NGN", "rate": Decimal("1400"), "rate_type": "market",
+         "published_at": T(2024, 1, 1, 18)},
+        {"rate_date": dt.date(2024, 1, 3), "currency": "NGN", "rate": Decimal("1600"), "rate_type": "market",
+         "published_at": T(2024, 1, 3, 9)},
+    ])
+    transfers = frame(spark, "transfers", [
+        {"id": 1, "origin_currency": "USD", "destination_currency": "NGN", "origin_amount": Decimal("10"),
+         "destination_amount": Decimal("14000"), "created_at": T(2024, 1, 1, 12)},
+        {"id": 2, "origin_currency": "USD", "destination_currency": "NGN", "origin_amount": Decimal("10"),
+         "destination_amount": Decimal("14000"), "created_at": T(2024, 1, 2, 12)},
+        {"id": 3, "origin_currency": "USD", "destination_currency": "NGN", "origin_amount": Decimal("10"),
+         "destination_amount": Decimal("16000"), "created_at": T(2024, 1, 3, 12)},
+        {"id": 4, "origin_currency": "USD", "destination_currency": "KES", "origin_amount": Decimal("10"),
+         "destination_amount": Decimal("1000"), "created_at": T(2024, 1, 2, 12)},
+    ])
+    book = RateBook(ticks)
+    rates = {(r["destination_currency"], r["day"]): (r["settlement_rate"], r["settlement_rate_date"])
+             for r in margins.settlement_rates(transfers, daily, book).collect()}
+    assert rates[("NGN", dt.date(2024, 1, 1))] == (1400.0, dt.date(2024, 1, 1))
+    assert rates[("NGN", dt.date(2024, 1, 2))] == (1400.0, dt.date(2024, 1, 1))
+    assert rates[("NGN", dt.date(2024, 1, 3))] == (1600.0, dt.date(2024, 1, 3))
+    # KES has no market series: the inverse official rate.
+    assert rates[("KES", dt.date(2024, 1, 2))][0] == pytest.approx(100.0)
+
+    lines = margins._line(transfers.filter(F.col("id") == 2), "FX_FEE", F.col("id"), F.lit("TRANSFER"), F.lit("u1"),
+                          F.lit("USD"), F.lit(1), F.lit(0), F.col("created_at"))
+    operations = frame(spark, "operations", [])
+    out = margins.revenue_details(lines, operations, transfers, daily, book).collect()
+    assert len(out) == 1 and out[0]["transfer_id"] == 2 and out[0]["currency_pair"] == "USD-NGN"
+    assert out[0]["settlement_rate"] == 1400.0
+    # The NGN side has no market rate on Jan 2, so its parallel value and the gain are unknown.
+    assert out[0]["destination_parallel_usd"] is None and out[0]["parallel_gain_usd"] is None

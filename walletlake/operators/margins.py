@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletlake.functions.core import json_str, money, month_start
 from walletlake.operators import finance
-from walletlake.operators.rates import RateBook, attach_market_rate, market_rates
+from walletlake.operators.ledger import parallel_valuation
+from walletlake.operators.rates import RateBook, attach_market_rate, broadcast_if_small, market_rates
 from walletlake.sources.tables import latest_card_rows, live_operations
 
 REVENUE_COLUMNS = ["revenue_id", "stream", "source_id", "product", "monetised_user_id", "currency", "gross",
@@ -251,3 +252,70 @@ def withdrawal_limit_users(operations: DataFrame, margin: DataFrame, book: RateB
         "user_id", "month", "n_withdrawals", "withdrawal_usd",
         F.coalesce("_cm", F.lit(0)).cast("decimal(18,4)").alias("margin_30d_usd"))
     return out.filter(F.col("margin_30d_usd") < 0)
+
+
+# -- revenue details ------------------------------------------------------------------------------
+
+# Streams whose source is a transfer id (percentage fees add ":<fee index>").
+TRANSFER_STREAMS = ["FX_FEE", "FLAT_FEE", "STOCK_TRADING_FEE", "PERCENTAGE_FEE"]
+# Streams whose parallel gain is the origin minus the destination parallel value.
+PARALLEL_GAIN_STREAMS = ["FX_FEE", "CRYPTO_BUY"]
+
+
+def settlement_rates(transfers: DataFrame, daily_rates: DataFrame, book: RateBook) -> DataFrame:
+    """Settlement rate (destination units per origin unit) per currency pair and day that
+    transfers use: market units per USD of each side that day (the inverse official rate at
+    the day's start for a currency without a market series). A day missing from a market
+    series carries the pair's latest earlier rate, with the date it was set.
+
+    The fill runs over one row per (pair, day), a table as large as pairs times days rather
+    than as the transfers, so its per-pair window stays small whatever the pair's volume."""
+    pairs = transfers.select("origin_currency", "destination_currency", F.to_date("created_at").alias("day")).distinct()
+    markets = market_rates(daily_rates)
+    series = daily_rates.select(F.col("currency").alias("_sc")).distinct().withColumn("_has", F.lit(True))
+    side = pairs
+    for name in ("origin", "destination"):
+        ccy = f"{name}_currency"
+        side = side.join(series.withColumnRenamed("_sc", f"_{name}_sc").withColumnRenamed("_has", f"_{name}_has"),
+                         F.col(ccy) == F.col(f"_{name}_sc"), "left")
+        side = attach_market_rate(side, markets, ccy, "day", f"_{name}_m")
+        side = book.attach(side, ccy, F.to_timestamp("day"), {f"_{name}_o": "asof"})
+        upu = F.when(F.col(f"_{name}_has"), F.col(f"_{name}_m").cast("double")) \
+            .otherwise(F.lit(1.0) / F.col(f"_{name}_o").cast("double"))
+        side = side.withColumn(f"_{name}_upu", upu)
+    rate = F.col("_destination_upu") / F.col("_origin_upu")
+    side = side.select("origin_currency", "destination_currency", "day", rate.alias("_rate"))
+    w = Window.partitionBy("origin_currency", "destination_currency").orderBy("day") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return side.select("origin_currency", "destination_currency", "day",
+                       F.last("_rate", ignorenulls=True).over(w).alias("settlement_rate"),
+                       F.last(F.when(F.col("_rate").isNotNull(), F.col("day")), ignorenulls=True).over(w)
+                       .alias("settlement_rate_date"))
+
+
+def revenue_details(lines: DataFrame, operations: DataFrame, transfers: DataFrame, daily_rates: DataFrame,
+                    book: RateBook) -> DataFrame:
+    """Revenue lines with their transfer: currency pair, the day's settlement rate (carried
+    forward over missing market days), both sides' parallel USD values and, for FX and
+    crypto lines, the parallel gain (origin minus destination parallel value)."""
+    ops = live_operations(operations).select(F.col("id").alias("_op"), F.col("transfer_id").alias("_op_t"))
+    from_source = F.split(F.col("source_id"), ":")[0].try_cast("bigint")
+    l = lines.join(ops, F.col("source_id") == F.col("_op"), "left")
+    l = l.withColumn("transfer_id", F.when(F.col("stream").isin(*TRANSFER_STREAMS), from_source).otherwise(F.col("_op_t"))) \
+        .drop("_op", "_op_t")
+    t = transfers.select(F.col("id").alias("_t"), "origin_currency", "destination_currency",
+                         F.to_date("created_at").alias("_day"))
+    par = parallel_valuation(transfers, daily_rates, book).withColumnRenamed("transfer_id", "_pt")
+    rates = settlement_rates(transfers, daily_rates, book).select(
+        F.col("origin_currency").alias("_ro"), F.col("destination_currency").alias("_rd"), F.col("day").alias("_rday"),
+        "settlement_rate", "settlement_rate_date")
+    rates = broadcast_if_small(rates, rates.count())
+    j = l.join(t, F.col("transfer_id") == F.col("_t"), "left").join(par, F.col("transfer_id") == F.col("_pt"), "left")
+    j = j.join(rates, (F.col("origin_currency") == F.col("_ro")) & (F.col("destination_currency") == F.col("_rd"))
+               & (F.col("_day") == F.col("_rday")), "left")
+    gain = F.when(F.col("stream").isin(*PARALLEL_GAIN_STREAMS),
+                  (F.col("origin_parallel_usd") - F.col("destination_parallel_usd")).cast("decimal(18,4)"))
+    return j.select(*lines.columns, "transfer_id", "origin_currency", "destination_currency",
+                    F.concat_ws("-", "origin_currency", "destination_currency").alias("currency_pair"),
+                    "settlement_rate", "settlement_rate_date", "origin_parallel_usd", "destination_parallel_usd",
+                    gain.alias("parallel_gain_usd"))

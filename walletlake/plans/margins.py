@@ -61,3 +61,9 @@ def withdrawal_limit_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-withdrawal user-months with a negative 30-day contribution margin."""
     t = tables(spark, data_dir)
     return ops.withdrawal_limit_users(t.operations, _margin(spark, t), rate_book(t))
+
+
+def revenue_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue lines with currency pair, carried-forward settlement rate and parallel values."""
+    t = tables(spark, data_dir)
+    return ops.revenue_details(_revenue(spark, t), t.operations, t.transfers, t.daily_rates, rate_book(t))
