@@ -384,3 +384,26 @@ def test_settlement_rates_carry_over_missing_market_days(spark):
     assert out[0]["settlement_rate"] == 1400.0
     # The NGN side has no market rate on Jan 2, so its parallel value and the gain are unknown.
     assert out[0]["destination_parallel_usd"] is None and out[0]["parallel_gain_usd"] is None
+
+
+def test_investigation_views_rank_open_flags_and_keep_one_row_per_payment(spark):
+    ranks = spark.createDataFrame([("p1", "u1", Decimal("5"), 0.0, 2), ("p2", "u1", Decimal("9"), 1.0, 2),
+                                   ("p3", "u2", Decimal("1"), 0.0, 1)],
+                                  "operation_id string, user_id string, amount_usd decimal(18,4), pct double, pair_count bigint")
+    links = frame(spark, "identity_links", [
+        {"id": 1, "kind": "PHONE", "user_id": "u1", "value": "+1", "created_at": T(2024, 1, 1)},
+        {"id": 2, "kind": "PHONE", "user_id": "u1", "value": "+2", "created_at": T(2024, 2, 1)},
+        {"id": 3, "kind": "KYC_DOCUMENT", "user_id": "u1", "value": "D1", "detail": "PASSPORT|", "status": "ACCEPTED",
+         "created_at": T(2024, 1, 5)},
+        {"id": 4, "kind": "FLAG", "user_id": "u1", "value": "AML_REVIEW", "created_at": T(2024, 1, 1)},
+        {"id": 5, "kind": "FLAG", "user_id": "u1", "value": "CHARGEBACK", "created_at": T(2024, 3, 1)},
+        # Removed before the cut-off: no longer open.
+        {"id": 6, "kind": "FLAG", "user_id": "u1", "value": "BLOCKED", "created_at": T(2024, 2, 1),
+         "removed_at": T(2024, 2, 2)},
+    ])
+    out = {r["operation_id"]: r for r in profiles.investigation_views(ranks, links, dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)).collect()}
+    assert set(out) == {"p1", "p2", "p3"}
+    p1 = out["p1"]
+    assert (p1["latest_phone"], p1["document_number"], p1["document_type"]) == ("+2", "D1", "PASSPORT")
+    assert [(f["rank"], f["flag"]) for f in p1["open_flags"]] == [(1, "CHARGEBACK"), (2, "AML_REVIEW")]
+    assert p1["n_open_flags"] == 2 and out["p3"]["open_flags"] == [] and out["p3"]["n_open_flags"] == 0

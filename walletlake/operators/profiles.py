@@ -219,6 +219,36 @@ def subject_profile(alerted: DataFrame, users: DataFrame, links: DataFrame, risk
     return j
 
 
+def investigation_views(payment_ranks: DataFrame, links: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """One investigation row per payment: its percentile in the sender's history and the
+    pair's payment count (from ``transfer_percentile_in_history``), the sender's latest
+    phone, email and identity document, and the sender's open flags ranked newest first.
+
+    Everything about the sender is gathered into one row per user before it meets the
+    payments, so a sender with many payments joins a single small row."""
+    def latest(kind, fields):
+        rows = _kind(links, kind).filter(F.col("user_id").isNotNull())
+        return rows.groupBy(F.col("user_id").alias("_u")).agg(F.max(F.struct("created_at", "id", *fields)).alias("_l"))
+    phone = latest("PHONE", ["value"]).select("_u", F.col("_l.value").alias("latest_phone"))
+    email = latest("EMAIL", ["value"]).select(F.col("_u").alias("_ue"), F.col("_l.value").alias("latest_email"))
+    doc = latest("KYC_DOCUMENT", ["value", "detail", "status"]).select(
+        F.col("_u").alias("_ud"), F.col("_l.value").alias("document_number"),
+        F.split(F.col("_l.detail"), r"\|")[0].alias("document_type"), F.col("_l.status").alias("document_status"))
+    flags = identity.active_flags(links, as_of).groupBy(F.col("user_id").alias("_uf")).agg(
+        F.array_sort(F.collect_list(F.struct((-F.unix_micros("created_at")).alias("_k"), F.col("value").alias("flag"),
+                                             F.col("created_at").alias("flagged_at")))).alias("_f"))
+    flags = flags.select("_uf", F.transform("_f", lambda x, i: F.struct((i + 1).alias("rank"), x["flag"].alias("flag"),
+                                                                        x["flagged_at"].alias("flagged_at"))).alias("open_flags"))
+    u = payment_ranks.join(phone, payment_ranks["user_id"] == phone["_u"], "left") \
+        .join(email, F.col("user_id") == F.col("_ue"), "left").join(doc, F.col("user_id") == F.col("_ud"), "left") \
+        .join(flags, F.col("user_id") == F.col("_uf"), "left")
+    empty = F.array().cast("array<struct<rank:int,flag:string,flagged_at:timestamp>>")
+    return u.select("operation_id", "user_id", "amount_usd", "pct", "pair_count", "latest_phone", "latest_email",
+                    "document_number", "document_type", "document_status",
+                    F.coalesce("open_flags", empty).alias("open_flags"),
+                    F.coalesce(F.size("open_flags"), F.lit(0)).alias("n_open_flags"))
+
+
 # -- features, eligibility and audiences -------------------------------------------------------------------
 
 def demographic_features(users: DataFrame, events: DataFrame, links: DataFrame, operations: DataFrame,

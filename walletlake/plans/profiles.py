@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletlake.operators import finance
+from walletlake.operators import features, finance
 from walletlake.operators import ledger as ledger_ops
 from walletlake.operators import profiles as ops
 from walletlake.plans.common import AS_OF, rate_book, tables
@@ -123,3 +123,11 @@ def status_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def support_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per conversation: turns by author, state and reply and close times."""
     return ops.support_metrics(tables(spark, data_dir).conversations)
+
+
+def investigation_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payment: history percentile, pair count, the sender's latest contacts and
+    document, and ranked open flags."""
+    t = tables(spark, data_dir)
+    ranks = features.transfer_percentile_in_history(t.operations, rate_book(t))
+    return ops.investigation_views(ranks, t.identity_links, AS_OF)
