@@ -314,3 +314,17 @@ def test_calendar_days_parts_and_holidays(spark):
     assert rows[dt.date(2024, 3, 1)]["holiday_markets"] == ["KE", "NG"] and rows[dt.date(2024, 3, 2)]["holiday_markets"] == []
     assert (rows[dt.date(2024, 3, 1)]["quarter"], rows[dt.date(2024, 2, 28)]["day_of_year"]) == (1, 59)
     assert calendar(spark.createDataFrame([(None,)], "day date")).count() == 0
+
+
+def test_ledger_heavy_journal_path_equals_shuffled_path(spark, data_root):
+    """Forcing every journal down the broadcast path must give the same ledger as the
+    journal-keyed shuffle."""
+    import os
+    from walletlake.plans.common import rate_book, tables
+    t = tables(spark, os.path.join(data_root, "sf0.001"))
+    valued = ledger.value_transfers(t.transfers, rate_book(t), t.assets)
+    normal = ledger.build_ledger(t.ledger_entries, t.operations, t.transfers, t.journals, valued)
+    heavy = ledger.build_ledger(t.ledger_entries, t.operations, t.transfers, t.journals, valued, heavy_postings=1,
+                                heavy_fraction=1.0)
+    assert normal.count() == heavy.count() > 0
+    assert normal.exceptAll(heavy).count() == 0 and heavy.exceptAll(normal).count() == 0

@@ -247,8 +247,18 @@ def classify_activity(product, amount, corridor, reversal):
             .otherwise(product))
 
 
+# Postings per journal above which a journal is treated as heavy: its postings meet their
+# claim through a broadcast instead of a journal-keyed shuffle. Heavy journals are found in a
+# sample of the postings' journal ids; a journal needs a share of the sample that only a
+# journal of about that size reaches, so the list of heavy journals is bounded by the sample
+# size divided by that share.
+HEAVY_JOURNAL_POSTINGS = 1_000_000
+HEAVY_SAMPLE_FRACTION = 0.001
+
+
 def build_ledger(entries: DataFrame, operations: DataFrame, transfers: DataFrame, journals: DataFrame,
-                 valued: DataFrame) -> DataFrame:
+                 valued: DataFrame, heavy_postings: int = HEAVY_JOURNAL_POSTINGS,
+                 heavy_fraction: float = HEAVY_SAMPLE_FRACTION) -> DataFrame:
     """The canonical customer-side ledger: one USD-valued row per kept posting of a product
     leg, plus orphan postings typed as dead-end entries.
 
@@ -258,6 +268,13 @@ def build_ledger(entries: DataFrame, operations: DataFrame, transfers: DataFrame
     whose journal has a leg is a ledger row, and the counterparty window reuses that
     partitioning. A journal is either unclaimed or claimed, so orphans never share a window
     partition with claimed postings.
+
+    A journal holding more than ``heavy_postings`` postings (a bulk adjustment, say) would make
+    one task of that shuffle. Such journals are spotted in a seeded ``heavy_fraction`` sample
+    of the journal ids (half the expected hits suffice); their postings take their claim from
+    a broadcast of those few journals and skip the shuffle. Both routes give the same rows, so
+    the sample only decides where work runs, never what is counted. Only a heavy journal
+    claimed by a counterparty product still needs its rows together, for the window.
     """
     legs = operation_legs(operations, transfers)
     rates = valued.select(F.col("transfer_id").alias("_vt"), "origin_rate", "destination_rate", "corridor")
@@ -266,14 +283,35 @@ def build_ledger(entries: DataFrame, operations: DataFrame, transfers: DataFrame
     sides = claims.join(legs, "journal_id", "left")
     jt = journals.select(F.col("id").alias("_jid"), F.col("type").alias("journal_type"))
     posts = customer_postings(entries)
-    j = posts.join(sides, "journal_id", "left").join(jt, F.col("journal_id") == F.col("_jid"), "left")
+    min_hits = max(1, int(heavy_postings * heavy_fraction / 2))
+    heavy = posts.select(F.col("journal_id").alias("_hj")).sample(fraction=heavy_fraction, seed=17) \
+        .groupBy("_hj").count().filter(F.col("count") >= min_hits).select("_hj")
+    n_heavy = heavy.count()
+    if n_heavy == 0:
+        return _ledger_rows(posts.join(sides, "journal_id", "left"), jt)
+    heavy = F.broadcast(heavy)
+    normal = posts.join(heavy, F.col("journal_id") == F.col("_hj"), "left_anti").join(sides, "journal_id", "left")
+    heavy_sides = F.broadcast(sides.join(heavy, F.col("journal_id") == F.col("_hj"), "left_semi"))
+    heavy_types = F.broadcast(jt.join(heavy, F.col("_jid") == F.col("_hj"), "left_semi"))
+    hot = posts.join(heavy, F.col("journal_id") == F.col("_hj"), "left_semi").join(heavy_sides, "journal_id", "left")
+    paired = F.coalesce(F.col("hlo_table").isin(*COUNTERPARTY_PRODUCTS), F.lit(False))
+    return _ledger_rows(normal, jt) \
+        .unionByName(_ledger_rows(hot.filter(~paired), heavy_types, counterparty=False)) \
+        .unionByName(_ledger_rows(hot.filter(paired), heavy_types))
+
+
+def _ledger_rows(j: DataFrame, jt: DataFrame, counterparty: bool = True) -> DataFrame:
+    """Ledger rows from postings already joined to their journal's claim and leg; without
+    ``counterparty`` the rows need no journal-wide window (their product has no counterparty)."""
+    j = j.join(jt, F.col("journal_id") == F.col("_jid"), "left")
     orphan = F.col("_claimed").isNull()
     reversal = F.coalesce(F.col("is_transfer_reversal"), F.lit(False))
     kept = _kept(F.col("amount"), F.col("hlo_table"), F.coalesce("side", F.lit("")), reversal)
     j = j.filter(orphan | (F.coalesce(F.col("_has_leg"), F.lit(False)) & kept))
     w = Window.partitionBy("journal_id").orderBy("amount", "id")
     cp = F.when(F.col("hlo_table").isin(*COUNTERPARTY_PRODUCTS),
-                F.coalesce(F.lag("user_id").over(w), F.lead("user_id").over(w)))
+                F.coalesce(F.lag("user_id").over(w), F.lead("user_id").over(w))) if counterparty \
+        else F.lit(None).cast("string")
     rate = F.when(F.col("amount") < 0, F.col("origin_rate")).otherwise(F.col("destination_rate"))
     status = F.concat_ws("_", "hlo_table", "hlo_status")
     ttype = (F.when(orphan, F.lit("DEAD_END_LEDGER_ENTRY"))
