@@ -57,3 +57,16 @@ def test_next_row_matches_brute_force(spark):
         after = [(t2, i2) for k2, t2, i2, _ in rows if k2 == k and (t2, i2) > (ts, i)]
         want[i] = min(after) if after else None
     assert got == want
+
+
+def test_next_row_within_days_matches_brute_force(spark):
+    rows = _rows(seed=9)
+    df = spark.createDataFrame(rows, "k string, ts timestamp, id int, amount int")
+    got = {r["id"]: (r["_n"]["ts"], r["_n"]["id"]) if r["_n"] else None
+           for r in next_row(df, ["k"], "ts", ["id"], "_n", within_days=1).collect()}
+    want = {}
+    for k, ts, i, _ in rows:
+        after = [(t2, i2) for k2, t2, i2, _ in rows if k2 == k and (t2, i2) > (ts, i)]
+        nxt = min(after) if after else None
+        want[i] = nxt if nxt and (nxt[0].date() - ts.date()).days <= 1 else None
+    assert got == want

@@ -91,7 +91,10 @@ def counterparty_fan_alerts(payments: DataFrame, min_senders: int = 10, hours: i
     width = F.expr(f"INTERVAL {hours} HOURS")
     rec = payments.filter(F.col("counterparty_id").isNotNull()).select(
         F.col("counterparty_id").alias("r"), F.col("user_id").alias("s"), "id", "created_at")
-    rec = next_row(rec, ["r", "s"], "created_at", ["id"], "_nx").withColumn("_next", F.col("_nx.created_at")).drop("_nx")
+    # Only a next payment within ``hours`` matters, and it lies on the same or a later day
+    # no more than (hours // 24 + 1) days on.
+    rec = next_row(rec, ["r", "s"], "created_at", ["id"], "_nx", within_days=hours // 24 + 1) \
+        .withColumn("_next", F.col("_nx.created_at")).drop("_nx")
     end = F.least(F.coalesce("_next", F.col("created_at") + width + F.expr("INTERVAL 1 MICROSECOND")),
                   F.col("created_at") + width + F.expr("INTERVAL 1 MICROSECOND"))
     starts = rec.select("r", "id", "created_at", F.lit(1).alias("_d"), F.lit(True).alias("_probe"))

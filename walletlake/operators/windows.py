@@ -58,14 +58,24 @@ def previous_row(df: DataFrame, keys: list[str], ts: str, tie_cols: list[str], n
     return out.drop("_pr_b", "_pr_o", "_pr_carry")
 
 
-def next_row(df: DataFrame, keys: list[str], ts: str, tie_cols: list[str], name: str) -> DataFrame:
+def next_row(df: DataFrame, keys: list[str], ts: str, tie_cols: list[str], name: str,
+             within_days: int | None = None) -> DataFrame:
     """Add ``name`` = struct(ts, *tie_cols) of the next row of the same key in (ts, tie_cols)
-    order, NULL on the key's last row; split by day like ``previous_row``."""
+    order, NULL on the key's last row; split by day like ``previous_row``.
+
+    With ``within_days`` only a next row at most that many calendar days later is looked for
+    (NULL beyond): each active day offers its first row to the days before it, an equi-join
+    instead of a window over the key's days."""
     order = F.struct(F.col(ts).alias(ts), *[F.col(c).alias(c) for c in tie_cols])
     base = df.withColumn("_nr_b", F.to_date(F.col(ts))).withColumn("_nr_o", order)
     days = base.groupBy(*keys, "_nr_b").agg(F.min("_nr_o").alias("_nr_first"))
-    carry = days.withColumn("_nr_carry", F.lead("_nr_first").over(Window.partitionBy(*keys).orderBy("_nr_b"))) \
-        .drop("_nr_first")
+    if within_days is None:
+        carry = days.withColumn("_nr_carry", F.lead("_nr_first").over(Window.partitionBy(*keys).orderBy("_nr_b"))) \
+            .drop("_nr_first")
+    else:
+        offers = days.select(*keys, "_nr_b", "_nr_first", F.explode(F.sequence(F.lit(1), F.lit(within_days))).alias("_nr_k"))
+        carry = offers.groupBy(*keys, F.date_sub("_nr_b", F.col("_nr_k")).alias("_nr_b")) \
+            .agg(F.min("_nr_first").alias("_nr_carry"))
     w = Window.partitionBy(*keys, "_nr_b").orderBy(F.col(ts), *[F.col(c) for c in tie_cols])
     out = base.join(carry, [*keys, "_nr_b"], "left")
     out = out.withColumn(name, F.coalesce(F.lead("_nr_o").over(w), F.col("_nr_carry")))
