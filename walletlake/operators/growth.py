@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletlake.functions.core import json_str, month_start, row_digest, ts_lit
+from walletlake.functions.core import month_start, row_digest, ts_lit
 from walletlake.operators.finance import HIGH_VALUE_SEGMENTS
 from walletlake.operators.rates import RateBook
 from walletlake.operators.windows import MICROS_PER_DAY, sample_per_group

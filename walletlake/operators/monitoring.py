@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlake.functions.core import date_lit, json_str, money, sorted_ids, week_start
+from walletlake.functions.core import date_lit, json_str, sorted_ids, week_start
 from walletlake.operators.rates import RateBook
 from walletlake.operators.windows import (
     MICROS_PER_DAY, MICROS_PER_HOUR, gather_between, next_row, previous_row, running_sum, trailing_sum,
