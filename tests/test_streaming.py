@@ -86,3 +86,24 @@ def test_event_counts_over_files_landing_in_upload_order(spark, sf_dir, base):
         .agg(F.count("*").alias("n_events"))
     cols = ["window_start", "event_type", "n_events"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_operation_upsert_over_files_with_late_and_repeated_versions(spark, sf_dir, base):
+    """Operations land as three files in update order, and the last file re-sends a sample
+    of first-file versions; later versions must win and re-sent older ones must not."""
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(sf_dir, "operations.parquet")).sort_by("updated_at")
+    feed = tempfile.mkdtemp(prefix="walletlake-landing-")
+    n = table.num_rows
+    cuts = [0, n // 3, 2 * n // 3, n]
+    parts = [table.slice(cuts[i], cuts[i + 1] - cuts[i]) for i in range(3)]
+    parts[2] = pa.concat_tables([parts[2], parts[0].slice(0, 40)])
+    for i, part in enumerate(parts):
+        pq.write_table(part, os.path.join(feed, f"operations_{i}.parquet"))
+    got = jobs.stream_operation_upsert_run(spark, feed, base).read()
+    want = current_operations(read_table(spark, sf_dir, "operations")).select(*jobs.OPERATION_COLUMNS)
+    assert _rows(got, jobs.OPERATION_COLUMNS) == _rows(want, jobs.OPERATION_COLUMNS)

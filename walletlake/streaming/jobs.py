@@ -56,10 +56,67 @@ def merge_latest_versions(current: DataFrame | None, batch: DataFrame, key: str
     return latest_by_key(rows, key, [version])
 
 
-def operation_upsert_writer(table: VersionedTable, columns=OPERATION_COLUMNS):
+class MonthPartitionedUpsert:
+    """The current-version table of a change log, partitioned by the creation month of each
+    key, so a micro-batch rewrites only the months its rows belong to: late versions of an
+    operation arrive within weeks of its creation, so a batch touches a few recent months
+    however large the table has grown.
+
+    A batch's months are read (partition pruning), merged with the batch, staged under
+    ``<path>/_staging/<batch>`` and swapped in with Spark's dynamic partition overwrite, after
+    which a ``_COMMITTED`` marker says the table exists; the staging folder, made by this
+    writer in the same call, is then removed. The merge keeps the
+    newest version per key, so replaying a batch after a failure leaves the same table.
+    Assumes a key's creation time never changes between versions.
+    """
+
+    PART = "created_month"
+
+    def __init__(self, spark: SparkSession, path: str, columns=OPERATION_COLUMNS, key: str = "id"):
+        self.spark = spark
+        self.path = path
+        self.columns = list(columns)
+        self.key = key
+
+    def _exists(self, sub: str = "") -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path + sub)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+    def _remove(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*self.columns, F.trunc(F.to_date("created_at"), "month").alias(self.PART))
+        months = rows.select(self.PART).distinct()
+        current = None
+        if self._exists("/_COMMITTED"):
+            current = self.spark.read.parquet(self.path).join(F.broadcast(months), self.PART, "left_semi") \
+                .select(*self.columns, self.PART)
+        merged = merge_latest_versions(current, rows, self.key)
+        staging = f"{self.path}/_staging/{batch_id:012d}"
+        merged.write.mode("overwrite").parquet(staging)
+        self.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(self.PART).parquet(self.path)
+        self._mark_committed()
+        self._remove(staging)
+
+    def _mark_committed(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path + "/_COMMITTED")
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+
+    def read(self) -> DataFrame | None:
+        if not self._exists("/_COMMITTED"):
+            return None
+        return self.spark.read.parquet(self.path).select(*self.columns)
+
+
+def operation_upsert_writer(table: MonthPartitionedUpsert):
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = table.read(before=batch_id)
-        table.write(merge_latest_versions(current, batch.select(*columns)), batch_id)
+        table.write(batch, batch_id)
     return write
 
 
@@ -69,7 +126,7 @@ def stream_operation_upsert_run(spark: SparkSession, data_dir: str, base: str):
     No watermark drops rows here: a version that arrives late may still be the newest of its
     id, and repeated or older versions are neutralised by the merge, not by stream state.
     """
-    table = VersionedTable(spark, os.path.join(base, "table"))
+    table = MonthPartitionedUpsert(spark, os.path.join(base, "table"))
     src = read_feed_stream(spark, data_dir, "operations")
     _run(src.writeStream.foreachBatch(operation_upsert_writer(table)), os.path.join(base, "checkpoint"))
     return table
