@@ -107,3 +107,22 @@ def test_operation_upsert_over_files_with_late_and_repeated_versions(spark, sf_d
     got = jobs.stream_operation_upsert_run(spark, feed, base).read()
     want = current_operations(read_table(spark, sf_dir, "operations")).select(*jobs.OPERATION_COLUMNS)
     assert _rows(got, jobs.OPERATION_COLUMNS) == _rows(want, jobs.OPERATION_COLUMNS)
+
+
+def test_fan_alerts_over_files_in_update_order(spark, sf_dir, base):
+    """Operations land as three files in update order; recomputing only touched recipients
+    per batch must end where the batch computation over all versions ends."""
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(sf_dir, "operations.parquet")).sort_by("updated_at")
+    feed = tempfile.mkdtemp(prefix="walletlake-landing-")
+    n = table.num_rows
+    for i, (a, b) in enumerate([(0, n // 3), (n // 3, 2 * n // 3), (2 * n // 3, n)]):
+        pq.write_table(table.slice(a, b - a), os.path.join(feed, f"operations_{i}.parquet"))
+    got = jobs.stream_fan_alerts_run(spark, feed, base).read()
+    ops = current_operations(read_table(spark, sf_dir, "operations"))
+    want = jobs.fan_windows(jobs.live_payments(ops))
+    cols = ["user_id", "window_start", "n_senders"]
+    assert _rows(got, cols) == _rows(want, cols)

@@ -202,18 +202,19 @@ def live_payments(current_ops: DataFrame) -> DataFrame:
 
 
 def stream_fan_alerts_run(spark: SparkSession, data_dir: str, base: str):
-    """Each micro-batch merges new operation versions into the current-operations table, then
-    recomputes the windows of only the recipients the batch touched and replaces their
-    alerts, so late or superseded versions are handled exactly."""
+    """Each micro-batch merges new operation versions into the current-operations table (only
+    the creation months the batch touches are rewritten), then recomputes the windows of only
+    the recipients the batch touched and replaces their alerts, so late or superseded versions
+    are handled exactly. The recomputation still reads those recipients' payments from the
+    whole current table."""
     cols = ["id", "product", "user_id", "counterparty_id", "status", "created_at", "updated_at", "is_deleted"]
-    ops_table = VersionedTable(spark, os.path.join(base, "operations"))
+    ops_table = MonthPartitionedUpsert(spark, os.path.join(base, "operations"), columns=cols)
     alerts = VersionedTable(spark, os.path.join(base, "alerts"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*cols)
-        current = merge_latest_versions(ops_table.read(before=batch_id), batch)
-        ops_table.write(current, batch_id)
-        current = ops_table.read(before=batch_id + 1)
+        ops_table.write(batch, batch_id)
+        current = ops_table.read()
         touched = batch.filter(F.col("product") == "PAYMENT").select(F.col("counterparty_id").alias("_r")) \
             .filter(F.col("_r").isNotNull()).distinct()
         pays = live_payments(current).join(touched, F.col("counterparty_id") == F.col("_r"), "left_semi")
