@@ -108,10 +108,16 @@ class MonthPartitionedUpsert:
         p = jvm.org.apache.hadoop.fs.Path(self.path + "/_COMMITTED")
         p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
 
-    def read(self) -> DataFrame | None:
+    def read(self, months: DataFrame | None = None) -> DataFrame | None:
+        """The table, or only the creation months listed in ``months`` (a one-column frame
+        of month starts), which prunes the other partitions."""
         if not self._exists("/_COMMITTED"):
             return None
-        return self.spark.read.parquet(self.path).select(*self.columns)
+        t = self.spark.read.parquet(self.path)
+        if months is not None:
+            t = t.join(F.broadcast(months.select(F.col(months.columns[0]).alias(self.PART)).distinct()),
+                       self.PART, "left_semi")
+        return t.select(*self.columns)
 
 
 def operation_upsert_writer(table: MonthPartitionedUpsert):
@@ -196,17 +202,24 @@ def fan_windows(payments: DataFrame, hours: int = 6, min_senders: int = 10) -> D
         .filter(F.col("n_senders") >= min_senders)
 
 
+def window_keys(payments: DataFrame, hours: int = 6) -> DataFrame:
+    """The distinct (recipient, window_start) windows that hold each payment's creation hour."""
+    h = F.date_trunc("hour", "created_at")
+    starts = F.transform(F.sequence(F.lit(0), F.lit(hours - 1)), lambda k: h - F.make_dt_interval(hours=k))
+    return payments.select(F.col("counterparty_id").alias("user_id"), F.explode(starts).alias("window_start")).distinct()
+
+
 def live_payments(current_ops: DataFrame) -> DataFrame:
     return current_ops.filter(~F.coalesce("is_deleted", F.lit(False)) & (F.col("product") == "PAYMENT")
                               & (F.col("status") == "SETTLED"))
 
 
-def stream_fan_alerts_run(spark: SparkSession, data_dir: str, base: str):
+def stream_fan_alerts_run(spark: SparkSession, data_dir: str, base: str, hours: int = 6, min_senders: int = 10):
     """Each micro-batch merges new operation versions into the current-operations table (only
     the creation months the batch touches are rewritten), then recomputes the windows of only
     the recipients the batch touched and replaces their alerts, so late or superseded versions
-    are handled exactly. The recomputation still reads those recipients' payments from the
-    whole current table."""
+    are handled exactly. Only the windows holding a new version's creation hour are
+    recomputed, from the creation months those windows span."""
     cols = ["id", "product", "user_id", "counterparty_id", "status", "created_at", "updated_at", "is_deleted"]
     ops_table = MonthPartitionedUpsert(spark, os.path.join(base, "operations"), columns=cols)
     alerts = VersionedTable(spark, os.path.join(base, "alerts"))
@@ -214,14 +227,20 @@ def stream_fan_alerts_run(spark: SparkSession, data_dir: str, base: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*cols)
         ops_table.write(batch, batch_id)
-        current = ops_table.read()
-        touched = batch.filter(F.col("product") == "PAYMENT").select(F.col("counterparty_id").alias("_r")) \
-            .filter(F.col("_r").isNotNull()).distinct()
-        pays = live_payments(current).join(touched, F.col("counterparty_id") == F.col("_r"), "left_semi")
-        fresh = fan_windows(pays)
+        # A new payment version (whatever its status) can only change the windows that hold
+        # its creation hour; those (recipient, window) pairs are recomputed from the payments
+        # of the creation months the windows span, and replace their old alerts.
+        keys = window_keys(batch.filter((F.col("product") == "PAYMENT") & F.col("counterparty_id").isNotNull()), hours)
+        months = keys.select(F.trunc(F.to_date("window_start"), "month").alias("m")).unionByName(
+            keys.select(F.trunc(F.to_date(F.col("window_start") + F.make_dt_interval(hours=F.lit(hours))), "month")
+                        .alias("m")))
+        recipients = keys.select(F.col("user_id").alias("_r")).distinct()
+        pays = live_payments(ops_table.read(months)).join(recipients, F.col("counterparty_id") == F.col("_r"),
+                                                          "left_semi")
+        fresh = fan_windows(pays, hours, min_senders).join(keys, ["user_id", "window_start"], "left_semi")
         old = alerts.read(before=batch_id)
         if old is not None:
-            fresh = old.join(touched, F.col("user_id") == F.col("_r"), "left_anti").unionByName(fresh)
+            fresh = old.join(keys, ["user_id", "window_start"], "left_anti").unionByName(fresh)
         alerts.write(fresh, batch_id)
 
     src = read_feed_stream(spark, data_dir, "operations")
