@@ -70,3 +70,28 @@ def test_next_row_within_days_matches_brute_force(spark):
         nxt = min(after) if after else None
         want[i] = nxt if nxt and (nxt[0].date() - ts.date()).days <= 1 else None
     assert got == want
+
+
+def test_ranged_neighbours_match_a_journal_window(spark):
+    """Neighbours across range-partition edges equal lag and lead over whole journals, with
+    many small partitions so that journals are split between them."""
+    from pyspark.sql import Window
+
+    from walletlake.operators.ledger import _ranged_neighbours
+
+    rng = random.Random(3)
+    rows = [(rng.choice([1, 2, 3, 4]) if i % 5 else i, rng.randint(-50, 50), i, f"u{rng.randint(1, 30)}")
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "journal_id long, amount int, id int, user_id string")
+    saved = (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled"))
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "50")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        got = {r["id"]: (r["_prev_user"], r["_next_user"]) for r in _ranged_neighbours(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", saved[0])
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", saved[1])
+    w = Window.partitionBy("journal_id").orderBy("amount", "id")
+    want = {r["id"]: (r["p"], r["n"]) for r in
+            df.select("id", F.lag("user_id").over(w).alias("p"), F.lead("user_id").over(w).alias("n")).collect()}
+    assert got == want

@@ -296,22 +296,52 @@ def build_ledger(entries: DataFrame, operations: DataFrame, transfers: DataFrame
     hot = posts.join(heavy, F.col("journal_id") == F.col("_hj"), "left_semi").join(heavy_sides, "journal_id", "left")
     paired = F.coalesce(F.col("hlo_table").isin(*COUNTERPARTY_PRODUCTS), F.lit(False))
     return _ledger_rows(normal, jt) \
-        .unionByName(_ledger_rows(hot.filter(~paired), heavy_types, counterparty=False)) \
-        .unionByName(_ledger_rows(hot.filter(paired), heavy_types))
-
-
-def _ledger_rows(j: DataFrame, jt: DataFrame, counterparty: bool = True) -> DataFrame:
-    """Ledger rows from postings already joined to their journal's claim and leg; without
-    ``counterparty`` the rows need no journal-wide window (their product has no counterparty)."""
+        .unionByName(_ledger_rows(hot.filter(~paired), heavy_types, counterparty="none")) \
+        .unionByName(_ledger_rows(hot.filter(paired), heavy_types, counterparty="ranged"))
+
+
+def _ranged_neighbours(j: DataFrame) -> DataFrame:
+    """Add ``_prev_user`` and ``_next_user``: the users of the postings just before and after
+    each posting of its journal in (amount, id) order, without gathering a journal into one
+    task. Rows are range partitioned by (journal, amount, id); neighbours come from inside
+    each partition, and at partition edges from the last row of the nearest earlier and the
+    first row of the nearest later non-empty partition (one small row per partition)."""
+    r = j.repartitionByRange("journal_id", "amount", "id").withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", "journal_id").orderBy("amount", "id")
+    r = r.withColumn("_lag", F.lag("user_id").over(w)).withColumn("_lead", F.lead("user_id").over(w)) \
+        .withColumn("_pos_first", F.row_number().over(w) == 1) \
+        .withColumn("_pos_last", F.row_number().over(w.orderBy(F.col("amount").desc(), F.col("id").desc())) == 1)
+    edge = F.struct("journal_id", "amount", "id", "user_id")
+    ends = r.groupBy("_pid").agg(F.min(edge).alias("_first"), F.max(edge).alias("_last"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.orderBy("_pid").rowsBetween(1, Window.unboundedFollowing)
+    ends = ends.select("_pid", F.last("_last", True).over(before).alias("_in"),
+                       F.first("_first", True).over(after).alias("_out"))
+    r = r.join(F.broadcast(ends), "_pid", "left")
+    carry_in = F.when(F.col("_pos_first") & (F.col("_in.journal_id") == F.col("journal_id")), F.col("_in.user_id"))
+    carry_out = F.when(F.col("_pos_last") & (F.col("_out.journal_id") == F.col("journal_id")), F.col("_out.user_id"))
+    return r.withColumn("_prev_user", F.coalesce("_lag", carry_in)).withColumn("_next_user", F.coalesce("_lead", carry_out)) \
+        .drop("_pid", "_lag", "_lead", "_pos_first", "_pos_last", "_in", "_out")
+
+
+def _ledger_rows(j: DataFrame, jt: DataFrame, counterparty: str = "window") -> DataFrame:
+    """Ledger rows from postings already joined to their journal's claim and leg. The
+    counterparty comes from a journal window, from range-partitioned neighbours (for very
+    large journals), or is left out (``"none"``: the rows' product has no counterparty)."""
     j = j.join(jt, F.col("journal_id") == F.col("_jid"), "left")
     orphan = F.col("_claimed").isNull()
     reversal = F.coalesce(F.col("is_transfer_reversal"), F.lit(False))
     kept = _kept(F.col("amount"), F.col("hlo_table"), F.coalesce("side", F.lit("")), reversal)
     j = j.filter(orphan | (F.coalesce(F.col("_has_leg"), F.lit(False)) & kept))
-    w = Window.partitionBy("journal_id").orderBy("amount", "id")
-    cp = F.when(F.col("hlo_table").isin(*COUNTERPARTY_PRODUCTS),
-                F.coalesce(F.lag("user_id").over(w), F.lead("user_id").over(w))) if counterparty \
-        else F.lit(None).cast("string")
+    paired = F.col("hlo_table").isin(*COUNTERPARTY_PRODUCTS)
+    if counterparty == "window":
+        w = Window.partitionBy("journal_id").orderBy("amount", "id")
+        cp = F.when(paired, F.coalesce(F.lag("user_id").over(w), F.lead("user_id").over(w)))
+    elif counterparty == "ranged":
+        j = _ranged_neighbours(j)
+        cp = F.when(paired, F.coalesce(F.col("_prev_user"), F.col("_next_user")))
+    else:
+        cp = F.lit(None).cast("string")
     rate = F.when(F.col("amount") < 0, F.col("origin_rate")).otherwise(F.col("destination_rate"))
     status = F.concat_ws("_", "hlo_table", "hlo_status")
     ttype = (F.when(orphan, F.lit("DEAD_END_LEDGER_ENTRY"))
