@@ -22,19 +22,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from walletlake.llm import textscan as ts
 from walletlake.llm.frames import utf8
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-_PUNCTUATION = b".,;:!?"
-_MAX_WORDS = 700_000
+_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+_SPACE = ~ts.NOT_SPACE
+_MARK = np.array([chr(b) in ".,;:!?" for b in range(256)])
+_MAX_WORDS = 1_500_000
 _encoders: dict[int, "WordEncoder"] = {}
 
 
 class WordEncoder(dict):
     """Token ids of words as little-endian 32-bit bytes, each distinct word encoded once.
 
-    Holds for tokenizers that treat white space as a border and drop it, and ignore case:
-    the ids of a text are then those of its words, one after another.
+    Holds for tokenizers that treat white space as a border and drop it, ignore case, and part
+    letters from punctuation: the ids of a text are then those of its words, one after another.
     """
 
     def __init__(self, model: bytes):
@@ -42,21 +45,24 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_buffer(model)
 
     def __missing__(self, word: bytes) -> bytes:
-        plain = word.lower() if b"<" not in word else word  # special tokens stand in <>; their case counts
-        stem = plain.rstrip(_PUNCTUATION)
-        if plain != word:
-            ids = self[plain]
-        elif stem != word and stem[-1:].isalpha():
-            ids = self[stem] + self[word[len(stem):]]
-        else:
-            ids = np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+        ids = np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) >= _MAX_WORDS:
             self.clear()
         self[word] = ids
         return ids
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.__getitem__, _plain(text).split()))
+
+
+def _plain(text: bytes) -> bytes:
+    """The text with fewer distinct words but the same tokens: ASCII letters in lower case, and a single
+    punctuation mark at the end of a word set apart. Special tokens stand in <>, where case counts."""
+    if b"<" not in text:
+        text = text.lower()
+    data = np.frombuffer(text + b"  ", np.uint8)
+    ends = np.flatnonzero(_MARK[data[1:-1]] & _LETTER[data[:-2]] & _SPACE[data[2:]]) + 1
+    return np.insert(data, ends, 32).tobytes() if len(ends) else text
 
 
 def _encoder(model: bytes) -> WordEncoder:
