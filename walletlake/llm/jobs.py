@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.llm import decontamination, packing, repeated_words, sharding, simhash, urls
+from walletlake.llm import decontamination, packing, repeated_words, sharding, simhash, toxicity, urls
 
 SHARDS = 40
 URL_RULES = {"net/": urls.BLOCK, "example.net/en/": urls.ALLOW, "example.com/de/": urls.BLOCK, "org/fr/": urls.ALLOW}
@@ -55,3 +55,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule, if any."""
     out = urls.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
     return out.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity and grade of toxic language in each document, learnt from the labelled ones. The
+    labels know two grades: 0, and 1 for toxic."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    return toxicity.score_severity(docs, toxicity.fit_severity(docs, labels)).select("doc_id", "severity", "grade")
