@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.llm import decontamination, packing, repeated_words, sharding, simhash, toxicity, urls
+from walletlake.llm import decontamination, embeddings, packing, repeated_words, sharding, simhash, toxicity, urls
 
 SHARDS = 40
 URL_RULES = {"net/": urls.BLOCK, "example.net/en/": urls.ALLOW, "example.com/de/": urls.BLOCK, "org/fr/": urls.ALLOW}
@@ -63,3 +63,8 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
     return toxicity.score_severity(docs, toxicity.fit_severity(docs, labels)).select("doc_id", "severity", "grade")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate links, group and representative of each embedding."""
+    return embeddings.link_similar(_table(spark, data_dir, "embeddings"))
