@@ -4,11 +4,13 @@ table and returns a row per input row, with digests in place of long texts."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.llm import decontamination, embeddings, packing, repeated_words, sharding, simhash, toxicity, urls
+from walletlake.llm import decontamination, embeddings, packing, repeated_words, sharding, simhash, toxicity, urls, warc
+from walletlake.llm.frames import shared_folder
 
 SHARDS = 40
 URL_RULES = {"net/": urls.BLOCK, "example.net/en/": urls.ALLOW, "example.com/de/": urls.BLOCK, "org/fr/": urls.ALLOW}
@@ -68,3 +70,10 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate links, group and representative of each embedding."""
     return embeddings.link_similar(_table(spark, data_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in a new shared folder, and list the records read back from them."""
+    folder = f"{shared_folder(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
+    manifest = warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(manifest, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
