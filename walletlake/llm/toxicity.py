@@ -113,13 +113,13 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     go most clearly with the grade, of those in at least ``least_rows`` of these texts.
 
     Grades are integers, of which there are few. Labels without id or grade, and those whose document is
-    missing, are left out. With fewer than two grades nothing can be learnt, and every text gets the lowest.
+    missing, are left out. With fewer than two grades nothing can be learnt, and every text gets grade 0.
     """
     known = labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{grade_col}`").cast("int").alias("grade")).dropna()
     totals = {r["grade"]: r["count"] for r in known.groupBy("grade").count().orderBy("grade").collect()}
     grades = list(totals)
     if len(grades) < 2:
-        return SeverityModel(grades or [0], np.empty(0, np.uint64), np.empty(0), np.empty(0))
+        return SeverityModel([0], np.empty(0, np.uint64), np.empty(0), np.empty(0))
     picked = None
     for place, grade in enumerate(grades):
         some = known.filter(F.col("grade") == grade).orderBy(F.xxhash64("id"), "id").limit(rows_per_grade).select("id", F.lit(place).alias("place"))
@@ -140,7 +140,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     size = sample.agg(F.count("*").alias("n"), F.avg("place").alias("mean"), F.stddev_pop("place").alias("spread")).first()
     if not size["spread"]:  # no text, or one grade only
-        return SeverityModel(grades[:1], np.empty(0, np.uint64), np.empty(0), np.empty(0))
+        return SeverityModel([0], np.empty(0, np.uint64), np.empty(0), np.empty(0))
     chance = size["spread"] * F.sqrt(F.col("squares") - F.col("total") ** 2 / (size["n"] + 1))
     clear = F.abs(F.col("by_place") - F.col("total") * size["mean"]) / chance  # in standard deviations
     chosen = (sample.mapInArrow(count, "feature long, texts double, total double, squares double, by_place double")
