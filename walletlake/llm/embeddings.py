@@ -94,12 +94,16 @@ class CoverTree:
 
 def near_pairs(a: CoverTree, b: CoverTree, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs of a point of ``a`` and one of ``b`` with at least the similarity, by dual traversal."""
-    reach = float(_distance(np.float64(similarity))) + _SLACK
-    top, single = len(_RADII) - 1, [t.points[t.levels[-1][0]].astype(np.float32) for t in (a, b)]
-    rows = max(1, _MAX_PAIRS // max(1, len(single[1])))
-    for at in range(0, len(single[0]), rows):
-        apart = _distance(single[0][at:at + rows] @ single[1].T)
-        left, right = np.nonzero(apart <= a.levels[top][1][at:at + rows, None] + b.levels[top][1] + reach + 1e-3)
+    reach, top = float(_distance(np.float64(similarity))) + _SLACK, len(_RADII) - 1
+    # Nodes may hold a pair if cos >= 1 - (ra + rb + reach)^2 / 2. As both sides are sums of products of a
+    # number of a's and one of b's, one matrix product with three more columns tells it.
+    (x, ra), (y, rb) = [(t.points[t.levels[top][0]], t.levels[top][1]) for t in (a, b)]
+    ra = ra + reach
+    x = np.c_[x, ra**2 / 2 - 1, ra, np.ones(len(x))].astype(np.float32)
+    y = np.c_[y, np.ones(len(y)), rb, rb**2 / 2].astype(np.float32)
+    rows = max(1, _MAX_PAIRS // max(1, len(y)))
+    for at in range(0, len(x), rows):
+        left, right = np.divmod(np.flatnonzero(x[at:at + rows] @ y.T >= -_SLACK), len(y))
         waiting = [(top, left + at, right)]
         while waiting:
             level, left, right = waiting.pop()
