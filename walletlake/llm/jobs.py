@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.llm import decontamination, embeddings, packing, repeated_words, sharding, simhash, toxicity, urls, warc
+from walletlake.llm import decontamination, embeddings, packing, repeated_bytes, repeated_words, sharding, simhash, toxicity, urls, warc
 from walletlake.llm.frames import shared_folder
 
 SHARDS = 40
@@ -77,3 +77,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{shared_folder(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
     manifest = warc.write_archives(_table(spark, data_dir, "pages"), folder)
     return warc.read_archives(manifest, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes that each document keeps once long strings found elsewhere are cut out."""
+    out = repeated_bytes.remove_repeated_bytes(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
