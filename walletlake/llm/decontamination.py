@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from walletlake.llm import textscan as ts
-from walletlake.llm.frames import carried, unpacked, utf8
+from walletlake.llm.frames import carried, text_within, unpacked, utf8
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
@@ -107,7 +107,7 @@ def _runs(hit: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(np.flatnonzero(edges == 1).tolist(), (np.flatnonzero(edges == -1) - 1).tolist()))
 
 
-def _with_marks(texts: DataFrame, windows: Broadcast) -> DataFrame:
+def _with_marks(texts: DataFrame, text_col: str, windows: Broadcast) -> DataFrame:
     """Add the hits of one part of the benchmark to ``spans`` and ``found``. Equal texts have equal
     hits, so these are joined by digest, once for all copies."""
 
@@ -118,11 +118,12 @@ def _with_marks(texts: DataFrame, windows: Broadcast) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in
                                               enumerate((pa.string(), pa.list_(pa.int64()), pa.list_(pa.string())))], ["digest", "more_spans", "more_found"])
 
-    keyed = texts.withColumn("digest", F.sha2("text", 256))
-    marks = (keyed.select("text", "digest").mapInArrow(find, "digest string, more_spans array<long>, more_found array<string>")
+    text = utf8(F.col(f"rest.`{text_col}`"))
+    keyed = texts.withColumn("digest", F.sha2(text, 256))
+    marks = (keyed.select(text.alias("text"), "digest").mapInArrow(find, "digest string, more_spans array<long>, more_found array<string>")
              .groupBy("digest").agg(F.first("more_spans").alias("more_spans"), F.first("more_found").alias("more_found")))
     both = lambda a, b: F.when(F.col(b).isNull(), F.col(a)).otherwise(F.concat(a, b)).alias(a)
-    return keyed.join(marks, "digest", "left").select("text", both("spans", "more_spans"), both("found", "more_found"), "rest")
+    return keyed.join(marks, "digest", "left").select(both("spans", "more_spans"), both("found", "more_found"), "rest")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
@@ -143,8 +144,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     last takes a scan of its own, whose hits are joined to the texts.
     """
     made = {"n_words": "n_words", "n_hit": "n_hit", "items": "items", "contaminated": "contaminated"}
-    texts = docs.select(utf8(text_col).alias("text"), F.array().cast("array<long>").alias("spans"), F.array().cast("array<string>").alias("found"),
-                        carried(docs, [*[text_col] * cut, *made]).alias("rest"))
+    docs = docs.withColumn(text_col, F.col(f"`{text_col}`").cast("string"))
+    doc_columns, made_names = docs.columns, list(made)
+    texts = docs.select(F.array().cast("array<long>").alias("spans"), F.array().cast("array<string>").alias("found"), carried(docs, [*made]).alias("rest"))
     items = benchmark.select(F.coalesce(F.col(f"`{item_id_col}`").cast("string"), F.lit("")).alias("id"), utf8(item_text_col).alias("text")).distinct()
     parts = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // max_benchmark_bytes) + 1
 
@@ -153,20 +155,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
         return docs.sparkSession.sparkContext.broadcast(Windows(sorted((r["id"], r["text"]) for r in rows), window))
 
     for part in range(parts - 1):
-        texts = _with_marks(texts, windows_of(part))
+        texts = _with_marks(texts, text_col, windows_of(part))
     windows = windows_of(parts - 1)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, counts, items_of = [], [], []
+            texts, kept, counts, items_of = text_within(batch.column("rest"), doc_columns, text_col, made_names), [], [], []
             earlier = zip(batch.column("spans").to_pylist(), batch.column("found").to_pylist())
-            for row, ((hit, starts, ends, found), (spans, names)) in enumerate(zip(_scan_texts(batch.column("text"), windows.value), earlier)):
+            for row, ((hit, starts, ends, found), (spans, names)) in enumerate(zip(_scan_texts(texts, windows.value), earlier)):
                 for first, last in zip(spans[::2], spans[1::2]):
                     hit[first:last + 1] = True
                 counts.append((len(hit), int(hit.sum())))
                 items_of.append(sorted(found.union(names)))
                 if cut:
-                    text, at, pieces = batch.column("text")[row].as_py(), 0, []
+                    text, at, pieces = (texts[row].as_py() or "").encode(), 0, []
                     for first, last in _runs(hit):
                         pieces.append(text[at:starts[first]])
                         at = int(ends[last])

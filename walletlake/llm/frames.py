@@ -6,6 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,12 @@ def carried(docs: DataFrame, replaced: list[str]) -> Column:
     return F.struct(*kept) if kept else F.struct(F.lit(True).alias("_"))
 
 
+def text_within(rest: pa.StructArray, columns: list[str], text_col: str, replaced: list[str]) -> pa.Array:
+    """The texts in a column made by ``carried``, for operators that read texts and return them unchanged; a null text
+    has no bytes."""
+    return rest.field([c for c in columns if c not in replaced].index(text_col))
+
+
 def unpacked(df: DataFrame, docs: DataFrame, replaced: dict[str, str]) -> DataFrame:
     """Undo ``carried``: the columns of ``docs`` in their order, with the columns named in
     ``replaced`` (result name to working name) in place of their namesakes or at the end."""

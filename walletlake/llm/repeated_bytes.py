@@ -125,7 +125,8 @@ def _judge(table: pa.Table, number: int, kind: type) -> pa.Table:
     parts = read("keys", np.uint64)
     ends = np.cumsum([len(p) for p in parts])
     keys, more, often = np.concatenate(parts), np.concatenate(read("more", kind)), np.concatenate(read("often", bool))
-    order = np.lexsort((more, keys))
+    # Sorted by group as well: whoever is asked to look closer is the same whenever this runs again.
+    order = np.lexsort((np.repeat(table["group"].to_numpy(), np.diff(np.r_[0, ends])), more, keys))
     key, rest = keys[order], more[order]
     new_key = np.r_[True, key[1:] != key[:-1]]
     new = new_key | np.r_[True, rest[1:] != rest[:-1]]

@@ -16,7 +16,7 @@ window that also starts in a document with a smaller id:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -26,19 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from walletlake.llm import textscan as ts
+from walletlake.llm.countmin import repeated, sketch_texts
 from walletlake.llm.frames import carried, unpacked, utf8
 
-BLOCK_BITS = 16
-ROWS = 2
-_ROW_FACTORS = np.array([0x9FB21C651E98DF25, 0xA24BAED4963EE407], np.uint64)
 _LAST_ID = np.iinfo(np.int64).max
 
 
-def _cells(values: np.ndarray, bits: int) -> list[np.ndarray]:
-    """The cell of each value in each row of the sketch, rows one after another."""
-    return [((values * f) >> np.uint64(64 - bits)).astype(np.int64) + (row << bits) for row, f in enumerate(_ROW_FACTORS)]
-
-
 class _Windows:
     """All windows of a slice of texts: hashes, the part that stands for each, and validity."""
 
@@ -57,66 +50,28 @@ class _Windows:
         return self.sums.span(at, at + self.window), (more.span(at, at + self.window) >> np.uint64(32)).astype(np.uint32)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], window: int, part: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """The partition's sketch as the cells met once and those met more often, by block."""
-    held, size = [], 0
-
-    def flush() -> pa.RecordBatch:
-        values = np.concatenate(held)
-        cells, counts = np.unique(np.concatenate(_cells(values, bits)), return_counts=True)
-        blocks, first = np.unique(cells >> BLOCK_BITS, return_index=True)
-        low, often = cells.astype(np.uint16), counts > 1
-        ends = np.r_[first[1:], len(cells)]
-        once = [low[a:b][~often[a:b]].tobytes() for a, b in zip(first, ends)]
-        more = [low[a:b][often[a:b]].tobytes() for a, b in zip(first, ends)]
-        return pa.record_batch([pa.array(blocks, pa.int64()), pa.array(once, pa.binary()), pa.array(more, pa.binary())], ["block", "once", "more"])
-
-    for batch in batches:
-        for _, data, offsets in ts.text_slices(batch.column(0)):
-            parts = _Windows(data, offsets, window, part).parts
-            if len(parts):
-                held.append(parts[np.r_[True, parts[1:] != parts[:-1]]])
-                size += len(held[-1])
-            if size > 1 << 22:
-                yield flush()
-                held, size = [], 0
-    if size:
-        yield flush()
-
-
-def _merge_block(table: pa.Table) -> pa.Table:
-    """One block of the merged sketch, as a bit for each cell counted more than once."""
-    seen, often = np.zeros(1 << BLOCK_BITS, bool), np.zeros(1 << BLOCK_BITS, bool)
-    for once, more in zip(table["once"], table["more"]):
-        cells = np.frombuffer(once.as_py(), np.uint16)
-        often[cells[seen[cells]]] = True
-        seen[cells] = True
-        often[np.frombuffer(more.as_py(), np.uint16)] = True
-        seen |= often
-    return pa.table({"block": table["block"][:1], "bits": pa.array([np.packbits(often, bitorder="little").tobytes()], pa.binary())})
-
-
-def _estimated_repeated(parts: np.ndarray, sketch: np.ndarray, bits: int) -> np.ndarray:
-    if not len(parts):
-        return np.zeros(0, bool)
-    changes = np.r_[True, parts[1:] != parts[:-1]]
-    told = np.ones(int(changes.sum()), bool)
-    for cells in _cells(parts[changes], bits):
-        told &= (sketch[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1
-    return told[np.cumsum(changes) - 1]
+def _stand_ins(data: np.ndarray, offsets: np.ndarray, window: int, part: int) -> np.ndarray:
+    """The parts that stand for the windows of some texts, once for neighbours that share one."""
+    parts = _Windows(data, offsets, window, part).parts
+    return parts[np.r_[True, parts[1:] != parts[:-1]][:len(parts)]]
+
+
+def _estimated_repeated(parts: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    changes = np.r_[True, parts[1:] != parts[:-1]][:len(parts)]
+    return repeated(parts[changes], sketch)[np.cumsum(changes) - 1]
 
 
 class _Group:
     """The windows estimated repeated in one group of documents, each distinct one once."""
 
-    def __init__(self, table: pa.Table, sketch: np.ndarray, bits: int, window: int, part: int):
+    def __init__(self, table: pa.Table, sketch: np.ndarray, window: int, part: int):
         ids = np.array([_LAST_ID if i is None else i for i in table["id"].to_pylist()], np.int64)
         self.order = np.argsort(ids, kind="stable")
         self.ids, self.slices, keys, more, owners = ids[self.order], [], [], [], []
         self.texts = table["text"].take(pa.array(self.order))
         for row, data, offsets in ts.text_slices(self.texts):
             found = _Windows(data, offsets, window, part)
-            at = found.starts[_estimated_repeated(found.parts, sketch, bits)]
+            at = found.starts[_estimated_repeated(found.parts, sketch)]
             a, b = found.keys(at)
             text = found.words.text_of()[at]
             self.slices.append((row, found.words.first, at))
@@ -189,23 +144,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     The merged sketch is sent to all executors: two rows of at most ``2**max_sketch_bits`` bits.
     It grows with the corpus up to there; beyond, more windows are grouped exactly.
     """
-    spark = docs.sparkSession
     done = ["n_words", "n_removed"]
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), utf8(text_col).alias("text"), carried(docs, [text_col, *done]).alias("rest"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(max_sketch_bits, max(BLOCK_BITS, int(total // 6).bit_length()))
     groups, buckets = int(total // group_bytes) + 1, int(total // (4 * group_bytes)) + 1
-
-    blocks = (texts.select("text").mapInArrow(lambda batches: _sketch(batches, window, part, bits), "block long, once binary, more binary")
-              .groupBy("block").applyInArrow(_merge_block, "block long, bits binary"))
-    merged = np.zeros((ROWS << bits) >> 3, np.uint8)
-    block_bytes = (1 << BLOCK_BITS) >> 3
-    for row in blocks.toArrow().to_pylist():
-        merged[row["block"] * block_bytes:(row["block"] + 1) * block_bytes] = np.frombuffer(row["bits"], np.uint8)
-    sketch = spark.sparkContext.broadcast(merged)
+    sketch = sketch_texts(texts.select("text"), partial(_stand_ins, window=window, part=part), min(max_sketch_bits, int(total // 6).bit_length()))
 
     def ask(table: pa.Table) -> pa.Table:
-        group = _Group(table, sketch.value, bits, window, part)
+        group = _Group(table, sketch.value, window, part)
         at = _split(group.keys, buckets)
         rows = [i for i in range(buckets) if at[i + 1] > at[i]]
         cut = lambda x: pa.array([x[at[i]:at[i + 1]].tobytes() for i in rows], pa.binary())
@@ -213,7 +159,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                          "bucket": pa.array(rows, pa.int64()), "keys": cut(group.keys), "more": cut(group.more), "ids": cut(group.first_id)})
 
     def answer(table: pa.Table, told: pa.Table) -> pa.Table:
-        group = _Group(table, sketch.value, bits, window, part)
+        group = _Group(table, sketch.value, window, part)
         at, later = _split(group.keys, buckets), np.zeros(len(group.keys), bool)
         for bucket, flags in zip(told["bucket"].to_pylist(), told["later"].to_pylist()):
             a, b = at[bucket], at[bucket + 1]

@@ -40,7 +40,7 @@ class _Powers:
 
     def __call__(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, 2 * SLICE_BYTES)
+            size = max(n, SLICE_BYTES + SLICE_BYTES // 4)
             self.up = np.cumprod(np.r_[U64(1), np.full(size - 1, self.base)], dtype=U64)
             self.down = np.cumprod(np.r_[U64(1), np.full(size - 1, self.inverse)], dtype=U64)
         return self.up[:n], self.down[:n]

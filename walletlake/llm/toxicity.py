@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from walletlake.llm import textscan as ts
 from walletlake.llm.decontamination import LOWER, WORD_BYTES
-from walletlake.llm.frames import carried, unpacked, utf8
+from walletlake.llm.frames import carried, text_within, unpacked, utf8
 
 _BEGINNINGS = (4, 6, 8)  # bytes
 _TABLE_BITS = 20
@@ -168,15 +168,16 @@ def score_severity(docs: DataFrame, model: SeverityModel, text_col: str = "text"
     """The columns of ``docs`` with ``severity``, the expected grade, and ``grade``, the highest that the text reaches with a
     chance of at least one half (both replace columns of these names). Null and empty texts have no
     features and get what the thresholds alone say."""
-    model = docs.sparkSession.sparkContext.broadcast(model)
-    texts = docs.select(utf8(text_col).alias("text"), carried(docs, ["severity", "grade"]).alias("rest"))
+    model, made = docs.sparkSession.sparkContext.broadcast(model), ["severity", "grade"]
+    docs = docs.withColumn(text_col, F.col(f"`{text_col}`").cast("string"))
+    rows, columns = docs.select(carried(docs, made).alias("rest")), docs.columns
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grades = np.array(model.value.grades)
         for batch in batches:
-            above = model.value.above(batch.column(0))
+            above = model.value.above(text_within(batch.column(0), columns, text_col, made))
             yield pa.RecordBatch.from_arrays([pa.array(grades[0] + above @ np.diff(grades).astype(float)), pa.array(grades[(above >= 0.5).sum(axis=1)].astype(np.int32)),
-                                              batch.column(1)], ["severity", "grade", "rest"])
+                                              batch.column(0)], ["severity", "grade", "rest"])
 
-    schema = T.StructType([T.StructField("severity", T.DoubleType()), T.StructField("grade", T.IntegerType()), texts.schema["rest"]])
-    return unpacked(texts.mapInArrow(score, schema), docs, {"severity": "severity", "grade": "grade"})
+    schema = T.StructType([T.StructField("severity", T.DoubleType()), T.StructField("grade", T.IntegerType()), rows.schema["rest"]])
+    return unpacked(rows.mapInArrow(score, schema), docs, {"severity": "severity", "grade": "grade"})
