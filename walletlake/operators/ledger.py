@@ -100,15 +100,16 @@ def posting_counterparties(entries: DataFrame, journals: DataFrame,
 
 
 def collapse_transfers(entries: DataFrame, transfers: DataFrame) -> DataFrame:
-    """One row per transfer that reached the ledger: sender (largest net debit), receiver
-    (largest net credit), debit and credit totals and the posting count."""
+    """One row per transfer that reached the ledger: sender (the user with the largest total
+    debit), receiver (the largest total credit; in an exchange between currencies both are the
+    same user), debit and credit totals and the posting count."""
     posts = customer_postings(entries)
     per_user = posts.groupBy("journal_id", "user_id").agg(
-        F.sum("amount").alias("_net"), F.sum(F.when(F.col("amount") < 0, F.col("amount"))).alias("_deb"),
+        F.sum(F.when(F.col("amount") < 0, F.col("amount"))).alias("_deb"),
         F.sum(F.when(F.col("amount") > 0, F.col("amount"))).alias("_cred"), F.count("*").alias("_n"))
     per_j = per_user.groupBy("journal_id").agg(
-        F.min(F.when(F.col("_net") < 0, F.struct(F.col("_net"), F.col("user_id")))).alias("_s"),
-        F.min(F.when(F.col("_net") > 0, F.struct((-F.col("_net")).alias("_net"), F.col("user_id")))).alias("_r"),
+        F.min(F.when(F.col("_deb") < 0, F.struct(F.col("_deb"), F.col("user_id")))).alias("_s"),
+        F.min(F.when(F.col("_cred") > 0, F.struct((-F.col("_cred")).alias("_cred"), F.col("user_id")))).alias("_r"),
         F.coalesce(F.sum("_deb"), F.lit(0)).cast("decimal(18,4)").alias("debit_total"),
         F.coalesce(F.sum("_cred"), F.lit(0)).cast("decimal(18,4)").alias("credit_total"),
         F.sum("_n").alias("n_postings"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.functions.core import date_lit, json_str, sorted_ids, week_start
@@ -43,6 +43,31 @@ def _first_crossing(rows: DataFrame, keys: list[str], total: str, value: str,
             .filter(F.col("_x").isNotNull()))
 
 
+def _with_ids(groups: DataFrame, rows: DataFrame, keys: list[str], id_col: str = "id") -> DataFrame:
+    """Add ``txn_ids`` to the groups that alert; ids of all other groups are never gathered."""
+    hit = groups.select(*keys)
+    ids = rows.join(hit, keys, "left_semi").groupBy(*keys).agg(sorted_ids(id_col).alias("txn_ids"))
+    return groups.join(ids, keys)
+
+
+# Width of the size classes of amounts, as natural logarithm. Amounts whose ratio lies within 0.78 and
+# 1.28 are in the same class or in neighbouring ones.
+_SIZE_CLASS = 0.25
+
+
+def _size_class(amount: str) -> Column:
+    return F.floor(F.ln(F.col(amount).cast("double")) / _SIZE_CLASS)
+
+
+def _near_classes(amount: str) -> Column:
+    return F.explode(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda step: _size_class(amount) + step))
+
+
+def _exact(number: float) -> Column:
+    """A limit as an exact decimal, so that amounts right on it compare as equal."""
+    return F.lit(str(number)).cast("decimal(9,4)")
+
+
 # -- payments ---------------------------------------------------------------------------------
 
 def pass_through_alerts(payments: DataFrame, limit: float = 100, within_minutes: int = 60,
@@ -53,10 +78,11 @@ def pass_through_alerts(payments: DataFrame, limit: float = 100, within_minutes:
     credits = payments.filter(F.col("usd") >= limit).select(
         F.col("counterparty_id").alias("c_user"), F.col("id").alias("c_id"),
         F.col("created_at").alias("c_ts"), F.col("usd").alias("c_usd"),
-        (F.col("created_at") + F.expr(f"INTERVAL {within_minutes} MINUTES")).alias("c_end"))
+        (F.col("created_at") + F.expr(f"INTERVAL {within_minutes} MINUTES")).alias("c_end"), _near_classes("usd").alias("c_size"))
     debits = payments.select(F.col("user_id").alias("d_user"), F.col("id").alias("d_id"),
-                             F.col("created_at").alias("d_ts"), F.col("usd").alias("d_usd"))
-    pairs = gather_between(credits, debits, [("c_user", "d_user")], "c_ts", "c_end", "d_ts",
+                             F.col("created_at").alias("d_ts"), F.col("usd").alias("d_usd"), _size_class("usd").alias("d_size"))
+    # Only amounts of similar size are paired.
+    pairs = gather_between(credits, debits, [("c_user", "d_user"), ("c_size", "d_size")], "c_ts", "c_end", "d_ts",
                            within_minutes * 60_000_000, lo_inclusive=False)
     ratio = F.round(F.col("d_usd") / F.col("c_usd"), 2)
     return (pairs.withColumn("ratio", ratio).filter(F.col("ratio").between(low, high))
@@ -148,9 +174,9 @@ def card_period_total_alerts(cards: DataFrame, daily_credit: float = 1000,
                             tag("CARD_MONTHLY_DEBIT", month, monthly_debit)))
     tagged = rows.withColumn("_p", F.explode(periods)).select("user_id", "id", "timestamp", "amount", "_p.*")
     agg = tagged.groupBy("rule", "user_id", "period_start", "lim").agg(
-        F.max("timestamp").alias("triggered_at"), sorted_ids("id").alias("txn_ids"),
-        F.sum("amount").cast("decimal(18,4)").alias("total_usd"))
-    return agg.filter(F.col("total_usd") >= F.col("lim")).select(
+        F.max("timestamp").alias("triggered_at"), F.sum("amount").cast("decimal(18,4)").alias("total_usd"))
+    hits = agg.filter(F.col("total_usd") >= F.col("lim"))
+    return _with_ids(hits, tagged, ["rule", "user_id", "period_start"]).select(
         "rule", "user_id", "triggered_at", "txn_ids", "period_start", "total_usd")
 
 
@@ -159,11 +185,13 @@ def card_category_spread_alerts(cards: DataFrame, min_categories: int = 5,
     """A user's card spend debits in one day spanning ``min_categories`` merchant categories
     and totalling at least ``limit`` USD."""
     rows = monitored_card_rows(cards).filter((F.col("entry_type") == "DEBIT") & (F.col("type") == "SPEND"))
-    agg = rows.groupBy("user_id", F.to_date("timestamp").alias("day")).agg(
+    rows = rows.withColumn("day", F.to_date("timestamp"))
+    agg = rows.groupBy("user_id", "day").agg(
         F.count_distinct(json_str("provider_details", "mcc_group")).alias("n_categories"),
         F.sum("amount").cast("decimal(18,4)").alias("total_usd"),
-        F.max("timestamp").alias("triggered_at"), sorted_ids("id").alias("txn_ids"))
-    return agg.filter((F.col("n_categories") >= min_categories) & (F.col("total_usd") >= limit)) \
+        F.max("timestamp").alias("triggered_at"))
+    hits = agg.filter((F.col("n_categories") >= min_categories) & (F.col("total_usd") >= limit))
+    return _with_ids(hits, rows, ["user_id", "day"]) \
         .select(F.lit("CATEGORY_SPREAD").alias("rule"), "user_id", "triggered_at", "txn_ids",
                 "day", "n_categories", "total_usd")
 
@@ -245,12 +273,13 @@ def dormant_card_reactivation_alerts(cards: DataFrame, gap_days: int = 120) -> D
 def rapid_movement_alerts(entries: DataFrame, book: RateBook, limit: float = 1000,
                           ratio: float = 0.9) -> DataFrame:
     """User-days whose credits reach ``limit`` USD while debits are at least ``ratio`` of them."""
-    posts = book.usd(customer_postings(entries), "amount", "currency", "timestamp", "usd")
-    agg = posts.groupBy("user_id", F.to_date("timestamp").alias("day")).agg(
+    posts = customer_postings(entries).withColumn("day", F.to_date("timestamp"))
+    agg = book.usd(posts, "amount", "currency", "timestamp", "usd").groupBy("user_id", "day").agg(
         F.sum(F.when(F.col("amount") > 0, F.col("usd"))).cast("decimal(18,4)").alias("credits_usd"),
         F.sum(F.when(F.col("amount") < 0, F.abs("usd"))).cast("decimal(18,4)").alias("debits_usd"),
-        F.max("timestamp").alias("triggered_at"), sorted_ids("id").alias("txn_ids"))
-    return agg.filter((F.col("credits_usd") >= limit) & (F.col("debits_usd") >= F.col("credits_usd") * ratio)) \
+        F.max("timestamp").alias("triggered_at"))
+    hits = agg.filter((F.col("credits_usd") >= limit) & (F.col("debits_usd") >= F.col("credits_usd") * _exact(ratio)))
+    return _with_ids(hits, posts, ["user_id", "day"]) \
         .select(F.lit("RAPID_MOVEMENT").alias("rule"), "user_id", "triggered_at", "txn_ids",
                 "day", "credits_usd", "debits_usd")
 
@@ -263,17 +292,17 @@ def trade_peer_outlier_alerts(operations: DataFrame, book: RateBook, uplift: flo
     active trader (days d-7..d-1) and whose trades total ``floor_usd`` USD."""
     trades = live_operations(operations).filter(
         F.col("product").isin("STOCK_TRADE", "CRYPTO_TRADE") & (F.col("status") == "SETTLED"))
-    trades = book.usd(trades, "amount", "currency", "created_at", "usd")
-    ud = trades.groupBy("user_id", F.to_date("created_at").alias("day")).agg(
+    trades = trades.withColumn("day", F.to_date("created_at"))
+    ud = book.usd(trades, "amount", "currency", "created_at", "usd").groupBy("user_id", "day").agg(
         F.count("*").alias("n_trades"), F.sum("usd").cast("decimal(18,4)").alias("total_usd"),
-        F.max("created_at").alias("triggered_at"), sorted_ids("id").alias("txn_ids"))
+        F.max("created_at").alias("triggered_at"))
     ahead = ud.select("user_id", "n_trades", F.explode(F.sequence(
         F.date_add("day", 1), F.date_add("day", days))).alias("day"))
     base = ahead.groupBy("day").agg(
         (F.sum("n_trades") / F.count_distinct("user_id")).cast("double").alias("baseline"))
     out = ud.join(base, "day").filter(
         (F.col("n_trades") >= F.col("baseline") * uplift) & (F.col("total_usd") >= floor_usd))
-    return out.select(F.lit("TRADE_PEER_OUTLIER").alias("rule"), "user_id", "triggered_at",
+    return _with_ids(out, trades, ["user_id", "day"]).select(F.lit("TRADE_PEER_OUTLIER").alias("rule"), "user_id", "triggered_at",
                       "txn_ids", "day", "n_trades", "baseline", "total_usd")
 
 
@@ -290,17 +319,18 @@ def third_party_trade_alerts(operations: DataFrame, book: RateBook, low: float =
         f = first.select(F.col("_u").alias("f_u"), F.col("id").alias("f_id"),
                          F.col("created_at").alias("f_ts"), F.col("currency").alias("f_cur"),
                          F.col("amount").alias("f_amt"), F.col("usd").alias("f_usd"),
+                         _size_class("amount").alias("_size"),
                          F.explode(F.array(F.to_date("created_at"),
                                            F.date_add(F.to_date("created_at"), 1))).alias("_d"))
         s = second.select(F.col("_u").alias("s_u"), F.col("id").alias("s_id"),
                           F.col("created_at").alias("s_ts"), F.col("currency").alias("s_cur"),
                           F.col("amount").alias("s_amt"), F.col("usd").alias("s_usd"),
-                          F.to_date("created_at").alias("_d"))
-        j = f.join(s, (f["f_u"] == s["s_u"]) & (f["f_cur"] == s["s_cur"]) & (f["_d"] == s["_d"]))
+                          F.to_date("created_at").alias("_d"), _near_classes("amount").alias("_size"))
+        j = f.join(s, (f["f_u"] == s["s_u"]) & (f["f_cur"] == s["s_cur"]) & (f["_d"] == s["_d"]) & (f["_size"] == s["_size"]))
         trade_amt, pay_amt = ("f_amt", "s_amt") if trade_is_first else ("s_amt", "f_amt")
         trade_usd = "f_usd" if trade_is_first else "s_usd"
         j = j.filter((F.col("s_ts") >= F.col("f_ts"))
-                     & F.col(trade_amt).between(F.col(pay_amt) * low, F.col(pay_amt) * high)
+                     & F.col(trade_amt).between(F.col(pay_amt) * _exact(low), F.col(pay_amt) * _exact(high))
                      & (F.col(trade_usd) >= floor_usd))
         return j.select(F.lit(rule).alias("rule"), F.col("f_u").alias("user_id"),
                         F.col("s_ts").alias("triggered_at"),

@@ -5,8 +5,7 @@ Design: a per-currency window over every fact row would put all rows of a busy c
 one task. Instead the ticks are folded into one row per (currency, UTC hour) holding that
 hour's ticks (sorted) and the last tick before the hour. A fact row joins that table on
 (currency, hour) and picks its rate with array functions, so the lookup is an equi-join that
-partitions as finely as the facts do. The hour table derives from fixed reference data; it is
-broadcast only after its row count is checked, otherwise it is shuffle-joined on both keys.
+partitions as finely as the facts do.
 """
 
 from __future__ import annotations
@@ -60,7 +59,7 @@ class RateBook:
         if self._hour_rows is None:
             self.hours = self.hours.persist()
             self._hour_rows = self.hours.count()
-        return broadcast_if_small(self.hours, self._hour_rows, self.broadcast_rows)
+        return self.hours  # its rows hold any number of ticks; Spark broadcasts it only by measured bytes
 
     def _bounds_side(self) -> DataFrame:
         if self._bound_rows is None:

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlake.session import checkpoint_dir
-from walletlake.sources.tables import latest_by_key
 
 CHECKED_MARKER = "_CHECKED"
 
@@ -163,7 +162,9 @@ def upsert(target: DataFrame | None, delta: DataFrame, key: list[str]) -> DataFr
 def append_new(target: DataFrame | None, delta: DataFrame, key: list[str], order: str) -> DataFrame:
     """Insert only keys the target has never seen (first write wins): for each unseen key
     the delta row with the smallest ``order``; stored rows stay untouched."""
-    first = latest_by_key(delta.withColumn("_neg", -F.unix_micros(F.col(order))), key, ["_neg"]).drop("_neg")
+    rest = [c for c in delta.columns if c not in key and c != order]
+    first = delta.groupBy(*key).agg(F.min(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_row")) \
+        .select(*key, "_row.*").select(*delta.columns)
     if target is None:
         return first
     fresh = first.join(target.select(*key).distinct(), key, "left_anti")

@@ -68,16 +68,17 @@ def is_house(user_col: str | Column) -> Column:
 
 
 def latest_by_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
-    """Keep one row per key: the greatest by ``order`` (later columns break ties).
+    """Keep one row per key: the greatest by ``order`` (later columns break ties). Rows of a key
+    that are equal in ``order`` must be copies of each other.
 
-    Written as a grouped ``max`` of a struct so it aggregates partially before the shuffle;
-    a hot key costs one combined row per map task instead of a whole skewed window partition.
+    Every column is an aggregate of its own, so Spark drops those that a query doesn't use and
+    never reads them. Rows aggregate partially before the shuffle; a hot key costs one combined
+    row per map task instead of a whole skewed window partition.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_row")
-    out = df.groupBy(*keys).agg(packed)
-    return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in order + rest]).select(*df.columns)
+    latest = F.struct(*[F.col(c) for c in order])
+    picked = [F.max_by(F.col(c), latest).alias(c) for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*picked).select(*df.columns)
 
 
 def current_operations(operations: DataFrame) -> DataFrame:
