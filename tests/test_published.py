@@ -8,6 +8,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,19 +82,16 @@ def test_incremental_orders_drop_deleted_and_take_new_versions(spark, sf_dir):
     assert _rows(refreshed) == _rows(report_jobs.merchant_orders(spark, sf_dir))
 
 
-def test_incremental_rollup_recomputes_hours_with_late_events(spark, sf_dir):
-    """Store the rollup of the events uploaded before a cutoff; late uploads after it land in
-    old hours, which the refresh must recompute whole."""
-    data_dir = _alias(sf_dir)
-    events = tables(spark, sf_dir).app_events
-    cut = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
-    early = events.filter(F.col("server_upload_time") < F.lit(cut))
-    late_hours = events.filter(F.col("server_upload_time") >= F.lit(cut)) \
-        .filter(F.col("client_event_time") < F.lit(cut)).count()
-    assert late_hours > 0
-    stored = growth_ops.event_rollup_hourly(early, upload_mark=True)
-    publish_version(published.published_table(spark, data_dir, "event_rollup_hourly"), stored, "event_rollup_hourly")
-    refreshed = published.event_rollup_hourly(spark, data_dir)
+def test_rollup_counts_files_that_land_newest_first(spark, sf_dir):
+    """The file with the latest uploads lands first; older ones that land later must count too."""
+    feeds = tempfile.mkdtemp(prefix="walletlake-feeds-")
+    events = pq.read_table(os.path.join(sf_dir, "app_events.parquet")).sort_by([("server_upload_time", "descending")])
+    os.mkdir(f"{feeds}/app_events.parquet")
+    third = events.num_rows // 3 + 1
+    for i in range(3):
+        pq.write_table(events.slice(i * third, third), f"{feeds}/app_events.parquet/part-{i}.parquet")
+        refreshed = published.event_rollup_hourly(spark, feeds)
+        assert _rows(refreshed) == _rows(growth.event_rollup_hourly(spark, feeds))
     assert _rows(refreshed) == _rows(growth.event_rollup_hourly(spark, sf_dir))
 
 

@@ -4,8 +4,11 @@ their checkpoint without counting anything twice."""
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,16 +66,10 @@ def test_card_balance_breach_equals_batch(spark, sf_dir, base):
     assert got_rows == _rows(want, cols)
 
 
-def test_event_counts_over_files_landing_in_upload_order(spark, sf_dir, base):
-    """The events land as four files in upload order, and a sample of the first file's rows
-    is sent again in the last file; the copies must not count twice and no event may be lost
-    to the upload-time watermark."""
-    import tempfile
-
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
-    table = pq.read_table(os.path.join(sf_dir, "app_events.parquet")).sort_by("server_upload_time")
+def test_event_counts_over_files_landing_newest_first(spark, sf_dir, base):
+    """The events land as four files, latest uploads first, and a sample of the first file's rows
+    is sent again in the last file; copies must not count twice and no event may be lost."""
+    table = pq.read_table(os.path.join(sf_dir, "app_events.parquet")).sort_by([("server_upload_time", "descending")])
     feed = tempfile.mkdtemp(prefix="walletlake-landing-")
     n = table.num_rows
     cuts = [0, n // 4, n // 2, 3 * n // 4, n]
@@ -91,11 +88,6 @@ def test_event_counts_over_files_landing_in_upload_order(spark, sf_dir, base):
 def test_operation_upsert_over_files_with_late_and_repeated_versions(spark, sf_dir, base):
     """Operations land as three files in update order, and the last file re-sends a sample
     of first-file versions; later versions must win and re-sent older ones must not."""
-    import tempfile
-
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
     table = pq.read_table(os.path.join(sf_dir, "operations.parquet")).sort_by("updated_at")
     feed = tempfile.mkdtemp(prefix="walletlake-landing-")
     n = table.num_rows
@@ -112,10 +104,6 @@ def test_operation_upsert_over_files_with_late_and_repeated_versions(spark, sf_d
 def test_fan_alerts_over_files_in_update_order(spark, sf_dir, base):
     """Operations land as three files in update order; recomputing only touched recipients
     per batch must end where the batch computation over all versions ends."""
-    import tempfile
-
-    import pyarrow.parquet as pq
-
     table = pq.read_table(os.path.join(sf_dir, "operations.parquet")).sort_by("updated_at")
     feed = tempfile.mkdtemp(prefix="walletlake-landing-")
     n = table.num_rows
@@ -126,3 +114,19 @@ def test_fan_alerts_over_files_in_update_order(spark, sf_dir, base):
     want = jobs.fan_windows(jobs.live_payments(ops))
     cols = ["user_id", "window_start", "n_senders"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_card_balance_breach_withdraws_cancelled_crossings(spark, base, tmp_path):
+    """Made-up card rows land in any order: an earlier debit that lands late cancels a crossing."""
+    def land(name, rows):
+        landed = spark.createDataFrame([(i, u, "CLEARED", kind, amount, f"2024-{at}") for i, u, kind, amount, at in rows],
+                              "id string, user_id string, status string, entry_type string, amount int, at string") \
+            .selectExpr("id", "user_id", "CAST(NULL AS STRING) card_id", "CAST(at AS TIMESTAMP) timestamp", "'LOAD' type", "entry_type", "status", "'USD' currency",
+                        "CAST(amount AS DECIMAL(18,4)) amount", "id provider_transaction_id", "CAST(NULL AS STRING) provider_details")
+        pq.write_table(landed.toArrow(), tmp_path / f"card_transactions_{name}.parquet")
+        found = jobs.stream_card_balance_breach_run(spark, str(tmp_path), base).read()
+        return sorted((r["user_id"], r["txn_id"], float(r["balance_usd"])) for r in found.collect())
+
+    assert land("a", [("c1", "u", "CREDIT", 2000, "03-05 10:00:00"), ("d1", "v", "CREDIT", 1500, "01-31 23:00:00")]) == [("u", "c1", 2000.0)]
+    assert land("b", [("c0", "u", "DEBIT", 500, "03-04 10:00:00"), ("d2", "v", "CREDIT", 600, "02-01 00:00:00")]) == [("v", "d2", 2100.0)]
+    assert land("c", [("c2", "u", "CREDIT", 900, "03-05 09:00:00"), ("d0", "v", "CREDIT", 700, "01-31 22:00:00")]) == [("u", "c1", 2400.0), ("v", "d1", 2200.0)]

@@ -100,18 +100,16 @@ def referral_graph_edges(users: DataFrame, links: DataFrame) -> DataFrame:
                     "n_referrer_invites", sib.cast("bigint").alias("settled_siblings"))
 
 
-def event_rollup_hourly(events: DataFrame, upload_mark: bool = False) -> DataFrame:
-    """Hourly event counts by type, normalised OS and app version (exact copies once); with
-    ``upload_mark`` also the latest upload time per group, for incremental refreshes.
+def event_rollup_hourly(events: DataFrame) -> DataFrame:
+    """Hourly event counts by type, normalised OS and app version (exact copies once).
 
     Copies are recognised by a digest of the whole row, so the de-duplication shuffles the
     grouping columns and 32 bytes per event instead of whole events with their payloads."""
     e = events.select(F.date_trunc("hour", "client_event_time").alias("hour"), "event_type",
-                      F.lower(F.trim("os_name")).alias("os"), "app_version", "user_id", "server_upload_time",
+                      F.lower(F.trim("os_name")).alias("os"), "app_version", "user_id",
                       row_digest(events.columns).alias("_row")).distinct()
-    marks = [F.max("server_upload_time").alias("source_uploaded_at")] if upload_mark else []
     return e.groupBy("hour", "event_type", "os", "app_version").agg(
-        F.count("*").alias("n_events"), F.count_distinct("user_id").alias("n_users"), *marks)
+        F.count("*").alias("n_events"), F.count_distinct("user_id").alias("n_users"))
 
 
 def base_members(users: DataFrame) -> DataFrame:

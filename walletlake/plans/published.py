@@ -6,7 +6,7 @@ shared warehouse folder, one per job and input folder. A version becomes readabl
 its checks pass, so a failed check never replaces the last good table. The valued-transfer
 and merchant-order tables refresh incrementally: a rerun recomputes only rows updated since
 the stored maximum minus a lookback and replaces them by key; the hourly event rollup
-recomputes only the hours that received late or new events.
+recomputes only the hours that received new events.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from walletlake.operators import features, finance, growth
 from walletlake.operators import ledger as ledger_ops
 from walletlake.operators import reports
 from walletlake.operators.balances import wallet_balances as wallet_balance_rows
-from walletlake.operators.rates import broadcast_if_small
 from walletlake.plans.common import rate_book, tables
 from walletlake.sources.sinks import VersionedTable, publish_version, table_root
 
@@ -30,7 +29,7 @@ VALID_TIERS = ["TIER_0", "TIER_1", "TIER_2", "TIER_3", "UNVERIFIED"]
 
 def published_table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
     """The versioned table of job ``name`` over the feeds in ``data_dir``."""
-    key = hashlib.sha256(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    key = hashlib.sha256((data_dir if "://" in data_dir else os.path.abspath(data_dir)).encode()).hexdigest()[:16]
     return VersionedTable(spark, os.path.join(table_root(spark), f"{name}-{key}"), checked=True)
 
 
@@ -136,31 +135,20 @@ def value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_version(published_table(spark, data_dir, "value_segments"), segments, "value_segments", ["user_id"])
 
 
-# Hours one refresh may recompute before the hour list is shuffle-joined instead of broadcast.
-MAX_BROADCAST_HOURS = 200_000
-
-
-def event_rollup_hourly(spark: SparkSession, data_dir: str, lookback: str = "1 HOUR") -> DataFrame:
-    """The hourly event rollup, refreshed by hour: a rerun finds the event hours that received
-    rows uploaded since the stored latest upload time minus ``lookback`` (uploads arrive hours
-    to weeks late) and recomputes those hours whole from all their events."""
+def event_rollup_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly event rollup, refreshed by hour. Every stored hour keeps the number of feed rows that
+    it was made from. A rerun counts the feed's rows by hour, which reads one column, and
+    recomputes the hours whose number changed, however late their rows landed."""
     t = tables(spark, data_dir)
     table = published_table(spark, data_dir, "event_rollup_hourly")
-    stored = table.read()
-    events = t.app_events
-    if stored is None:
-        fresh = growth.event_rollup_hourly(events, upload_mark=True)
-        out = publish_version(table, fresh, "event_rollup_hourly", ["hour", "event_type", "os", "app_version"])
-        return out.drop("source_uploaded_at")
-    mark = stored.agg(F.max("source_uploaded_at")).scalar() - F.expr(f"INTERVAL {lookback}")
-    hours = events.filter(mark.isNull() | (F.col("server_upload_time") >= mark)) \
-        .select(F.date_trunc("hour", "client_event_time").alias("hour")).distinct()
-    # The hour list grows with the span of time the late rows cover, not with event volume;
-    # its measured size decides whether it is broadcast.
-    hours = broadcast_if_small(hours, hours.count(), MAX_BROADCAST_HOURS)
-    scoped = events.join(hours, F.date_trunc("hour", "client_event_time").eqNullSafe(hours["hour"]), "left_semi")
-    fresh = growth.event_rollup_hourly(scoped, upload_mark=True)
-    kept = stored.join(hours, stored["hour"].eqNullSafe(hours["hour"]), "left_anti")
-    out = publish_version(table, kept.unionByName(fresh), "event_rollup_hourly",
-                          ["hour", "event_type", "os", "app_version"])
-    return out.drop("source_uploaded_at")
+    stored, events = table.read(), t.app_events
+    hour = F.date_trunc("hour", "client_event_time").alias("hour")
+    counts = events.select(hour).groupBy("hour").agg(F.count("*").alias("hour_rows"))
+    if stored is not None:
+        counts = counts.join(stored.select("hour", "hour_rows").distinct(), ["hour", "hour_rows"], "left_anti")
+        events = events.join(counts, F.date_trunc("hour", "client_event_time") == counts["hour"], "left_semi")
+    rows = growth.event_rollup_hourly(events).join(counts, "hour")
+    if stored is not None:
+        rows = stored.join(counts, "hour", "left_anti").unionByName(rows)
+    out = publish_version(table, rows, "event_rollup_hourly", ["hour", "event_type", "os", "app_version"])
+    return out.drop("hour_rows")

@@ -11,11 +11,9 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType, DecimalType, StringType, StructField, StructType, TimestampType,
-)
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampType
 
 from walletlake.functions.core import row_digest
 from walletlake.session import checkpoint_dir, ensure_utc
@@ -56,8 +54,8 @@ def merge_latest_versions(current: DataFrame | None, batch: DataFrame, key: str
     return latest_by_key(rows, key, [version])
 
 
-class MonthPartitionedUpsert:
-    """The current-version table of a change log, partitioned by the creation month of each
+class PartitionedUpsert:
+    """The current-version table of a change log, partitioned by the creation month (or day) of each
     key, so a micro-batch rewrites only the months its rows belong to: late versions of an
     operation arrive within weeks of its creation, so a batch touches a few recent months
     however large the table has grown.
@@ -70,13 +68,14 @@ class MonthPartitionedUpsert:
     Assumes a key's creation time never changes between versions.
     """
 
-    PART = "created_month"
+    PART = "created_in"
 
-    def __init__(self, spark: SparkSession, path: str, columns=OPERATION_COLUMNS, key: str = "id"):
+    def __init__(self, spark: SparkSession, path: str, columns=OPERATION_COLUMNS, key: str = "id", unit: str = "month"):
         self.spark = spark
         self.path = path
         self.columns = list(columns)
         self.key = key
+        self.unit = unit
 
     def _exists(self, sub: str = "") -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -89,7 +88,7 @@ class MonthPartitionedUpsert:
         p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*self.columns, F.trunc(F.to_date("created_at"), "month").alias(self.PART))
+        rows = batch.select(*self.columns, F.to_date(F.date_trunc(self.unit, "created_at")).alias(self.PART))
         months = rows.select(self.PART).distinct()
         current = None
         if self._exists("/_COMMITTED"):
@@ -120,7 +119,7 @@ class MonthPartitionedUpsert:
         return t.select(*self.columns)
 
 
-def operation_upsert_writer(table: MonthPartitionedUpsert):
+def operation_upsert_writer(table: PartitionedUpsert):
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)
     return write
@@ -132,7 +131,7 @@ def stream_operation_upsert_run(spark: SparkSession, data_dir: str, base: str):
     No watermark drops rows here: a version that arrives late may still be the newest of its
     id, and repeated or older versions are neutralised by the merge, not by stream state.
     """
-    table = MonthPartitionedUpsert(spark, os.path.join(base, "table"))
+    table = PartitionedUpsert(spark, os.path.join(base, "table"))
     src = read_feed_stream(spark, data_dir, "operations")
     _run(src.writeStream.foreachBatch(operation_upsert_writer(table)), os.path.join(base, "checkpoint"))
     return table
@@ -154,32 +153,33 @@ def event_fingerprint() -> F.Column:
     return row_digest(EVENT_COLUMNS)
 
 
-def stream_event_counts_run(spark: SparkSession, data_dir: str, base: str, landing_delay: str = "7 days"):
-    """Tumbling one-hour counts by event type, upserted into the result table as they change.
+def stream_event_counts_run(spark: SparkSession, data_dir: str, base: str):
+    """Tumbling one-hour counts by event type, replaced in the result table as they change.
 
-    Events may be weeks late by client time, so no watermark touches ``client_event_time``.
-    Exact copies carry the same ``server_upload_time``, the time the feed received them,
-    which rows land in order of; copies are removed by a row digest kept only until the
-    upload-time watermark (``landing_delay`` behind the newest upload) passes them, so the
-    state holds a landing window of digests rather than every event ever seen.
+    Files may land in any order and events may be weeks late, so nothing is ever dropped as late. A
+    digest of every distinct event is kept in a table partitioned by event day: copies are
+    recognised there, however far apart they land, and a batch rewrites only its days and
+    recounts only its hours.
     """
-    table = VersionedTable(spark, os.path.join(base, "table"))
-    src = read_feed_stream(spark, data_dir, "app_events").withColumn("_fp", event_fingerprint()) \
-        .withWatermark("server_upload_time", landing_delay).dropDuplicatesWithinWatermark(["_fp"])
-    counts = src.groupBy(F.window("client_event_time", "1 hour").start.alias("window_start"), "event_type") \
-        .agg(F.count("*").alias("n_events"))
+    events = PartitionedUpsert(spark, os.path.join(base, "events"), ["id", "event_type", "created_at", "updated_at"], unit="day")
+    counts = VersionedTable(spark, os.path.join(base, "table"))
+    hour = F.date_trunc("hour", "created_at").alias("window_start")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = table.read(before=batch_id)
-        fresh = batch.select("window_start", "event_type", "n_events")
-        if current is not None:
-            kept = current.join(fresh.select("window_start", "event_type"),
-                                ["window_start", "event_type"], "left_anti")
-            fresh = kept.unionByName(fresh)
-        table.write(fresh, batch_id)
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), os.path.join(base, "checkpoint"))
-    return table
+        batch = batch.select(event_fingerprint().alias("id"), "event_type", F.col("client_event_time").alias("created_at"),
+                             F.col("server_upload_time").alias("updated_at"))
+        events.write(batch, batch_id)
+        hours = batch.select(hour).distinct()
+        fresh = events.read(batch.select(F.to_date("created_at").alias("day"))).withColumn("window_start", F.date_trunc("hour", "created_at")) \
+            .join(hours, "window_start", "left_semi").groupBy("window_start", "event_type").agg(F.count("*").alias("n_events"))
+        old = counts.read(before=batch_id)
+        if old is not None:
+            fresh = old.join(hours, "window_start", "left_anti").unionByName(fresh)
+        counts.write(fresh, batch_id)
+
+    src = read_feed_stream(spark, data_dir, "app_events")
+    _run(src.writeStream.foreachBatch(write), os.path.join(base, "checkpoint"))
+    return counts
 
 
 def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +221,7 @@ def stream_fan_alerts_run(spark: SparkSession, data_dir: str, base: str, hours:
     are handled exactly. Only the windows holding a new version's creation hour are
     recomputed, from the creation months those windows span."""
     cols = ["id", "product", "user_id", "counterparty_id", "status", "created_at", "updated_at", "is_deleted"]
-    ops_table = MonthPartitionedUpsert(spark, os.path.join(base, "operations"), columns=cols)
+    ops_table = PartitionedUpsert(spark, os.path.join(base, "operations"), columns=cols)
     alerts = VersionedTable(spark, os.path.join(base, "alerts"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -253,72 +253,58 @@ def stream_fan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_fan_alerts_run(spark, data_dir, stream_base(spark, "fan_alerts")).read()
 
 
-# -- card balance breach with per-user state --------------------------------------------------------
+# -- card balance breach ------------------------------------------------------------------------------
 
 BREACH_SCHEMA = StructType([StructField("user_id", StringType()), StructField("triggered_at", TimestampType()),
                             StructField("txn_id", StringType()), StructField("balance_usd", DecimalType(18, 4))])
-STATE_SCHEMA = StructType([StructField("ts", StringType()), StructField("ids", StringType()),
-                           StructField("amounts", StringType()), StructField("alerted", BooleanType())])
-
-
-def breach_state_fn(limit: float = 2000.0):
-    """Per-user state: the user's cleared rows so far (time, id, signed amount). New rows are
-    merged in time order whatever their arrival order, the running balance is recomputed,
-    and the first crossing is emitted whenever it changes."""
-    import pandas as pd
-    from decimal import Decimal
-
-    def fn(key, pdfs, state):
-        if state.exists:
-            ts0, ids0, amts0, _ = state.get
-            ts = [int(x) for x in ts0.split(",")] if ids0 else []
-            ids = ids0.split("\u0001") if ids0 else []
-            amts = [Decimal(a) for a in amts0.split(",")] if amts0 else []
-        else:
-            ts, ids, amts = [], [], []
-        for pdf in pdfs:
-            ts += [int(x) for x in pdf["ts"].tolist()]
-            ids += [str(x) for x in pdf["id"].tolist()]
-            amts += [Decimal(str(x)) for x in pdf["signed"].tolist()]
-        order = sorted(range(len(ids)), key=lambda i: (ts[i], ids[i]))
-        seen, rows = set(), []
-        for i in order:
-            if ids[i] not in seen:
-                seen.add(ids[i])
-                rows.append((ts[i], ids[i], amts[i]))
-        total, hit = Decimal(0), None
-        for t, i, a in rows:
-            total += a
-            if total >= Decimal(str(limit)):
-                hit = (t, i, total)
-                break
-        state.update((",".join(str(r[0]) for r in rows), "\u0001".join(r[1] for r in rows),
-                      ",".join(str(r[2]) for r in rows), hit is not None))
-        if hit is None:
-            return
-        yield pd.DataFrame({"user_id": [key[0]], "triggered_at": [pd.Timestamp(hit[0], unit="us")],
-                            "txn_id": [hit[1]], "balance_usd": [hit[2].quantize(Decimal("0.0001"))]})
-    return fn
-
-
-def stream_card_balance_breach_run(spark: SparkSession, data_dir: str, base: str, limit: float = 2000.0):
-    table = VersionedTable(spark, os.path.join(base, "table"))
-    src = read_feed_stream(spark, data_dir, "card_transactions").filter(F.col("status") == "CLEARED")
-    signed = F.when(F.col("entry_type") == "CREDIT", F.col("amount")).when(
-        F.col("entry_type") == "DEBIT", -F.col("amount")).otherwise(F.lit(0))
-    rows = src.select("user_id", "id", F.unix_micros("timestamp").alias("ts"), signed.cast("string").alias("signed"))
-    out = rows.groupBy("user_id").applyInPandasWithState(
-        breach_state_fn(limit), BREACH_SCHEMA, STATE_SCHEMA, "update", "NoTimeout")
+
+
+def stream_card_balance_breach_run(spark: SparkSession, data_dir: str, base: str, limit: float = 2000):
+    """First crossing of the limit by each user's running balance, whatever order rows land in.
+
+    Cleared rows are kept by month, and of every user and day only the net amount and the highest
+    balance within the day, counted from its start. A batch recomputes the days that it touches. Running
+    over a user's days finds the day of the first crossing, and only that day's rows are read to
+    find the transaction. A crossing that late rows cancel disappears from the result.
+    """
+    rows = PartitionedUpsert(spark, os.path.join(base, "rows"), ["id", "user_id", "signed", "created_at", "updated_at"])
+    days = PartitionedUpsert(spark, os.path.join(base, "days"), ["id", "user_id", "net", "peak", "created_at", "updated_at"])
+    alerts = VersionedTable(spark, os.path.join(base, "table"))
+    in_day = Window.partitionBy("user_id", "day").orderBy("created_at", "id").rowsBetween(Window.unboundedPreceding, 0)
+
+    def running(of: DataFrame) -> DataFrame:
+        return of.withColumn("within", F.sum("signed").over(in_day))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = table.read(before=batch_id)
-        fresh = batch
-        if current is not None:
-            fresh = current.join(batch.select("user_id"), "user_id", "left_anti").unionByName(batch)
-        table.write(fresh, batch_id)
+        signed = F.when(F.col("entry_type") == "CREDIT", F.col("amount")).when(F.col("entry_type") == "DEBIT", -F.col("amount")).otherwise(0)
+        batch = batch.select("id", "user_id", signed.cast("decimal(18,4)").alias("signed"), F.col("timestamp").alias("created_at"),
+                             F.col("timestamp").alias("updated_at"))
+        rows.write(batch, batch_id)
+        touched = batch.select("user_id", F.to_date("created_at").alias("day")).distinct()
+        own = rows.read(touched.select(F.trunc("day", "month").alias("m"))).withColumn("day", F.to_date("created_at"))
+        per_day = running(own.join(touched, ["user_id", "day"], "left_semi")).groupBy("user_id", "day").agg(
+            F.sum("signed").cast("decimal(18,4)").alias("net"), F.max("within").cast("decimal(18,4)").alias("peak"))
+        # The batch number is the version: a day's latest totals replace earlier ones.
+        days.write(per_day.select(F.concat_ws("|", "user_id", "day").alias("id"), "user_id", "net", "peak", F.to_timestamp("day").alias("created_at"),
+                                  F.timestamp_seconds(F.lit(batch_id)).alias("updated_at")), batch_id)
+
+        users = touched.select("user_id").distinct()
+        before = Window.partitionBy("user_id").orderBy("created_at").rowsBetween(Window.unboundedPreceding, -1)
+        opened = days.read().join(users, "user_id", "left_semi").withColumn("opening", F.coalesce(F.sum("net").over(before), F.lit(0)))
+        first = opened.filter(F.col("opening") + F.col("peak") >= limit).groupBy("user_id").agg(F.min(F.struct("created_at", "opening")).alias("at")) \
+            .select("user_id", F.to_date("at.created_at").alias("day"), "at.opening")
+        found = rows.read(first.select(F.trunc("day", "month").alias("m"))).withColumn("day", F.to_date("created_at")).join(first, ["user_id", "day"])
+        crossed = running(found).withColumn("balance", F.col("opening") + F.col("within")).filter(F.col("balance") >= limit)
+        fresh = crossed.groupBy("user_id").agg(F.min(F.struct("created_at", "id", "balance")).alias("x")).select(
+            "user_id", F.col("x.created_at").alias("triggered_at"), F.col("x.id").alias("txn_id"), F.col("x.balance").cast("decimal(18,4)").alias("balance_usd"))
+        old = alerts.read(before=batch_id)
+        if old is not None:
+            fresh = old.join(users, "user_id", "left_anti").unionByName(fresh)
+        alerts.write(fresh, batch_id)
 
-    _run(out.writeStream.outputMode("update").foreachBatch(write), os.path.join(base, "checkpoint"))
-    return table
+    src = read_feed_stream(spark, data_dir, "card_transactions").filter(F.col("status") == "CLEARED")
+    _run(src.writeStream.foreachBatch(write), os.path.join(base, "checkpoint"))
+    return alerts
 
 
 def stream_card_balance_breach(spark: SparkSession, data_dir: str) -> DataFrame:
