@@ -11,7 +11,7 @@ import pandas as pd
 
 FEEDS = ["assets", "exchange_rates", "daily_rates", "users", "journals", "transfers",
          "ledger_entries", "operations", "card_transactions", "app_events", "identity_links",
-         "external_records", "conversations"]
+         "external_records", "conversations", "payment_invitations", "risk_records", "case_feedback", "acquisition_records"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
