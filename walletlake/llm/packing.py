@@ -30,7 +30,6 @@ _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _SPACE = ~ts.NOT_SPACE
 _MARK = np.array([chr(b) in ".,;:!?" for b in range(256)])
 _MAX_WORDS = 1_200_000
-_encoders: dict[int, "WordEncoder"] = {}
 
 
 class WordEncoder(dict):
@@ -67,11 +66,9 @@ def _plain(text: bytes) -> bytes:
 
 def _encoder(model: bytes) -> WordEncoder:
     """One encoder for each Python worker, kept from task to task."""
-    key = hash(model)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = WordEncoder(model)
-    return _encoders[key]
+    if ts.worker_cache.get("model") != model:
+        ts.worker_cache.update(model=model, encoder=WordEncoder(model))
+    return ts.worker_cache["encoder"]
 
 
 def cut_lengths(tokens: int, capacity: int, shortest: int) -> list[int]:

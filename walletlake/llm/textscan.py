@@ -13,10 +13,12 @@ import numpy as np
 import pyarrow as pa
 
 U64 = np.uint64
-_MASK = (1 << 64) - 1
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0xC2B2AE3D27D4EB4F)
 _BYTE_CODES = np.random.default_rng(20240701).integers(0, 2**64, 256, dtype=U64)
 SLICE_BYTES = 1 << 20
+# What a Python worker keeps from task to task. Scanning texts for another operator drops it, so that it
+# doesn't take memory from later stages.
+worker_cache: dict = {}
 
 
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
@@ -82,6 +84,7 @@ def byte_codes(data: np.ndarray) -> np.ndarray:
 def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first_row, bytes, offsets)`` for runs of rows of about ``limit`` bytes each; a
     longer text makes a slice of its own. Rows must not be null."""
+    worker_cache.clear()
     first = 0
     for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
         wide = pa.types.is_large_binary(chunk.type) or pa.types.is_large_string(chunk.type)
