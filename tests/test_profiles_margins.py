@@ -13,6 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_cases import T, frame, op, usd_ticks
+from walletlake.operators import finance
+from walletlake.plans import margins as margin_jobs
+from walletlake.plans.common import rate_book, tables
 from walletlake.operators import margins, profiles
 from walletlake.operators.rates import RateBook
 from walletlake.plans import margins as margin_jobs
@@ -277,13 +280,13 @@ def test_support_metrics_per_conversation(spark):
 
 # -- margins ------------------------------------------------------------------------------------------------
 
-REV_SCHEMA = ("revenue_id string, stream string, source_id string, product string, monetised_user_id string, "
+REV_SCHEMA = ("revenue_id string, stream string, source_id string, operation_id string, product string, monetised_user_id string, "
               "currency string, gross decimal(18,4), discount decimal(18,4), net decimal(18,4), "
               "gross_usd decimal(18,4), discount_usd decimal(18,4), net_usd decimal(18,4), revenue_at timestamp")
 
 
 def _rev(spark, rows):
-    full = [(None, stream, src, None, None, "USD", None, None, None, None, None, Decimal(str(v)), T(2024, 1, 1))
+    full = [(None, stream, src, src, None, None, "USD", None, None, None, None, None, Decimal(str(v)), T(2024, 1, 1))
             for stream, src, v in rows]
     return spark.createDataFrame(full, REV_SCHEMA)
 
@@ -304,6 +307,22 @@ def test_contribution_and_product_margin(spark):
     assert pm[("a", "AIRTIME")]["margin_usd"] == Decimal("1") and pm[("b", "DATA")]["cost_usd"] == Decimal("0")
 
 
+def test_margin_rows_are_operations_or_card_rows(spark, sf_dir):
+    """On real feeds every margin belongs to an operation or card transaction, and nothing is lost on the way."""
+    t, book = tables(spark, sf_dir), rate_book(tables(spark, sf_dir))
+    lines = margin_jobs.revenue_lines(spark, sf_dir).cache()
+    assert lines.select("stream").distinct().count() >= 8 and lines.filter("stream = 'CARD_PROCESSING_FEES'").count() > 0
+    assert lines.filter("operation_id IS NULL").count() == 0 and lines.select("revenue_id").distinct().count() == lines.count()
+    costs = margins.cost_lines(t.operations, t.card_transactions, book, finance.tariff_table(spark), margins.commission_table(spark), t.transfers)
+    margin = margin_jobs.contribution_margin(spark, sf_dir).cache()
+    known = t.operations.select("id").union(t.card_transactions.select("id"))
+    assert margin.join(known, margin["source_id"] == known["id"], "left_anti").count() == 0
+    total = lambda df, c: df.agg(F.coalesce(F.sum(c), F.lit(0))).first()[0]
+    assert abs(total(margin, "total_cm_usd") - (total(lines, "net_usd") - total(costs, "cost_usd"))) < Decimal("0.01")
+    products = margin_jobs.product_margin(spark, sf_dir)
+    assert products.join(known, products["operation_id"] == known["id"], "left_anti").count() == 0
+
+
 def test_withdrawal_limit_users_uses_the_months_last_30_days(spark):
     rows = [op(i, "WITHDRAWAL", "u1", T(2024, 2, 1 + i % 20, 10), 1) for i in range(1, 26)]
     rows += [op(100, "WITHDRAWAL", "u2", T(2024, 3, 5), 20000), op(101, "WITHDRAWAL", "u3", T(2024, 3, 5), 20000)]

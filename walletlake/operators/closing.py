@@ -39,10 +39,14 @@ def dated_commissions(operations: DataFrame, rates: DataFrame) -> DataFrame:
         money(F.col("amount") * F.col("rate_pct").cast("decimal(9,4)") / 100).alias("commission"))
 
 
+def card_fees(cards: DataFrame) -> DataFrame:
+    """Cleared fees charged to card users; each row is a fee of its own."""
+    return cards.filter((F.col("type") == "FEE") & (F.col("entry_type") == "DEBIT") & (F.col("status") == "CLEARED"))
+
+
 def card_fee_revenue(cards: DataFrame, book: RateBook) -> DataFrame:
     """Every cleared card fee charged to a user, in the form of the other revenue streams."""
-    fees = cards.filter((F.col("type") == "FEE") & (F.col("entry_type") == "DEBIT") & (F.col("status") == "CLEARED"))
-    return book.usd(fees, "amount", "currency", "timestamp", "net_usd").select(
+    return book.usd(card_fees(cards), "amount", "currency", "timestamp", "net_usd").select(
         F.col("id").alias("transaction_id"), F.lit("CARD_PROCESSING_FEES").alias("stream"), F.col("user_id").alias("monetised_user_id"),
         "currency", F.col("amount").alias("gross"), F.lit(0).cast("decimal(18,4)").alias("discount"), F.col("amount").alias("net"), "net_usd")
 

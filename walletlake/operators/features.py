@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlake.functions.core import days_between, json_str, minutes_between, ts_lit
+from walletlake.functions.core import days_between, json_str, minutes_between, row_digest, ts_lit
 from walletlake.operators.rates import RateBook
 from walletlake.operators.windows import next_matching, running_sum
 from walletlake.sources.tables import customer_postings, live_operations, settled_payments
@@ -17,9 +17,9 @@ CRYPTO_ASSETS = ["BTC", "ETH", "USDC"]
 # Product buckets of the activity features: purchases include bills and data bundles.
 BUCKETS = {
     "purchases": ["AIRTIME", "BILL", "DATA"],
-    "payments": ["PAYMENT"],
-    "deposits": ["DEPOSIT"],
-    "withdrawals": ["WITHDRAWAL"],
+    "p2p": ["PAYMENT"],
+    "investments": ["STOCK_TRADE", "CRYPTO_TRADE"],
+    "deposits": ["DEPOSIT", "CARD_LOAD"],
 }
 
 
@@ -187,14 +187,16 @@ def engagement_features(operations: DataFrame, events: DataFrame, users: DataFra
     views and an active marker."""
     cut = ts_lit(as_of)
     start = cut - F.expr(f"INTERVAL {days} DAYS")
-    products = [p for ps in BUCKETS.values() for p in ps]
     ops = live_operations(operations).filter(
-        (F.col("status") == "SETTLED") & F.col("product").isin(*products)
-        & (F.col("created_at") >= start) & (F.col("created_at") < cut))
-    ops = book.usd(ops, "amount", "currency", "created_at", "usd")
+        (F.col("status") == "SETTLED") & (F.col("created_at") >= start) & (F.col("created_at") < cut))
+    # A payment is an activity of both its parties.
+    both = (F.col("product") == "PAYMENT") & F.col("counterparty_id").isNotNull() & (F.col("counterparty_id") != F.col("user_id"))
+    ops = book.usd(ops, "amount", "currency", "created_at", "usd").select(
+        "product", "side", "created_at", "usd", F.explode(F.when(both, F.array("user_id", "counterparty_id")).otherwise(F.array("user_id"))).alias("user_id"))
     aggs = [F.max("created_at").alias("_last")]
+    traded = ~F.col("product").isin(*BUCKETS["investments"]) | F.coalesce(F.col("side").isin("BUY", "SELL"), F.lit(False))
     for name, ps in BUCKETS.items():
-        inb = F.col("product").isin(*ps)
+        inb = F.col("product").isin(*ps) & traded
         aggs.append(F.count(F.when(inb, 1)).alias(f"{name}_count"))
         aggs.append(F.coalesce(F.sum(F.when(inb, F.col("usd"))), F.lit(0)).cast("decimal(18,4)").alias(f"{name}_usd"))
     act = ops.groupBy("user_id").agg(*aggs)
@@ -202,8 +204,8 @@ def engagement_features(operations: DataFrame, events: DataFrame, users: DataFra
                           & (json_str("event_properties", "screen") == "price")
                           & (F.col("client_event_time") >= start) & (F.col("client_event_time") < cut)
                           & F.col("user_id").isNotNull()) \
-        .groupBy("user_id").agg(F.count("*").alias("price_views"))
-    u = users.filter(~F.coalesce("is_internal", F.lit(False))).select(F.col("id").alias("user_id"))
+        .select("user_id", row_digest(events.columns).alias("_row")).distinct().groupBy("user_id").agg(F.count("*").alias("price_views"))
+    u = users.filter(~F.coalesce("is_internal", F.lit(False)) & ~F.coalesce("is_business", F.lit(False))).select(F.col("id").alias("user_id"))
     j = u.join(act, "user_id", "left").join(views, "user_id", "left")
     recency = F.when(F.col("_last").isNull(), F.lit(-1)).otherwise(
         F.floor(days_between("_last", cut)).cast("int"))
@@ -212,7 +214,7 @@ def engagement_features(operations: DataFrame, events: DataFrame, users: DataFra
         cols.append(F.coalesce(f"{name}_count", F.lit(0)).cast("bigint").alias(f"{name}_count"))
         cols.append(F.coalesce(f"{name}_usd", F.lit(0)).cast("decimal(18,4)").alias(f"{name}_usd"))
     cols += [F.coalesce("price_views", F.lit(0)).cast("bigint").alias("price_views"),
-             F.col("_last").isNotNull().alias("is_active")]
+             (F.col("_last").isNotNull() | F.col("price_views").isNotNull()).alias("is_active")]
     return j.select(*cols)
 
 

@@ -91,9 +91,10 @@ def sales_revenue(operations: DataFrame, book: RateBook) -> DataFrame:
                       "currency", "gross", "discount", "net", "net_usd")
 
 
-def fx_revenue(transfers: DataFrame, operations: DataFrame, book: RateBook) -> DataFrame:
+def fx_revenue(transfers: DataFrame, operations: DataFrame, book: RateBook, keep_operation: bool = False) -> DataFrame:
     """FX fee per settled cross-currency transfer of a settled, unreversed operation: the
-    quoted FX fee when present, else the fee percentage of the origin amount."""
+    quoted FX fee when present, else the fee percentage of the origin amount. With
+    ``keep_operation`` also the id of that operation."""
     ops = settled_unreversed(operations).groupBy("transfer_id").agg(
         F.min(F.struct("id", "user_id", "counterparty_id")).alias("_op"))
     t = transfers.filter((F.col("origin_currency") != F.col("destination_currency"))
@@ -108,7 +109,8 @@ def fx_revenue(transfers: DataFrame, operations: DataFrame, book: RateBook) -> D
     payer = F.when(F.col("_fx.user_role") == "RECIPIENT", F.col("_op.counterparty_id")) \
         .otherwise(F.col("_op.user_id"))
     return t.select(F.col("id").alias("transfer_id"), payer.alias("monetised_user_id"),
-                    F.col("origin_currency").alias("currency"), "fx_fee", "fx_fee_usd", "created_at")
+                    F.col("origin_currency").alias("currency"), "fx_fee", "fx_fee_usd", "created_at",
+                    *[F.col("_op.id").alias("operation_id")] * keep_operation)
 
 
 def fee_collections(transfers: DataFrame, book: RateBook) -> DataFrame:

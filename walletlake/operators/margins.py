@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from walletlake.functions.core import json_str, money, month_start
 from walletlake.operators import finance
+from walletlake.operators.closing import card_fees
 from walletlake.operators.ledger import parallel_valuation
 from walletlake.operators.rates import RateBook, attach_market_rate, broadcast_if_small, market_rates
 from walletlake.sources.tables import latest_card_rows, live_operations
 
-REVENUE_COLUMNS = ["revenue_id", "stream", "source_id", "product", "monetised_user_id", "currency", "gross",
+REVENUE_COLUMNS = ["revenue_id", "stream", "source_id", "operation_id", "product", "monetised_user_id", "currency", "gross",
                    "discount", "net", "gross_usd", "discount_usd", "net_usd", "revenue_at"]
 
 # Commission kept by the wallet on airtime and data bundles, by network (percent of face value).
@@ -28,9 +29,9 @@ def biller_table(spark: SparkSession, rows=None) -> DataFrame:
     return spark.createDataFrame(rows or DEFAULT_BILLER_RATES, "biller string, rate_pct double")
 
 
-def _line(df: DataFrame, stream, source_id, product, user, currency, gross, discount, at) -> DataFrame:
+def _line(df: DataFrame, stream, source_id, operation_id, product, user, currency, gross, discount, at) -> DataFrame:
     return df.select(F.lit(stream).alias("stream") if isinstance(stream, str) else stream.alias("stream"),
-                     source_id.cast("string").alias("source_id"), product.alias("product"),
+                     source_id.cast("string").alias("source_id"), operation_id.alias("operation_id"), product.alias("product"),
                      user.alias("monetised_user_id"), currency.alias("currency"),
                      gross.cast("decimal(18,4)").alias("gross"), discount.cast("decimal(18,4)").alias("discount"),
                      at.alias("revenue_at"))
@@ -40,46 +41,51 @@ def revenue_lines(operations: DataFrame, transfers: DataFrame, cards: DataFrame,
                   billers: DataFrame) -> DataFrame:
     """Revenue streams in one schema (gross, discount, net, local and USD, monetised user):
     airtime, data, crypto buys, FX fees, flat fees, stock-trading fees, percentage fees,
-    bill commissions and card interchange. The key is a hash of stream and source id."""
+    bill commissions, card interchange and card processing fees. The key is a hash of stream and
+    source id. ``operation_id`` is the operation, or card transaction, that earned the line."""
     sales = finance.sales_revenue(operations, book)
     ops = live_operations(operations).select(F.col("id").alias("_oid"), "created_at")
     sales = sales.join(ops, sales["operation_id"] == ops["_oid"])
     parts = [_line(sales, F.when(F.col("stream") == "CRYPTO_TRADE", "CRYPTO_BUY").otherwise(F.col("stream")),
-                   F.col("operation_id"), F.col("stream"), F.col("user_id"), F.col("currency"), F.col("gross"),
+                   F.col("operation_id"), F.col("operation_id"), F.col("stream"), F.col("user_id"), F.col("currency"), F.col("gross"),
                    F.col("discount"), F.col("created_at"))]
-    fx = finance.fx_revenue(transfers, operations, book)
-    parts.append(_line(fx, "FX_FEE", F.col("transfer_id"), F.lit("TRANSFER"), F.col("monetised_user_id"),
+    fx = finance.fx_revenue(transfers, operations, book, keep_operation=True)
+    parts.append(_line(fx, "FX_FEE", F.col("transfer_id"), F.col("operation_id"), F.lit("TRANSFER"), F.col("monetised_user_id"),
                        F.col("currency"), F.col("fx_fee"), F.lit(0), F.col("created_at")))
-    settled = finance.settled_unreversed(operations).select(
-        F.col("transfer_id").alias("_tid"), "product", F.col("user_id").alias("_payer"))
+    # One operation names a transfer; if several do, the smallest id earns its fees.
+    settled = finance.settled_unreversed(operations).groupBy(F.col("transfer_id").alias("_tid")).agg(
+        F.min(F.struct(F.col("id").alias("_oid"), "product", F.col("user_id").alias("_payer"))).alias("_op")).select("_tid", "_op.*")
     flat = transfers.filter(F.coalesce(F.col("flat_fee_amount"), F.lit(0)) > 0).join(
         settled, F.col("id") == F.col("_tid"))
     parts.append(_line(flat, F.when(F.col("product") == "STOCK_TRADE", "STOCK_TRADING_FEE").otherwise("FLAT_FEE"),
-                       F.col("id"), F.col("product"), F.col("_payer"),
+                       F.col("id"), F.col("_oid"), F.col("product"), F.col("_payer"),
                        F.coalesce("flat_fee_currency", "origin_currency"), F.col("flat_fee_amount"), F.lit(0),
                        F.col("created_at")))
     fees = finance.fee_collections(transfers, book).filter((F.col("fee_kind") == "PERCENTAGE") & F.col("is_revenue"))
     fees = fees.join(settled, fees["transfer_id"] == settled["_tid"]) \
         .join(transfers.select(F.col("id").alias("_t2"), F.col("created_at").alias("_at")), F.col("transfer_id") == F.col("_t2"))
     parts.append(_line(fees, "PERCENTAGE_FEE", F.concat_ws(":", F.col("transfer_id").cast("string"), F.col("fee_index").cast("string")),
-                       F.col("product"), F.col("_payer"), F.col("currency"), F.col("debited_amount"), F.lit(0), F.col("_at")))
+                       F.col("_oid"), F.col("product"), F.col("_payer"), F.col("currency"), F.col("debited_amount"), F.lit(0), F.col("_at")))
     bills = finance.settled_unreversed(operations).filter(F.col("product") == "BILL") \
         .withColumn("_biller", json_str("details", "biller"))
     bills = bills.join(F.broadcast(billers), F.col("_biller") == F.col("biller"))
-    parts.append(_line(bills, "BILL_COMMISSION", F.col("id"), F.col("product"), F.col("user_id"), F.col("currency"),
+    parts.append(_line(bills, "BILL_COMMISSION", F.col("id"), F.col("id"), F.col("product"), F.col("user_id"), F.col("currency"),
                        money(F.col("amount") * F.col("rate_pct") / 100), F.lit(0), F.col("created_at")))
     spend = finance.card_spend_revenue(cards)
     card_rows = latest_card_rows(cards).select(F.col("id").alias("_cid"), "timestamp")
     spend = spend.join(card_rows, spend["id"] == card_rows["_cid"])
-    parts.append(_line(spend, "CARD_INTERCHANGE", F.col("id"), F.lit("CARD"), F.col("user_id"), F.lit("USD"),
+    parts.append(_line(spend, "CARD_INTERCHANGE", F.col("id"), F.col("id"), F.lit("CARD"), F.col("user_id"), F.lit("USD"),
                        F.col("revenue_usd"), F.lit(0), F.col("timestamp")))
+    fees = card_fees(cards)
+    parts.append(_line(fees, "CARD_PROCESSING_FEES", F.col("id"), F.col("id"), F.lit("CARD"), F.col("user_id"), F.col("currency"),
+                       F.col("amount"), F.lit(0), F.col("timestamp")))
     lines = parts[0]
     for p in parts[1:]:
         lines = lines.unionByName(p)
     lines = lines.withColumn("net", (F.col("gross") - F.col("discount")).cast("decimal(18,4)"))
     lines = book.attach(lines, "currency", "revenue_at", {"_r": "asof"})
     return lines.select(
-        F.md5(F.concat_ws("|", "stream", "source_id")).alias("revenue_id"), "stream", "source_id", "product",
+        F.md5(F.concat_ws("|", "stream", "source_id")).alias("revenue_id"), "stream", "source_id", "operation_id", "product",
         "monetised_user_id", "currency", "gross", "discount", "net",
         money(F.col("gross") * F.col("_r")).alias("gross_usd"), money(F.col("discount") * F.col("_r")).alias("discount_usd"),
         money(F.col("net") * F.col("_r")).alias("net_usd"), "revenue_at")
@@ -111,8 +117,9 @@ def cost_lines(operations: DataFrame, cards: DataFrame, book: RateBook, tariffs:
 
 def contribution_margin(revenue: DataFrame, costs: DataFrame, volume: DataFrame) -> DataFrame:
     """Per operation (or card transaction): FX revenue, product revenue, costs and the
-    FX, product and total contribution margin, with the operation's processed volume."""
-    r = revenue.groupBy("source_id", "stream").agg(F.sum("net_usd").alias("_v"))
+    FX, product and total contribution margin, with the operation's processed volume. Rows are keyed by
+    ``source_id``, the id of the operation or card transaction; fees of a transfer count for its operation."""
+    r = revenue.groupBy(F.col("operation_id").alias("source_id"), "stream").agg(F.sum("net_usd").alias("_v"))
     per_src = r.groupBy("source_id").agg(
         F.coalesce(F.sum(F.when(F.col("stream") == "FX_FEE", F.col("_v"))), F.lit(0)).alias("fx_revenue_usd"),
         F.coalesce(F.sum(F.when(F.col("stream") != "FX_FEE", F.col("_v"))), F.lit(0)).alias("product_revenue_usd"))
@@ -130,14 +137,15 @@ def contribution_margin(revenue: DataFrame, costs: DataFrame, volume: DataFrame)
 
 
 def product_margin(revenue: DataFrame, costs: DataFrame) -> DataFrame:
-    """Net revenue minus cost per operation for airtime, data, crypto buys and fee streams."""
+    """Net revenue minus cost per operation for airtime, data, crypto buys and fee streams. The cost of the goods
+    counts against the stream that sells them, never against a fee on the same operation."""
     streams = ["AIRTIME", "DATA", "CRYPTO_BUY", "FLAT_FEE", "STOCK_TRADING_FEE", "PERCENTAGE_FEE", "BILL_COMMISSION"]
-    r = revenue.filter(F.col("stream").isin(*streams)).groupBy("source_id", "stream").agg(
+    r = revenue.filter(F.col("stream").isin(*streams)).groupBy("operation_id", "stream").agg(
         F.sum("net_usd").alias("net_revenue_usd"))
-    c = costs.filter(F.col("cost_type").isin("NETWORK_COST", "CRYPTO_COST")).groupBy("source_id").agg(
+    c = costs.filter(F.col("cost_type").isin("NETWORK_COST", "CRYPTO_COST")).groupBy(F.col("source_id").alias("_sid")).agg(
         F.sum("cost_usd").alias("cost_usd"))
-    j = r.join(c, "source_id", "left")
-    return j.select(F.col("source_id").alias("operation_id"), "stream", "net_revenue_usd",
+    j = r.join(c, (F.col("operation_id") == F.col("_sid")) & F.col("stream").isin("AIRTIME", "DATA", "CRYPTO_BUY"), "left")
+    return j.select("operation_id", "stream", "net_revenue_usd",
                     F.coalesce("cost_usd", F.lit(0)).cast("decimal(18,4)").alias("cost_usd"),
                     (F.col("net_revenue_usd") - F.coalesce("cost_usd", F.lit(0))).cast("decimal(18,4)").alias("margin_usd"))
 

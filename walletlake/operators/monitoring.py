@@ -20,7 +20,7 @@ from walletlake.operators.windows import (
     MICROS_PER_DAY, MICROS_PER_HOUR, gather_between, next_row, previous_row, running_sum, trailing_sum,
 )
 from walletlake.sources.tables import (
-    customer_postings, live_operations, monitored_card_rows, settled_payments,
+    customer_postings, live_operations, live_rows, monitored_card_rows, settled_payments,
 )
 
 
@@ -141,6 +141,40 @@ def counterparty_fan_alerts(payments: DataFrame, min_senders: int = 10, hours: i
                     F.col("n").cast("bigint").alias("n_counterparties")))
 
 
+# Most that a user may receive from abroad within a week, by currency. Rand payments count from anywhere.
+RECEIVED_LIMITS = {"NGN": "435048.34", "UGX": "10221266.36", "TZS": "1476.31", "GHS": "60000", "RWF": "100000", "ZAR": "1041"}
+COUNTED_FROM_ANYWHERE = ["ZAR"]
+
+
+def received_value_alerts(operations: DataFrame, transfers: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
+    """Payments received from abroad on dates [as_of - days, as_of]: per recipient and currency, the first at which
+    their running total exceeds the currency's limit, with every payment up to it, in order."""
+    lo, hi = date_lit(as_of - dt.timedelta(days=days)), date_lit(as_of)
+    received = settled_payments(operations).filter(F.col("counterparty_id").isNotNull() & F.to_date("created_at").between(lo, hi)) \
+        .select("id", F.col("counterparty_id").alias("user_id"), "created_at", "transfer_id")
+    limit = F.create_map(*[x for c, most in RECEIVED_LIMITS.items() for x in (F.lit(c), F.lit(most).cast("decimal(18,4)"))])
+    t = transfers.filter((F.col("origin_currency") != F.col("destination_currency")) | F.col("destination_currency").isin(*COUNTED_FROM_ANYWHERE)) \
+        .select(F.col("id").alias("transfer_id"), F.col("destination_currency").alias("currency"), F.coalesce("destination_amount", F.lit(0)).alias("_v")) \
+        .withColumn("_limit", F.try_element_at(limit, F.col("currency"))).filter("_limit IS NOT NULL")
+    keys = ["user_id", "currency"]
+    rows = running_sum(received.join(t, "transfer_id"), keys, "created_at", "_v", "_t", tie_cols=["id"])
+    first = rows.filter(F.col("_t") > F.col("_limit")).groupBy(*keys).agg(F.min(F.struct("created_at", "id", F.col("_t").alias("t"))).alias("_x"))
+    upto = rows.join(first, keys).filter(F.struct("created_at", "id") <= F.struct("_x.created_at", "_x.id"))
+    return upto.groupBy(*keys, "_x").agg(F.array_sort(F.collect_list(F.struct("created_at", "id"))).alias("_ids")).select(
+        F.lit("CUMULATIVE_RECEIVED").alias("rule"), *keys, F.col("_x.created_at").alias("triggered_at"), F.col("_ids.id").alias("txn_ids"),
+        F.col("_x.t").cast("decimal(18,4)").alias("total"))
+
+
+def fan_out_alerts(operations: DataFrame, invitations: DataFrame, min_recipients: int = 10, hours: int = 6) -> DataFrame:
+    """A sender whose payments and claimed invitations reach ``min_recipients`` distinct people within ``hours``: fan-in
+    with the parties swapped."""
+    paid = settled_payments(operations).select("id", F.col("counterparty_id").alias("user_id"), F.col("user_id").alias("counterparty_id"), "created_at")
+    invited = live_rows(invitations).filter(F.col("status") == "SETTLED").select(
+        "id", F.col("recipient_id").alias("user_id"), F.col("sender_id").alias("counterparty_id"), "created_at")
+    found = counterparty_fan_alerts(paid.union(invited).filter(F.col("user_id").isNotNull()), min_recipients, hours)
+    return found.withColumn("rule", F.lit("FAN_OUT")).withColumnRenamed("n_counterparties", "n_recipients")
+
+
 # -- card loads and card activity -----------------------------------------------------------
 
 def weekly_card_load_alerts(operations: DataFrame, book: RateBook, limit: float = 500) -> DataFrame:

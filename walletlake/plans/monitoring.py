@@ -29,6 +29,18 @@ def counterparty_fan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.counterparty_fan_alerts(ops.valued_payments(t.operations, rate_book(t)))
 
 
+def received_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments received from abroad over the seven days to 2024-06-30 exceeding their currency's limit."""
+    t = tables(spark, data_dir)
+    return ops.received_value_alerts(t.operations, t.transfers, dt.date(2024, 6, 30))
+
+
+def fan_out_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten or more distinct recipients of one sender within six hours."""
+    t = tables(spark, data_dir)
+    return ops.fan_out_alerts(t.operations, t.payment_invitations)
+
+
 def weekly_card_load_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card loads of one week reaching 500 USD."""
     t = tables(spark, data_dir)
