@@ -395,7 +395,7 @@ def test_settlement_rates_carry_over_missing_market_days(spark):
     # KES has no market series: the inverse official rate.
     assert rates[("KES", dt.date(2024, 1, 2))][0] == pytest.approx(100.0)
 
-    lines = margins._line(transfers.filter(F.col("id") == 2), "FX_FEE", F.col("id"), F.lit("TRANSFER"), F.lit("u1"),
+    lines = margins._line(transfers.filter(F.col("id") == 2), "FX_FEE", F.col("id"), F.lit("op2"), F.lit("TRANSFER"), F.lit("u1"),
                           F.lit("USD"), F.lit(1), F.lit(0), F.col("created_at"))
     operations = frame(spark, "operations", [])
     out = margins.revenue_details(lines, operations, transfers, daily, book).collect()

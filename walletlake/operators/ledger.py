@@ -375,6 +375,8 @@ def invitation_legs(invitations: DataFrame) -> DataFrame:
     recipient claimed it, in which case the resolve leg is a reversal and both legs carry
     ``is_original_transfer_reversed``.
     """
+    if "note" not in invitations.columns:
+        invitations = invitations.withColumn("note", F.lit(None).cast("string"))
     returned = F.col("recipient_id").isNull() & (F.col("completed_transfer_id").isNotNull()
                                                  | F.col("completed_journal_id").isNotNull())
     base = invitations.select(
@@ -386,7 +388,8 @@ def invitation_legs(invitations: DataFrame) -> DataFrame:
     hold = base.filter(F.col("initial_transfer_id").isNotNull()).select(
         "*", F.lit("HOLD").alias("leg"), F.col("initial_transfer_id").alias("transfer_id"),
         F.col("initial_journal_id").alias("journal_id"), F.lit(False).alias("is_transfer_reversal"))
-    resolve = base.filter(F.col("completed_transfer_id").isNotNull()).select(
+    # Some resolutions name only their journal.
+    resolve = base.filter(F.col("completed_transfer_id").isNotNull() | F.col("completed_journal_id").isNotNull()).select(
         "*", F.lit("RESOLVE").alias("leg"), F.col("completed_transfer_id").alias("transfer_id"),
         F.col("completed_journal_id").alias("journal_id"), F.col("is_original_transfer_reversed").alias("is_transfer_reversal"))
     legs = hold.unionByName(resolve)

@@ -373,26 +373,24 @@ def attribute_acquisition(users: DataFrame, links: DataFrame) -> DataFrame:
                     F.col("_d.value").alias("device_id"), F.when(F.col("_r").isNull(), F.col("install_at")).alias("install_at"))
 
 
-def acquisition_costs(users: DataFrame, links: DataFrame, operations: DataFrame, book: RateBook) -> DataFrame:
-    """Daily signups by channel (referred or organic), how many of them ever transacted or
-    deposited, and referral bonus spend in USD. Ad spend is not in the feeds."""
-    referred = _kind(links, "REFERRAL").select(F.col("other_user_id").alias("_ru")).distinct()
-    u = users.filter(~F.coalesce("is_internal", F.lit(False))).select(F.col("id").alias("user_id"), F.to_date("created_at").alias("day"))
-    u = u.join(referred.withColumn("_ref", F.lit(True)), F.col("user_id") == F.col("_ru"), "left")
-    s = finance.settled_unreversed(operations)
-    act = s.groupBy("user_id").agg(F.lit(True).alias("_tx"), F.max(F.col("product") == "DEPOSIT").alias("_dep"))
-    u = u.join(act, "user_id", "left").withColumn("channel", F.when(F.col("_ref"), "REFERRAL").otherwise("ORGANIC"))
-    signups = u.groupBy("day", "channel").agg(
-        F.count("*").alias("signups"), F.count(F.when(F.col("_tx"), 1)).alias("signups_transacted"),
-        F.count(F.when(F.col("_dep"), 1)).alias("signups_deposited"))
-    bonus = book.usd(s.filter(F.col("product") == "REFERRAL_BONUS"), "amount", "currency", "created_at", "_usd") \
-        .groupBy(F.to_date("created_at").alias("day")).agg(F.sum("_usd").alias("referral_spend_usd")) \
-        .withColumn("channel", F.lit("REFERRAL"))
-    j = signups.join(bonus, ["day", "channel"], "full")
-    return j.select("day", "channel", F.coalesce("signups", F.lit(0)).alias("signups"),
-                    F.coalesce("signups_transacted", F.lit(0)).alias("signups_transacted"),
-                    F.coalesce("signups_deposited", F.lit(0)).alias("signups_deposited"),
-                    F.coalesce("referral_spend_usd", F.lit(0)).cast("decimal(18,4)").alias("referral_spend_usd"))
+AD_SET = ["ad_partner", "campaign", "ad_set_name"]
+
+
+def acquisition_costs(records: DataFrame, users: DataFrame, operations: DataFrame, book: RateBook) -> DataFrame:
+    """Spend, installs and signups per ad set and day. Referral bonuses make a partner ``Referral`` of their own. An
+    install counts once per device, for its earliest record; a signup is an install whose user exists."""
+    day = lambda c: F.to_date(c).alias("day")
+    spend = records.filter(F.col("kind") == "COST").groupBy(*AD_SET, day("occurred_at")).agg(F.sum("cost_usd").alias("spend"))
+    bonus = finance.settled_unreversed(operations).filter(F.col("product") == "REFERRAL_BONUS")
+    referral = book.usd(bonus, "amount", "currency", "created_at", "_usd").groupBy(day("created_at")).agg(F.sum("_usd").alias("spend")) \
+        .select(F.lit("Referral").alias("ad_partner"), *[F.lit(None).cast("string").alias(c) for c in AD_SET[1:]], "day", "spend")
+    first = records.filter((F.col("kind") == "INSTALL") & F.col("device_id").isNotNull()).groupBy("device_id").agg(
+        F.min(F.struct("occurred_at", "id", "user_id", *AD_SET)).alias("i")).select("i.*")
+    known = users.filter(~F.coalesce("is_internal", F.lit(False))).select(F.col("id").alias("_u"))
+    installs = first.join(known, F.col("user_id") == F.col("_u"), "left").groupBy(*AD_SET, day("occurred_at")).agg(
+        F.count("*").alias("installs"), F.count_distinct("_u").alias("signups"))
+    rows = spend.union(referral).select("*", F.lit(0).alias("installs"), F.lit(0).alias("signups")).unionByName(installs.withColumn("spend", F.lit(0)))
+    return rows.groupBy(*AD_SET, "day").agg(F.sum("spend").cast("decimal(18,4)").alias("spend_usd"), F.sum("installs").alias("installs"), F.sum("signups").alias("signups"))
 
 
 def segment_stats(users: DataFrame) -> DataFrame:
@@ -403,13 +401,18 @@ def segment_stats(users: DataFrame) -> DataFrame:
                                                 F.max("updated_at").alias("last_updated_at"))
 
 
-def disallowed_card_funding(operations: DataFrame, currencies=("GBP", "USD"), card_provider: str = "card_gw",
+def disallowed_card_funding(operations: DataFrame, records: DataFrame | None = None, currencies=("GBP", "USD"), card_provider: str = "card_gw",
                             allowed=("DEBIT",)) -> DataFrame:
-    """Settled card deposits in the listed currencies whose funding card type (from the
-    deposit details) is not an allowed one; deposits without a stated type are not judged."""
+    """Settled card deposits in the listed currencies whose funding card type is not an allowed one. The
+    latest card check among the risk ``records`` states the type, else the deposit's details;
+    deposits without a stated type are not judged."""
     d = live_operations(operations).filter((F.col("product") == "DEPOSIT") & (F.col("status") == "SETTLED")
                                            & F.col("currency").isin(*currencies) & (F.col("provider") == card_provider))
-    kind = F.upper(F.coalesce(json_str("details", "card_type"), json_str("details", "funding.type")))
+    d = d.withColumn("_checked", F.lit(None).cast("string"))
+    if records is not None:
+        checks = records.filter(F.col("kind") == "CARD_CHECK").groupBy(F.col("subject").alias("_op")).agg(F.max_by("value", F.struct("created_at", "id")).alias("_checked"))
+        d = d.drop("_checked").join(checks, F.col("id") == F.col("_op"), "left")
+    kind = F.upper(F.coalesce("_checked", json_str("details", "card_type"), json_str("details", "funding.type")))
     d = d.withColumn("card_type", kind).filter(F.col("card_type").isNotNull() & ~F.col("card_type").isin(*allowed))
     return d.select(F.lit("DISALLOWED_CARD_FUNDING").alias("rule"), "user_id", F.col("created_at").alias("triggered_at"),
                     F.array(F.col("id")).alias("txn_ids"), "currency", "amount", "card_type")

@@ -3,11 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walletlake.operators import identity as ops
 from walletlake.plans.common import AS_OF, tables
 
 
+def watchlist_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watchlist matches to review, with review level and latest assignee."""
+    t = tables(spark, data_dir)
+    records = t.risk_records
+    matches = records.filter("kind = 'WATCHLIST_MATCH'").select(
+        "id", "user_id", "status", F.col("subject").alias("watchlist"), F.col("value").alias("match_type"), "created_at")
+    assigned = records.filter("kind = 'ASSIGNMENT'").select(
+        "user_id", F.col("subject").alias("type"), F.col("value").alias("admin_id"), F.col("created_at").alias("assigned_at"),
+        F.lit(None).cast("string").alias("analyst_email"), F.col("detail").alias("analyst_level"))
+    return ops.watchlist_queue(matches, t.users, t.identity_links, assigned)
+
+
 def active_account_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active account flags per user, their count and a blocked marker."""
     return ops.active_account_flags(tables(spark, data_dir).identity_links, AS_OF)

@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletlake.operators import ledger as ops
 from walletlake.plans.common import rate_book, tables
+from walletlake.sources.tables import live_rows
+
+
+def escrow_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold and resolve legs of payment invitations with their customer postings."""
+    t = tables(spark, data_dir)
+    return ops.escrow_legs(live_rows(t.payment_invitations), t.ledger_entries)
 
 
 def value_transfers(spark: SparkSession, data_dir: str) -> DataFrame:

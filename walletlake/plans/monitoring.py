@@ -41,6 +41,11 @@ def fan_out_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.fan_out_alerts(t.operations, t.payment_invitations)
 
 
+def case_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per case review that the case tool reported."""
+    return ops.case_reviews(tables(spark, data_dir).case_feedback)
+
+
 def weekly_card_load_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card loads of one week reaching 500 USD."""
     t = tables(spark, data_dir)

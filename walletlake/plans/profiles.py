@@ -99,9 +99,9 @@ def attribute_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def acquisition_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily signups by channel with conversion and referral spend."""
+    """Ad and referral spend against installs and signups per ad set and day."""
     t = tables(spark, data_dir)
-    return ops.acquisition_costs(t.users, t.identity_links, t.operations, rate_book(t))
+    return ops.acquisition_costs(t.acquisition_records, t.users, t.operations, rate_book(t))
 
 
 def segment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,8 @@ def segment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disallowed_card_funding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled GBP or USD card deposits from a non-debit card."""
-    return ops.disallowed_card_funding(tables(spark, data_dir).operations)
+    t = tables(spark, data_dir)
+    return ops.disallowed_card_funding(t.operations, t.risk_records)
 
 
 def status_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
