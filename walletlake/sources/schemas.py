@@ -87,9 +87,8 @@ SCHEMAS: dict[str, StructType] = {
                         ("text", StringType())),
 }
 
-# Inputs the library accepts but the landed feeds do not carry: payment invitations (money
-# held in escrow until a recipient claims it), watchlist screening matches with their
-# analyst assignments, and case-review feedback exported by the case-management tool.
+# What the invitation, watchlist and case-review operators take. The landed feeds hold it in other shapes
+# (risk records of several kinds, say), which the jobs turn into these.
 INPUT_SCHEMAS: dict[str, StructType] = {
     "payment_invitations": _s(("id", StringType()), ("sender_id", StringType()), ("recipient_id", StringType()),
                               ("recipient_matcher", StringType()), ("status", StringType()), ("note", StringType()),
