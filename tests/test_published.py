@@ -12,7 +12,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from walletlake.operators import growth as growth_ops
 from walletlake.operators import ledger as ledger_ops
 from walletlake.operators import reports
 from walletlake.plans import balances, features, finance, growth, ledger, published
