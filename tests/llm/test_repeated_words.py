@@ -49,6 +49,20 @@ def test_matches_brute_force(spark):
         assert sorted(map(tuple, got.select("doc_id", "n_words", "n_removed", "text").collect())) == expected
 
 
+def test_copies_in_neighbouring_rows(spark):
+    """Made-up texts whose only other copy is the next row of the same partition."""
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    texts = []
+    for n in range(13, 20):
+        texts += [words(f"same{n}_", n)] * 2
+    texts += [words("period", 7) * 6] * 2 + [words("head", 9) + words("border", 13), words("border", 13) + words("tail", 9)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    expected = brute_force(rows)
+    assert [r[2] for r in expected[1::2]] == [*range(13, 20), 42, 13]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), rejoin=True)
+    assert sorted(map(tuple, got.select("doc_id", "n_words", "n_removed", "text").collect())) == expected
+
+
 def test_other_columns_survive_and_untouched_texts_stay(spark):
     passage = " ".join(f"w{i}" for i in range(15))
     rows = [(1, f"{passage}  end", "x", 7), (2, f"start {passage}", None, 8), (None, passage, "y", 9), (3, "a\n b", "z", 0)]

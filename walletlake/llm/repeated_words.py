@@ -6,7 +6,7 @@ window that also starts in a document with a smaller id:
 1. Each partition sketches its windows in a count-min sketch, and the partial sketches are
    merged. Cells only ever overestimate, so a window whose cells say "once" occurs once.
    A window is counted by the smallest hash among its ``part``-word parts: equal windows
-   share it, and so do neighbouring windows, which makes the sketch several times smaller.
+   share it, and so do neighbouring windows of a text, which makes the sketch several times smaller.
 2. Only windows estimated repeated are grouped exactly, by a 96-bit hash. Documents are dealt
    into groups of bounded size by a hash of their id; each group asks about every distinct
    window once, so a window that a third of all documents share costs one entry per group.
@@ -51,9 +51,10 @@ class _Windows:
 
 
 def _stand_ins(data: np.ndarray, offsets: np.ndarray, window: int, part: int) -> np.ndarray:
-    """The parts that stand for the windows of some texts, once for neighbours that share one."""
-    parts = _Windows(data, offsets, window, part).parts
-    return parts[np.r_[True, parts[1:] != parts[:-1]][:len(parts)]]
+    """The parts that stand for the windows of some texts, once for neighbours in one text that share one."""
+    found = _Windows(data, offsets, window, part)
+    parts, text = found.parts, found.words.text_of()[found.starts]
+    return parts[np.r_[True, (parts[1:] != parts[:-1]) | (text[1:] != text[:-1])][:len(parts)]]
 
 
 def _estimated_repeated(parts: np.ndarray, sketch: np.ndarray) -> np.ndarray:
