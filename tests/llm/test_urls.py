@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
+
+import pytest
+import xxhash
 
 from walletlake.llm.urls import judge_urls
 
@@ -47,3 +52,41 @@ def test_models_separate_addresses_no_rule_covers(spark):
     open_ones = [r for r in out.collect() if r["rule"] is None]
     right = sum(r["verdict"] == ("allow" if r["page_id"] % 2 else "block") for r in open_ones)
     assert len(open_ones) == 600 and right > 0.97 * 600
+
+
+def expected_scores(pages, verdicts, order):
+    """Scores of the addresses without a verdict, from counts kept in dictionaries."""
+    seen = {"allow": Counter(), "block": Counter()}
+    for address, verdict in zip(pages, verdicts):
+        if verdict and signed(xxhash.xxh64_intdigest(address.encode(), 42)) % 10:
+            text = "\0" + address
+            for i in range(1, len(text)):
+                for n in range(min(i, order) + 1):
+                    seen[verdict].update([text[i - n:i + 1], ("context", text[i - n:i])])
+    scores = []
+    for address, verdict in zip(pages, verdicts):
+        text, ratio = "\0" + address, 0.0
+        for i in range(1, len(text)):
+            chance = {"allow": 1 / 256, "block": 1 / 256}
+            for n in range(min(i, order) + 1):
+                for side, counts in seen.items():
+                    chance[side] = (counts[text[i - n:i + 1]] + 4 * chance[side]) / (counts["context", text[i - n:i]] + 4)
+            ratio += math.log(chance["allow"]) - math.log(chance["block"])
+        scores.append(None if verdict else ratio / max(1, len(address)))
+    return scores
+
+
+def signed(number):
+    return number - (number >> 63 << 64)
+
+
+@pytest.mark.parametrize("order", [5, 6])
+def test_scores_follow_exact_counts_on_varied_addresses(spark, order):
+    rng = random.Random(8)
+    made_up = [("ok.example", "no.example", "other.test")[i % 3] + "/" + "".join(rng.choice("abcdefghijklmnopqrstuvwxyz0123456789-") for _ in range(40)) for i in range(3000)]
+    verdicts = [("allow", "block", None)[i % 3] for i in range(3000)]
+    pages = spark.createDataFrame([(i, f"http://{a}") for i, a in enumerate(made_up)], "page_id long, url string")
+    expected = expected_scores(made_up, verdicts, order)
+    out = judge_urls(pages, {"ok.example/": "allow", "no.example/": "block"}, order=order, group_bytes=10_000)
+    got = {r["page_id"]: r["score"] for r in out.collect()}
+    assert [got[i] for i in range(3000)] == [None if e is None else pytest.approx(e, abs=1e-9) for e in expected]
