@@ -55,6 +55,17 @@ def test_empty_table_and_missing_ids(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_documents_without_id_do_not_join_unrelated_groups(spark):
+    """Two made-up texts, each with a near copy that has no id."""
+    rows = []
+    for i in (1, 2):
+        text = " ".join(f"{i}word{k}" for k in range(1001))
+        near = next(t for t in (f"{text} end{k}" for k in range(1000)) if 0 < (fingerprint(t.encode()) ^ fingerprint(text.encode())).bit_count() <= 4)
+        rows += [(i, text), (None, near)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"]) for r in got) == [(0, 1), (0, 2), (1, 1), (2, 2)]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 201), (201, 200)]
     expected = slow_components({n for pair in links for n in pair}, links)

@@ -25,7 +25,6 @@ from walletlake.llm.frames import stored, utf8
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _BITS_OF = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _PLACE = np.arange(8) * 256
-_NO_ID = (1 << 63) - 1
 _PAIR_ROWS = 1 << 18
 
 
@@ -70,8 +69,8 @@ def _links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Reco
     """Links that connect what is linked within each cell; rows arrive sorted by cell. Only links that
     join two parts not connected yet are returned, so a large group costs no more rows than members."""
 
-    def search(cell: np.ndarray, prints: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-        part, found, prints = np.arange(len(cell)), [], prints.view(np.uint64)
+    def search(cell: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+        part, found, prints = np.arange(len(cell)), [], nodes.view(np.uint64)
         at, gap = np.arange(len(cell)), 1
         while True:
             at = at[at + gap < len(cell)]
@@ -93,18 +92,18 @@ def _links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Reco
                 part = part[part]
             gap += 1
         pairs = np.array(found, np.int64).reshape(-1, 2)
-        return pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(nodes[pairs[:, 0]]), pa.array(nodes[pairs[:, 1]])], ["a", "b"])
 
     held, rows = [], 0
     for batch in batches:
-        held.append([batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)])
+        held.append([batch.column(i).to_numpy(zero_copy_only=False) for i in range(2)])
         rows += len(batch)
         if rows >= _PAIR_ROWS:
-            cell, prints, ids = map(np.concatenate, zip(*held))
+            cell, nodes = map(np.concatenate, zip(*held))
             whole = int(np.searchsorted(cell, cell[-1]))
             if whole:
-                yield search(cell[:whole], prints[:whole], ids[:whole])
-            held, rows = [[cell[whole:], prints[whole:], ids[whole:]]], len(cell) - whole
+                yield search(cell[:whole], nodes[:whole])
+            held, rows = [[cell[whole:], nodes[whole:]]], len(cell) - whole
     if rows:
         yield search(*map(np.concatenate, zip(*held)))
 
@@ -120,10 +119,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if not 0 <= max_bits <= 4:
         raise ValueError("the grid finds pairs of at most 4 differing bits")
     prints = stored(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min(F.coalesce("id", F.lit(_NO_ID))).alias("first"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
     low, high = F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned("fingerprint", 32)
-    cells = distinct.select(F.explode(F.concat(_cells(low, 0), _cells(high, 1))).alias("cell"), "fingerprint", "first")
+    cells = distinct.select(F.explode(F.concat(_cells(low, 0), _cells(high, 1))).alias("cell"), "fingerprint")
     links = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda batches: _links(batches, max_bits), "a long, b long")
-    groups = distinct.join(connected_components(links), F.col("first") == F.col("node"), "left")
-    groups = groups.select("fingerprint", F.nullif(F.coalesce("component", "first"), F.lit(_NO_ID)).alias("component_id"))
+    linked = connected_components(links)
+    names = distinct.join(linked, F.col("fingerprint") == F.col("node")).groupBy("component").agg(F.min("first").alias("least"))
+    named = linked.join(names, "component").select("node", "least")
+    groups = distinct.join(named, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", F.coalesce("least", "first").alias("component_id"))
     return prints.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
