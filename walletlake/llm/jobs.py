@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.llm import decontamination, embeddings, packing, repeated_bytes, repeated_words, sharding, simhash, toxicity, urls, warc
+from walletlake.llm import collocations, decontamination, embeddings, packing, repeated_bytes, repeated_words, sharding, simhash, toxicity, urls, warc
 from walletlake.llm.frames import shared_folder
 
 SHARDS = 40
@@ -83,3 +83,8 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes that each document keeps once long strings found elsewhere are cut out."""
     out = repeated_bytes.remove_repeated_bytes(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.mine_collocations(_table(spark, data_dir, "documents"))

@@ -143,3 +143,14 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
         values = np.minimum(values[:-step], values[step:]) if len(values) > step else values[:0]
         have += step
     return values
+
+
+LOWER = np.frombuffer(bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256)), np.uint8)
+
+
+def coded_words(data: np.ndarray, words: Words, word_bytes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """A number for the spelling of each word, and the distinct spellings that the numbers stand for."""
+    offsets = np.r_[0, np.cumsum(words.ends - words.starts)]
+    spelled = pa.Array.from_buffers(pa.large_binary(), len(words.starts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[word_bytes[data]])])
+    coded = spelled.dictionary_encode()
+    return coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary
