@@ -9,10 +9,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.llm import collocations, decontamination, embeddings, packing, repeated_bytes, repeated_words, sharding, simhash, toxicity, urls, warc
-from walletlake.llm.frames import shared_folder
+from walletlake.llm import collocations, decontamination, divergence, embeddings, fingerprints, packing, repeated_bytes, repeated_words, sharding, simhash, toxicity, urls, warc
+from walletlake.llm.frames import shared_folder, stored
 
 SHARDS = 40
+SEARCHED = 50
 URL_RULES = {"net/": urls.BLOCK, "example.net/en/": urls.ALLOW, "example.com/de/": urls.BLOCK, "org/fr/": urls.ALLOW}
 
 
@@ -88,3 +89,24 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of each language."""
     return collocations.mine_collocations(_table(spark, data_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that set each source apart."""
+    return divergence.audit_sources(_table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of each document and of its edited text, how alike they are, and how alike the next document is.
+    ``n_near`` counts the other documents within three bits, for every document whose id SEARCHED divides."""
+    docs = stored(fingerprints.fingerprint_edits(_table(spark, data_dir, "documents").select("doc_id", "text")), "fingerprints")
+    copies = docs.groupBy("fingerprint").agg(F.count("*").alias("copies"))
+    asked = docs.filter(F.col("doc_id") % SEARCHED == 0).select("fingerprint").distinct()
+    near = fingerprints.within_radius(asked, copies.select("fingerprint")).join(copies, "fingerprint")
+    near = near.groupBy(F.col("query").alias("fingerprint")).agg((F.sum("copies") - 1).alias("n_near"))
+    text = lambda c: F.lower(F.lpad(F.hex(c), 16, "0")).alias(c)
+    return docs.join(near, "fingerprint", "left").select(
+        "doc_id", "n_chars", "edited_sha256", text("fingerprint"), text("edited_fingerprint"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        F.when(F.col("doc_id") % SEARCHED == 0, F.col("n_near")).alias("n_near"))
