@@ -26,7 +26,8 @@ from walletlake.llm.frames import stored, utf8
 
 _BREAKS = ts.byte_class(*[(ord(c), ord(c)) for c in ".,;:!?"], (0x0A, 0x0D))
 _WORD = ~_BREAKS & ~ts.byte_class((0x20, 0x20), (0x09, 0x09))
-_SLICE = 12 << 20
+_SLICE = 4 << 20
+_ROWS = 1 << 17
 _BLOCK_BITS = 19
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -57,17 +58,17 @@ class _Slice:
         fits[:starts] = self.piece[:starts] == self.piece[n - 1:]
         return fits
 
-    def counts(self, at: np.ndarray, n: int) -> pa.RecordBatch:
+    def counts(self, at: np.ndarray, n: int) -> Iterator[pa.RecordBatch]:
         """The distinct phrases of ``n`` words among those that start at ``at``, with their counts."""
         phrase = self.word[at]
         for i in range(1, n):
             _, phrase = np.unique(phrase << 32 | self.word[at + i], return_inverse=True)
         _, first, counts = np.unique(phrase, return_index=True, return_counts=True)
-        at = at[first]
-        parts = [self.spelled.take(pa.array(self.distinct[self.word[at + i]] & 0xFFFFFFFF)) for i in range(n)]
-        text = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())) if n > 1 else parts[0]
-        lang = self.langs.take(pa.array(self.distinct[self.word[at]] >> 32))
-        return pa.record_batch([lang.cast(pa.string()), text.cast(pa.binary()), pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
+        for i in range(0, len(first), _ROWS):
+            words = [self.distinct[self.word[at[first[i:i + _ROWS]] + k]] for k in range(n)]
+            parts = [self.spelled.take(pa.array(w & 0xFFFFFFFF)) for w in words]
+            text = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())) if n > 1 else parts[0]
+            yield pa.record_batch([self.langs.take(pa.array(words[0] >> 32)).cast(pa.string()), text.cast(pa.binary()), pa.array(counts[i:i + _ROWS])], ["lang", "phrase", "n"])
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[_Slice]:
@@ -122,7 +123,7 @@ def phrase_counts(docs: DataFrame, text_col: str, lang_col: str, longest: int, l
                         at = _places(found.hashes(), n - 1, bits)
                         known = (sent.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
                         fits[:len(known) - 1] &= known[:-1] & known[1:]
-                    yield found.counts(np.flatnonzero(fits), n)
+                    yield from found.counts(np.flatnonzero(fits), n)
 
         counted = texts.mapInArrow(count, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
         if n == 1:
