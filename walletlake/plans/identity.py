@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.operators import graphs
 from walletlake.operators import identity as ops
 from walletlake.plans.common import AS_OF, tables
 
@@ -87,3 +88,8 @@ def kyc_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document rejection reasons of the last six months, ranked."""
     return ops.rejection_reasons(tables(spark, data_dir).identity_links, AS_OF)
+
+
+def account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of accounts joined by shared devices or payment instruments, with the flagged ones in each."""
+    return graphs.account_rings(tables(spark, data_dir).identity_links)

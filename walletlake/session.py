@@ -47,3 +47,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return value
     conf = spark.conf.get("spark.checkpoint.dir", None)
     return conf or None
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share, for tables that a job keeps. A cluster has to name it in
+    ``spark.checkpoint.dir``; one machine may do with its warehouse folder."""
+    folder = checkpoint_dir(spark)
+    if folder:
+        return folder
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
+
+
+def use_checkpoints(spark: SparkSession) -> None:
+    """Have ``DataFrame.checkpoint`` write to the shared folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))

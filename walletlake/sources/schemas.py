@@ -101,5 +101,6 @@ INPUT_SCHEMAS: dict[str, StructType] = {
     "alert_assignments": _s(("user_id", StringType()), ("type", StringType()), ("admin_id", StringType()),
                             ("assigned_at", TimestampType()), ("analyst_email", StringType()),
                             ("analyst_level", StringType())),
-    "case_feedback": _s(("case_token", StringType()), ("user_id", StringType()), ("feedback", StringType())),
+    "case_feedback": _s(("case_token", StringType()), ("user_id", StringType()), ("feedback", StringType()), ("id", LongType()),
+                        ("sent_at", TimestampType()), ("received_at", TimestampType())),
 }
