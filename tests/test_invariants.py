@@ -11,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from walletlake.plans import (
-    balances, features, finance, growth, identity, ledger, margins, monitoring, profiles, reports,
+    balances, closing, features, finance, growth, identity, ledger, margins, monitoring, profiles, reports,
 )
 from walletlake.plans.common import tables
 from walletlake.sources.tables import customer_postings
 
-PLAN_MODULES = [balances, features, finance, growth, identity, ledger, margins, monitoring, profiles, reports]
+PLAN_MODULES = [balances, closing, features, finance, growth, identity, ledger, margins, monitoring, profiles, reports]
 
 
 def _rows(df):

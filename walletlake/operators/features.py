@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.functions.core import days_between, json_str, minutes_between, row_digest, ts_lit
+from walletlake.operators.quantiles import exact_quantiles
 from walletlake.operators.rates import RateBook
 from walletlake.operators.windows import next_matching, running_sum
 from walletlake.sources.tables import customer_postings, live_operations, settled_payments
@@ -121,10 +122,9 @@ def verification_timing(events: DataFrame) -> DataFrame:
         F.min(F.when(F.col("os_name").isNotNull(), F.struct("client_event_time", F.lower(F.trim("os_name")).alias("os"))))
         .alias("_os"))
     v = per_user.select(F.col("_os.os").alias("os"), minutes_between("_c", "_d").alias("m")).filter(F.col("m") > 0)
-    q = F.percentile("m", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return v.groupBy("os").agg(F.count("*").alias("n_users"), q.alias("_q")).select(
-        "os", "n_users", F.col("_q")[0].alias("p25_minutes"), F.col("_q")[1].alias("p50_minutes"),
-        F.col("_q")[2].alias("p75_minutes"))
+    q = F.col("quantiles")
+    return exact_quantiles(v, ["os"], "m", [0.25, 0.5, 0.75]).select(
+        "os", F.col("n").alias("n_users"), q[0].alias("p25_minutes"), q[1].alias("p50_minutes"), q[2].alias("p75_minutes"))
 
 
 def holding_period(entries: DataFrame, assets=tuple(CRYPTO_ASSETS)) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlake.functions.core import json_str, money, month_start, safe_ratio
+from walletlake.operators.quantiles import exact_quantiles
 from walletlake.operators.rates import RateBook
 from walletlake.operators.windows import running_sum
 from walletlake.sources.tables import customer_postings, latest_card_rows, live_operations
@@ -256,7 +257,7 @@ def value_segments(users: DataFrame, volume: DataFrame) -> DataFrame:
     """Segment users by lifetime USD volume at the interpolated quartiles and the
     Q3 + 1.5 IQR fence, splitting outliers again at their own quartiles.
 
-    Quartiles are exact (``percentile``); each pass is a scalar subquery evaluated once.
+    Quartiles are exact, found without one task that holds all volumes; each pass is a scalar subquery evaluated once.
     """
     u = users.filter(~F.coalesce("is_internal", F.lit(False))).select(
         F.col("id").alias("user_id"), "is_deleted", "tier")
@@ -268,11 +269,11 @@ def value_segments(users: DataFrame, volume: DataFrame) -> DataFrame:
              .when(F.col("_v") == 0, "Non-activated User"))
     v = v.withColumn("_aside", aside)
     rest = v.filter(F.col("_aside").isNull())
-    q = rest.agg(F.percentile("_v", F.array(F.lit(0.25), F.lit(0.75)))).scalar()
+    q = exact_quantiles(rest, [], "_v", [0.25, 0.75]).select("quantiles").scalar()
     q1, q3 = q[0], q[1]
     fence = q3 + 1.5 * (q3 - q1)
     outl = rest.filter(F.col("_v") > fence)
-    qo = outl.agg(F.percentile("_v", F.array(F.lit(0.25), F.lit(0.75)))).scalar()
+    qo = exact_quantiles(outl, [], "_v", [0.25, 0.75]).select("quantiles").scalar()
     rest = rest.withColumn("_q1", q1).withColumn("_q3", q3).withColumn("_fence", fence) \
         .withColumn("_q1o", qo[0]).withColumn("_q3o", qo[1])
     seg = (F.when(F.col("_v") <= F.col("_q1"), "Low Value").when(F.col("_v") <= F.col("_q3"), "Middle Base")
