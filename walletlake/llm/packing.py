@@ -29,23 +29,27 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _SPACE = ~ts.NOT_SPACE
 _MARK = np.array([chr(b) in ".,;:!?" for b in range(256)])
-_MAX_WORDS = 1_200_000
+_MAX_WORDS = 300_000
 
 
 class WordEncoder(dict):
     """Token ids of words as little-endian 32-bit bytes, each distinct word encoded once.
 
     Holds for tokenizers that treat white space as a border and drop it, ignore case, and part
-    letters from punctuation: the ids of a text are then those of its words, one after another.
+    letters from punctuation: the ids of a text are then those of its words, one after another. When full, it
+    keeps its words as ``older`` until it is full again, and takes back those that are met once more.
     """
 
     def __init__(self, model: bytes):
         super().__init__()
-        self.tokenizer = Tokenizer.from_buffer(model)
+        self.tokenizer, self.older = Tokenizer.from_buffer(model), {}
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            ids = np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
         if len(self) >= _MAX_WORDS:
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
@@ -67,6 +71,7 @@ def _plain(text: bytes) -> bytes:
 def _encoder(model: bytes) -> WordEncoder:
     """One encoder for each Python worker, kept from task to task."""
     if ts.worker_cache.get("model") != model:
+        ts.release_memory()
         ts.worker_cache.update(model=model, encoder=WordEncoder(model))
     return ts.worker_cache["encoder"]
 

@@ -6,6 +6,8 @@ megabyte, so memory stays small whatever the batch or the length of a text.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -51,6 +53,17 @@ class _Powers:
 _POWERS = tuple(_Powers(b) for b in _BASES)
 
 
+def release_memory() -> None:
+    """Give back what scanning texts for other operators has left in this worker."""
+    worker_cache.clear()
+    for powers in _POWERS:
+        powers.up = powers.down = np.ones(1, U64)
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit hashes over the whole word (the finaliser of SplitMix64)."""
     h = (h ^ (h >> U64(30))) * U64(0xBF58476D1CE4E5B9)
