@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 from pyspark.sql import functions as F
 
-from walletlake.operators.graphs import account_rings, connected_components
+from tests.test_cases import T
+from walletlake.operators.graphs import account_rings, connected_components, traced_payments
 
 LINKS = "kind string, user_id string, value string, removed_at timestamp"
 
@@ -42,3 +46,28 @@ def test_a_device_with_a_hundred_thousand_users(spark):
 def test_components_of_numbers(spark):
     links = spark.createDataFrame([(3, 2), (2, 1), (9, 8), (5, 5), (None, 4)], "a int, b int")
     assert {tuple(r) for r in connected_components(links).collect()} == {(1, 1), (2, 1), (3, 1), (8, 8), (9, 8)}
+
+
+def slow_trails(payments, flagged):
+    found = {}
+    for source in flagged:
+        level = [p for p in payments if p[1] == source]
+        steps = 1
+        while level:
+            found |= {(source, p[0]): steps for p in level}
+            level = [p for p in payments if (source, p[0]) not in found and any(q[2] == p[1] and dt.timedelta(0) < p[3] - q[3] <= dt.timedelta(days=7) for q in level)]
+            steps += 1
+    return found
+
+
+def test_trails_match_brute_force(spark):
+    rng, payments = random.Random(2), []
+    for i in range(700):
+        when = T(2024, 5, 1) + dt.timedelta(hours=6 * rng.randrange(240))  # whole quarters of days: many gaps of exactly seven days
+        payments.append((f"p{i}", f"u{rng.randrange(60)}", rng.choice([f"u{rng.randrange(60)}", None]), when, "USD", None))
+    payments += [("x1", "F", "A", T(2024, 5, 1), "USD", None), ("x2", "A", "B", T(2024, 5, 3), "USD", None), ("x3", "B", "C", T(2024, 5, 20), "USD", None)]
+    flags = spark.createDataFrame([("FLAG", u, "FRAUD", None) for u in ("F", "u1", "u1", "u2", "nobody")] + [("FLAG", "u3", "FRAUD", T(2024, 1, 1))], LINKS)
+    sent = spark.createDataFrame(payments, "id string, user_id string, counterparty_id string, created_at timestamp, currency string, amount decimal(18,4)")
+    got = {(r["source_id"], r["operation_id"]): r["n_steps"] for r in traced_payments(sent, flags).collect()}
+    expected = slow_trails(payments, ["F", "u1", "u2"])
+    assert got == expected and got["F", "x2"] == 2 and ("F", "x3") not in got and max(got.values()) == 4

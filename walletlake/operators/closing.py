@@ -121,6 +121,39 @@ def daily_customer_funds(entries: DataFrame, book: RateBook, last: dt.date) -> D
         "day", "currency", "owed", "overdrawn", "n_customers", (F.col("owed").cast("double") * F.col("_rate").cast("double")).alias("owed_usd"))
 
 
+def customer_funds_rollforward(entries: DataFrame, journals: DataFrame, book: RateBook, first: dt.date, last: dt.date) -> DataFrame:
+    """How customer funds got from the opening to the closing balance of every month from ``first`` to ``last``, per currency.
+
+    Lines are OPENING, the movements by journal type (UNKNOWN where the journal is missing), REVALUATION (what changing rates
+    added) and CLOSING, which is the next month's OPENING; in local currency and in USD the others add up to CLOSING. Balances
+    take the last rate before the month begins or ends, movements that of their own time. Postings are summed per journal
+    before journals are looked up, so one with very many postings stays a few rows.
+    """
+    posts = entries.filter(not_true("is_deleted") & ~F.col("user_id").startswith(HOUSE_PREFIX) & (F.to_date("timestamp") < F.add_months(date_lit(last), 1)))
+    posts = book.usd(posts, "amount", "currency", "timestamp", "usd")
+    month = F.greatest(F.trunc("timestamp", "month"), F.add_months(date_lit(first), -1)).alias("month")  # all earlier ones as one
+    sums = [F.sum("amount").cast("decimal(38,4)").alias("amount"), F.sum("usd").cast("decimal(38,4)").alias("amount_usd")]
+    per_journal = posts.groupBy("journal_id", "currency", month).agg(*sums)
+    typed = per_journal.join(journals.select(F.col("id").alias("journal_id"), "type"), "journal_id", "left")
+    moves = typed.groupBy("currency", "month", F.coalesce("type", F.lit("UNKNOWN")).alias("line")).agg(F.sum("amount").cast("decimal(38,4)").alias("amount"), F.sum("amount_usd").cast("decimal(38,4)").alias("amount_usd"))
+
+    months = moves.groupBy("currency", "month").agg(*[F.sum(c).alias(c) for c in ("amount", "amount_usd")])
+    spine = months.groupBy("currency").agg(F.explode(F.sequence(F.min("month"), date_lit(last), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    so_far = Window.partitionBy("currency").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    grid = spine.join(months, ["currency", "month"], "left").withColumn("closing", F.sum("amount").over(so_far).cast("decimal(22,4)"))
+    before = F.expr("INTERVAL 1 MICROSECOND")
+    grid = book.attach(grid.withColumn("_end", F.to_timestamp(F.add_months("month", 1)) - before), "currency", "_end", {"_rate": "asof"})
+    grid = book.attach(grid.withColumn("_start", F.to_timestamp("month") - before), "currency", "_start", {"_old": "asof"})
+    opening = F.coalesce(F.lag("closing").over(Window.partitionBy("currency").orderBy("month")), F.lit(0)).cast("decimal(22,4)")
+    value = lambda balance, rate: F.round(F.col(balance) * F.col(rate), 4).cast("decimal(38,4)")
+    grid = grid.withColumn("opening", opening).withColumn("_o", value("opening", "_old")).withColumn("_c", value("closing", "_rate"))
+    moved = F.when(F.col("amount").isNull(), 0).otherwise(F.col("amount_usd"))
+    line = lambda name, amount, usd: F.struct(F.lit(name).alias("line"), amount.cast("decimal(38,4)").alias("amount"), usd.cast("decimal(38,4)").alias("amount_usd"))
+    standing = grid.select("currency", "month", F.inline(F.array(
+        line("OPENING", F.col("opening"), F.col("_o")), line("CLOSING", F.col("closing"), F.col("_c")), line("REVALUATION", F.lit(0), F.col("_c") - F.col("_o") - moved))))
+    return standing.unionByName(moves).filter(F.col("month") >= date_lit(first)).select("month", "currency", "line", "amount", "amount_usd")
+
+
 def transfer_overview(transfers: DataFrame, operations: DataFrame, users: DataFrame, book: RateBook) -> DataFrame:
     """One row per transfer with its operation, both parties and their tiers, and USD values."""
     live = live_operations(operations).select("id", "product", "side", "user_id", "counterparty_id", "transfer_id", "reverse_transfer_id")

@@ -9,6 +9,7 @@ from walletlake.functions.core import json_str, money, month_start, safe_ratio
 from walletlake.operators.quantiles import exact_quantiles
 from walletlake.operators.rates import RateBook
 from walletlake.operators.windows import running_sum
+from walletlake.session import use_checkpoints
 from walletlake.sources.tables import customer_postings, latest_card_rows, live_operations
 
 CRYPTO_ASSETS = ["BTC", "ETH", "USDC"]
@@ -267,7 +268,8 @@ def value_segments(users: DataFrame, volume: DataFrame) -> DataFrame:
     aside = (F.when(F.coalesce("is_deleted", F.lit(False)), "Invalid User")
              .when(F.col("tier") == "TIER_0", "Tier_0 User")
              .when(F.col("_v") == 0, "Non-activated User"))
-    v = v.withColumn("_aside", aside)
+    use_checkpoints(users.sparkSession)
+    v = v.withColumn("_aside", aside).checkpoint()  # read once for every quartile
     rest = v.filter(F.col("_aside").isNull())
     q = exact_quantiles(rest, [], "_v", [0.25, 0.75]).select("quantiles").scalar()
     q1, q3 = q[0], q[1]

@@ -49,3 +49,34 @@ def account_rings(links: DataFrame, kinds=("DEVICE", "INSTRUMENT")) -> DataFrame
     flagged = links.filter("kind = 'FLAG' AND removed_at IS NULL").select("user_id").distinct().withColumn("flagged", F.lit(1))
     sizes = rings.join(flagged, "user_id", "left").groupBy("ring_id").agg(F.count("*").alias("ring_size"), F.count("flagged").alias("n_flagged"))
     return rings.join(sizes, "ring_id").join(values, "ring_id").select("user_id", "ring_id", "ring_size", "n_shared_values", "n_flagged")
+
+
+def traced_payments(payments: DataFrame, links: DataFrame, within_days: int = 7) -> DataFrame:
+    """Every payment on a trail of money that left a flagged account, with the steps of the shortest trail that ends with it.
+
+    ``payments`` are settled payments that customers sent. A trail goes on with any payment that its last recipient sends later
+    and at most ``within_days`` days on. A round finds the payments one step further. Arrivals are summed up per source, account
+    and day before they meet payments: on the days between, any arrival will do; on the first and the last day only
+    the earliest and the latest one matter. So an account where many trails meet costs a row per day, not one
+    for every pair of an arrival and a payment. Rounds end when no trail gets longer, and are checkpointed.
+    """
+    use_checkpoints(payments.sparkSession)
+    sent = payments.select(F.col("user_id").alias("sender"), F.col("id").alias("operation_id"), F.col("counterparty_id").alias("recipient_id"),
+                           F.col("created_at").alias("paid_at"), "currency", "amount").checkpoint()
+    flagged = links.filter("kind = 'FLAG' AND removed_at IS NULL AND user_id IS NOT NULL").select(F.col("user_id").alias("source_id")).distinct()
+    columns = ["source_id", "operation_id", "recipient_id", "paid_at", "currency", "amount"]
+    newest = sent.join(flagged, F.col("sender") == F.col("source_id")).select(*columns, F.lit(1).alias("n_steps")).checkpoint()
+    found, step, span = newest, 1, F.expr(f"INTERVAL {within_days} DAYS")
+    while not newest.isEmpty():
+        step += 1
+        arrived = newest.filter("recipient_id IS NOT NULL").groupBy("source_id", F.col("recipient_id").alias("sender"), F.to_date("paid_at").alias("_day")).agg(F.min("paid_at").alias("_first"), F.max("paid_at").alias("_last"))
+        arrived = arrived.select("source_id", "sender", "_first", "_last", F.posexplode(F.sequence("_day", F.date_add("_day", within_days))).alias("_later", "_day"))
+        reach = arrived.groupBy("source_id", "sender", "_day").agg(
+            F.min(F.when(F.col("_later") == 0, F.col("_first"))).alias("_today"), F.max(F.when(F.col("_later") == within_days, F.col("_last"))).alias("_edge"),
+            F.bool_or(F.col("_later").between(1, within_days - 1)).alias("_between"))
+        on = (sent["sender"] == reach["sender"]) & (F.to_date("paid_at") == reach["_day"])
+        in_time = F.col("_between") | F.coalesce(F.col("_today") < F.col("paid_at"), F.lit(False)) | F.coalesce(F.col("paid_at") <= F.col("_edge") + span, F.lit(False))
+        further = sent.join(reach, on).filter(in_time).select(*columns, F.lit(step).alias("n_steps"))
+        newest = further.join(found.select("source_id", "operation_id"), ["source_id", "operation_id"], "left_anti").select(*columns, "n_steps").checkpoint()
+        found = found.union(newest)
+    return found.select("source_id", "operation_id", F.col("n_steps").cast("bigint"), "recipient_id", "paid_at", "currency", "amount")

@@ -11,7 +11,7 @@ from walletlake.functions.core import month_start, row_digest, ts_lit
 from walletlake.operators.finance import HIGH_VALUE_SEGMENTS
 from walletlake.operators.rates import RateBook
 from walletlake.operators.windows import MICROS_PER_DAY, sample_per_group
-from walletlake.sources.tables import latest_card_rows, live_operations, not_true, settled_payments
+from walletlake.sources.tables import HOUSE_PREFIX, latest_card_rows, live_operations, not_true, settled_payments
 
 
 def _external(users: DataFrame) -> DataFrame:
@@ -272,3 +272,84 @@ def calendar(days: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
     closed = holidays.groupBy(F.col("date").alias("_hd")).agg(F.array_sort(F.collect_set("market")).alias("_m"))
     out = out.join(closed, F.col("date") == F.col("_hd"), "left")
     return out.withColumn("holiday_markets", F.coalesce("_m", F.array().cast("array<string>"))).drop("_hd", "_m")
+
+
+# Cohort periods and the days of one step of age in each.
+GRANULARITIES = {"WEEK": 7, "MONTH": 30, "QUARTER": 90}
+TRAITS = ["is_admin", "is_internal", "is_business", "is_deleted", "is_blocked", "is_valid", "primary_currency", "tier", "acquisition"]
+
+
+def retention_by_traits(users: DataFrame, dimension: DataFrame, invalid: DataFrame, operations: DataFrame, margins: DataFrame,
+                        as_of: dt.datetime) -> DataFrame:
+    """Weekly, monthly and quarterly signup cohorts by user traits: size, active users at each age, and their margin.
+
+    ``dimension`` is the user dimension, ``invalid`` names users judged invalid, ``margins`` holds ``user_id`` and ``margin_usd``. Users are
+    active through settled operations not reversed, on either side, from signup until ``as_of``. All granularities come
+    from one pass over users and one over their activity: a user's active ages are made distinct first, then both are
+    rolled up together, so that no join has to match traits that may be NULL.
+    """
+    cut = ts_lit(as_of)
+    marks = dimension.select("user_id", "acquisition", "is_blocked", "is_deleted")
+    u = users.filter(F.col("created_at") < cut).withColumnRenamed("id", "user_id").drop("is_deleted").join(marks, "user_id")
+    u = u.join(invalid.select("user_id", F.lit(False).alias("_ok")), "user_id", "left").join(margins, "user_id", "left")
+    u = u.select("user_id", "created_at", F.coalesce("_ok", F.lit(True)).alias("is_valid"), F.coalesce(F.col("margin_usd").cast("double"), F.lit(0.0)).alias("margin"),
+                 *[t for t in TRAITS if t != "is_valid"])
+    steps = F.explode(F.array(*[F.struct(F.lit(g).alias("granularity"), F.to_date(F.date_trunc(g, "created_at")).alias("cohort"), F.lit(days).alias("days"))
+                                for g, days in GRANULARITIES.items()]))
+    age = lambda start, end: F.floor((F.unix_micros(end) - F.unix_micros(start)) / (F.col("days") * MICROS_PER_DAY)).cast("int")
+
+    group = ["granularity", "cohort", *TRAITS]
+    sizes = u.withColumn("_s", steps).select("*", "_s.*").groupBy(*group, "days").agg(F.count("*").alias("size"), F.sum("margin").alias("margin"))
+    sizes = sizes.withColumn("age", F.explode(F.sequence(F.lit(0), age(F.to_timestamp("cohort"), cut)))).select(*group, "age", "size", "margin", F.lit(0).alias("active"), F.lit(0.0).alias("active_margin"))
+
+    settled = live_operations(operations).filter((F.col("status") == "SETTLED") & F.col("reverse_transfer_id").isNull() & (F.col("updated_at") < cut))
+    seen = settled.select(F.explode(F.array_distinct(F.array("user_id", "counterparty_id"))).alias("user_id"), "updated_at").filter("user_id IS NOT NULL")
+    ages = seen.join(u.select("user_id", "created_at"), "user_id").filter("updated_at >= created_at").withColumn("_s", steps).select("*", "_s.*")
+    ages = ages.select("user_id", "granularity", "cohort", age("created_at", "updated_at").alias("age")).distinct()
+    active = ages.join(u, "user_id").groupBy(*group, "age").agg(F.count("*").alias("active"), F.sum("margin").alias("active_margin"))
+    rows = sizes.unionByName(active.withColumns({"size": F.lit(0), "margin": F.lit(0.0)})).groupBy(*group, "age").agg(
+        F.sum("size").alias("cohort_size"), F.sum("active").alias("active_users"), F.sum("margin").alias("margin_usd"), F.sum("active_margin").alias("active_margin_usd"))
+    return rows.select(*group, "age", "cohort_size", "active_users", "margin_usd", "active_margin_usd")
+
+
+def referral_graph_nodes(users: DataFrame, dimension: DataFrame, links: DataFrame, operations: DataFrame, volume: DataFrame, book: RateBook) -> DataFrame:
+    """Everyone who referred or was referred, house accounts aside: names, the referral bonuses paid to them, their lifetime
+    volume (``volume``), and whether their selfie resembled another user's. What a user never had is 0."""
+    referrals = links.filter("kind = 'REFERRAL'")
+    nodes = referrals.select(F.explode(F.array("user_id", "other_user_id")).alias("id")).distinct()
+    u = users.filter(~F.col("id").startswith(HOUSE_PREFIX)).join(nodes, "id", "left_semi").select(F.col("id").alias("user_id"), "primary_currency", "created_at")
+    bonuses = live_operations(operations).filter("product = 'REFERRAL_BONUS' AND status = 'SETTLED' AND reverse_transfer_id IS NULL")
+    bonuses = book.usd(bonuses, "amount", "currency", "created_at", "usd").groupBy("user_id").agg(F.count("*").alias("n_payouts"), F.sum("usd").alias("payout_usd"))
+    similar = links.filter("kind = 'SELFIE_MATCH' AND user_id IS NOT NULL").select("user_id", F.lit(True).alias("has_similar_selfie")).distinct()
+    for side in (dimension.select("user_id", "first_name", "last_name"), bonuses, volume, similar):
+        u = u.join(side, "user_id", "left")
+    amount = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(18,4)").alias(c)
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return u.select("user_id", "first_name", "last_name", "primary_currency", "created_at", count("n_payouts"), *map(amount, ["payout_usd", "total_usd", "reward_usd", "non_reward_usd"]),
+                    count("n_journals"), F.coalesce("has_similar_selfie", F.lit(False)).alias("has_similar_selfie"))
+
+
+# 2 to this power of counters in each sketch of distinct users: a standard error of 0.8 percent.
+SKETCH_SIZE = 14
+
+
+def hourly_user_sketches(events: DataFrame) -> DataFrame:
+    """A mergeable sketch of the distinct users of every hour and event type, and the latest upload it has seen."""
+    known = events.filter(F.col("user_id").isNotNull() & F.col("client_event_time").isNotNull())
+    return known.groupBy(F.date_trunc("hour", "client_event_time").alias("hour"), "event_type").agg(
+        F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("users"), F.max("server_upload_time").alias("uploaded"))
+
+
+def merge_user_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per hour and event type. Events that went into several sketches count once."""
+    return sketches.groupBy("hour", "event_type").agg(F.hll_union_agg("users").alias("users"), F.max("uploaded").alias("uploaded"))
+
+
+def active_users_by_span(sketches: DataFrame) -> DataFrame:
+    """Distinct users per UTC day, week from Monday and month, for each event type and (type NULL) for all together, estimated
+    from hourly sketches."""
+    spans = F.explode(F.array(*[F.struct(F.lit(s).alias("span"), F.to_date(F.date_trunc(s, "hour")).alias("first_day")) for s in ("DAY", "WEEK", "MONTH")]))
+    types = F.explode(F.array_distinct(F.array("event_type", F.lit(None))))
+    rows = sketches.select("users", "hour", types.alias("event_type")).select("users", "event_type", spans.alias("s"))
+    return rows.groupBy("s.span", "s.first_day", "event_type").agg(F.hll_sketch_estimate(F.hll_union_agg("users")).cast("double").alias("n_users")) \
+        .select("span", "first_day", "event_type", "n_users")

@@ -39,6 +39,18 @@ def running_sum(df: DataFrame, keys: list[str], ts: str, value: str | Column, na
     return out.drop("_rs_bucket", "_rs_v", "_rs_carry")
 
 
+def running_max_before(df: DataFrame, keys: list[str], ts: str, value: str, name: str, tie_cols: list[str]) -> DataFrame:
+    """Greatest ``value`` among the rows of the same key before each row in (ts, tie_cols) order, NULL on the key's
+    first row; split by day like ``running_sum``."""
+    base = df.withColumn("_rm_b", F.to_date(F.col(ts)))
+    days = base.groupBy(*keys, "_rm_b").agg(F.max(value).alias("_rm_day"))
+    earlier = Window.partitionBy(*keys).orderBy("_rm_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = days.withColumn("_rm_carry", F.max("_rm_day").over(earlier)).drop("_rm_day")
+    same_day = Window.partitionBy(*keys, "_rm_b").orderBy(ts, *tie_cols).rowsBetween(Window.unboundedPreceding, -1)
+    out = base.join(carry, [*keys, "_rm_b"], "left").withColumn(name, F.greatest(F.max(value).over(same_day), "_rm_carry"))
+    return out.drop("_rm_b", "_rm_carry")
+
+
 def previous_row(df: DataFrame, keys: list[str], ts: str, tie_cols: list[str], name: str) -> DataFrame:
     """Add ``name`` = struct(ts, *tie_cols) of the previous row of the same key in (ts,
     tie_cols) order, NULL on the key's first row.

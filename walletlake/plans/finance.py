@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlake.operators import finance as ops
+from walletlake.operators import gains
 from walletlake.plans.common import rate_book, tables
 
 
@@ -76,3 +77,9 @@ def value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users segmented by lifetime volume quartiles and outlier fences."""
     t = tables(spark, data_dir)
     return ops.value_segments(t.users, ops.lifetime_volume(t.operations, rate_book(t)))
+
+
+def crypto_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Realised gain or loss of every crypto sale, for tax statements."""
+    t = tables(spark, data_dir)
+    return gains.crypto_gains(gains.crypto_trades(t.operations, t.transfers, t.assets, rate_book(t)))

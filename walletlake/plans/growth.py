@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.operators import finance
+from walletlake.operators import features, finance, identity
 from walletlake.operators import growth as ops
+from walletlake.plans import margins
 from walletlake.plans.common import AS_OF, rate_book, tables
 
 
@@ -96,3 +97,17 @@ def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day dimension over the span of ledger activity (no market holidays are landed)."""
     entries = tables(spark, data_dir).ledger_entries
     return ops.calendar(entries.select(F.to_date("timestamp").alias("day")))
+
+
+def retention_by_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly, monthly and quarterly cohorts by traits, with the lifetime margin of their users."""
+    t = tables(spark, data_dir)
+    return ops.retention_by_traits(t.users, features.user_dimension(t.users, t.identity_links), identity.invalid_users(t.users, t.identity_links, t.operations, AS_OF),
+                                   t.operations, margins.user_margins(spark, t), AS_OF)
+
+
+def referral_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users of the referral graph, with payouts and volume."""
+    t = tables(spark, data_dir)
+    return ops.referral_graph_nodes(t.users, features.user_dimension(t.users, t.identity_links), t.identity_links, t.operations,
+                                    finance.lifetime_volume(t.operations, rate_book(t)), rate_book(t))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walletlake.operators import finance
 from walletlake.operators import margins as ops
 from walletlake.plans.common import rate_book, tables
+from walletlake.sources.tables import Tables, current_operations
 
 
 def _revenue(spark, t):
@@ -23,6 +25,12 @@ def _margin(spark, t):
     return ops.contribution_margin(_revenue(spark, t), _costs(spark, t), volume)
 
 
+def user_margins(spark: SparkSession, t: Tables) -> DataFrame:
+    """Lifetime contribution margin of each user, from all their operations and card transactions."""
+    owners = current_operations(t.operations).select(F.col("id").alias("source_id"), "user_id").union(t.card_transactions.select("id", "user_id"))
+    return _margin(spark, t).join(owners, "source_id").groupBy("user_id").agg(F.sum("total_cm_usd").alias("margin_usd"))
+
+
 def revenue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All revenue streams in one schema with local and USD amounts."""
     return _revenue(spark, tables(spark, data_dir))

@@ -6,8 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from walletlake.operators import graphs
 from walletlake.operators import monitoring as ops
 from walletlake.plans.common import rate_book, tables
+from walletlake.sources.tables import is_house, settled_payments
 
 
 def pass_through_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +100,9 @@ def third_party_trade_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments funding trades, or sales funding payments, within a day."""
     t = tables(spark, data_dir)
     return ops.third_party_trade_alerts(t.operations, rate_book(t))
+
+
+def traced_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments on the trails of money that left flagged accounts."""
+    t = tables(spark, data_dir)
+    return graphs.traced_payments(settled_payments(t.operations).filter(~is_house("user_id")), t.identity_links)

@@ -21,8 +21,9 @@ from walletlake.operators import features, finance, growth
 from walletlake.operators import ledger as ledger_ops
 from walletlake.operators import reports
 from walletlake.operators.balances import wallet_balances as wallet_balance_rows
+from walletlake.plans import closing
 from walletlake.plans.common import rate_book, tables
-from walletlake.sources.sinks import VersionedTable, publish_version, table_root
+from walletlake.sources.sinks import VersionedTable, changed_since, publish_version, table_root
 
 VALID_TIERS = ["TIER_0", "TIER_1", "TIER_2", "TIER_3", "UNVERIFIED"]
 
@@ -89,6 +90,12 @@ def wallet_balances(spark: SparkSession, data_dir: str) -> DataFrame:
                            ["user_id", "currency"])
 
 
+def daily_customer_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of money owed to customers per day and currency, refreshed whole."""
+    return publish_version(published_table(spark, data_dir, "daily_customer_funds"), closing.daily_customer_funds(spark, data_dir),
+                           "daily_customer_funds", ["day", "currency"], {"owed not negative": F.col("owed") < 0, "overdrawn not positive": F.col("overdrawn") > 0})
+
+
 def collapse_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfer-level table; checks transfer id is unique."""
     t = tables(spark, data_dir)
@@ -152,3 +159,16 @@ def event_rollup_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = stored.join(counts, "hour", "left_anti").unionByName(rows)
     out = publish_version(table, rows, "event_rollup_hourly", ["hour", "event_type", "os", "app_version"])
     return out.drop("hour_rows")
+
+
+def active_users_by_span(spark: SparkSession, data_dir: str, lookback: str = "1 DAY") -> DataFrame:
+    """Active users per day, week and month, from a table of hourly sketches that is kept up to date.
+
+    A rerun reads only events uploaded since ``lookback`` before the latest upload that the table has seen, however long ago
+    they happened, and merges them into their hours. Sketches count a user once however often they are added."""
+    table, events = published_table(spark, data_dir, "active_users_hourly"), tables(spark, data_dir).app_events
+    stored = table.read()
+    sketches = growth.hourly_user_sketches(changed_since(events, stored, "server_upload_time", lookback, mark="uploaded"))
+    if stored is not None:
+        sketches = growth.merge_user_sketches(stored.unionByName(sketches))
+    return growth.active_users_by_span(publish_version(table, sketches, "active_users_hourly", ["hour", "event_type"]))

@@ -135,19 +135,20 @@ def publish(df: DataFrame, path: str, cluster_by: list[str] | None = None,
 
 
 def changed_since(source: DataFrame, target: DataFrame | None, ts: str,
-                  lookback: str | None = None, inclusive: bool = True) -> DataFrame:
+                  lookback: str | None = None, inclusive: bool = True, mark: str | None = None) -> DataFrame:
     """Rows of ``source`` at or after the stored maximum of ``ts`` minus ``lookback`` (an
-    interval literal such as '12 HOURS'). An empty or missing target selects everything.
+    interval literal such as '12 HOURS'). An empty or missing target selects everything. ``mark`` is
+    the target's column that holds the maximum, if named otherwise.
 
     The mark is a scalar subquery evaluated once by Spark; nothing is collected to the driver.
     """
     if target is None:
         return source
-    mark = target.agg(F.max(ts)).scalar()
+    since = target.agg(F.max(mark or ts)).scalar()
     if lookback:
-        mark = mark - F.expr(f"INTERVAL {lookback}")
-    cond = (F.col(ts) >= mark) if inclusive else (F.col(ts) > mark)
-    return source.filter(mark.isNull() | cond)
+        since = since - F.expr(f"INTERVAL {lookback}")
+    cond = (F.col(ts) >= since) if inclusive else (F.col(ts) > since)
+    return source.filter(since.isNull() | cond)
 
 
 def upsert(target: DataFrame | None, delta: DataFrame, key: list[str]) -> DataFrame:
