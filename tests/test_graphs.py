@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.test_cases import T
 from walletlake.operators.graphs import account_rings, connected_components, traced_payments
+from walletlake.operators.identity import shared_identifiers
 
 LINKS = "kind string, user_id string, value string, removed_at timestamp"
 
@@ -71,3 +72,26 @@ def test_trails_match_brute_force(spark):
     got = {(r["source_id"], r["operation_id"]): r["n_steps"] for r in traced_payments(sent, flags).collect()}
     expected = slow_trails(payments, ["F", "u1", "u2"])
     assert got == expected and got["F", "x2"] == 2 and ("F", "x3") not in got and max(got.values()) == 4
+
+
+def test_sharers_are_counted_alike_whatever_is_a_crowd(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice(["DEVICE", "INSTRUMENT"]), f"u{rng.randrange(80)}", f"v{int(rng.random() ** 3 * 60)}", None) for _ in range(500)]
+    held = {(k, u, v) for k, u, v, _ in rows}
+    expected = {}
+    for kind, user in {(k, u) for k, u, _ in held}:
+        mine = {v for k, u, v in held if (k, u) == (kind, user)}
+        others = [(u, v) for k, u, v in held if k == kind and u != user and v in mine]
+        if others:
+            expected[user, kind] = (len({u for u, _ in others}), len({v for _, v in others}))
+    for crowd in (1, 5, 1000):
+        got = shared_identifiers(spark.createDataFrame(rows, LINKS), crowd=crowd).collect()
+        assert {(r["user_id"], r["kind"]): tuple(r)[2:] for r in got} == expected and len(got) == len(expected)
+
+
+def test_a_crowd_makes_no_pairs(spark):
+    """A hundred thousand users of one device, each sharing another one with a friend."""
+    hot = spark.range(100_000).selectExpr("'DEVICE' kind", "concat('u', id) user_id", "'hot' value", "CAST(NULL AS TIMESTAMP) removed_at")
+    friends = spark.range(100_000).selectExpr("'DEVICE' kind", "concat('u', id) user_id", "concat('d', id div 2) value", "CAST(NULL AS TIMESTAMP) removed_at")
+    row = shared_identifiers(hot.union(friends)).agg(F.count("*"), F.min("n_other_users"), F.max("n_other_users"), F.min("n_shared_values")).first()
+    assert tuple(row) == (100_000, 99_999, 99_999, 2)

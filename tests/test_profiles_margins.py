@@ -273,9 +273,9 @@ def test_support_metrics_per_conversation(spark):
     ])
     out = {r["conv_id"]: r for r in profiles.support_metrics(conv).collect()}
     assert (out[1]["n_turns"], out[1]["n_user_turns"], out[1]["n_agent_turns"]) == (4, 2, 1)
-    assert out[1]["latest_state"] == "WAITING_ON_USER" and out[1]["minutes_to_first_reply"] == 2.0
-    assert out[1]["minutes_to_close"] == 2.0
-    assert out[2]["latest_state"] == "WAITING_ON_AGENT" and out[2]["minutes_to_first_reply"] is None
+    assert out[1]["latest_state"] == "WAITING_ON_USER" and out[1]["turns_to_first_reply"] == 2
+    assert out[1]["turns_to_close"] == 2
+    assert out[2]["latest_state"] == "WAITING_ON_AGENT" and out[2]["turns_to_first_reply"] is None
 
 
 # -- margins ------------------------------------------------------------------------------------------------

@@ -55,6 +55,13 @@ def reviewed_alerts(feedback: DataFrame) -> DataFrame:
         F.min(F.when(done, decided_at)).alias("first_decision_at"))
 
 
+def alert_history_latest(feedback: DataFrame) -> DataFrame:
+    """The latest alert sent per user and rule, as the case tool holds it, and how many there were."""
+    alerts = reviewed_alerts(feedback).filter("user_id IS NOT NULL AND rule IS NOT NULL")
+    latest = F.max_by(F.struct("triggered_at", "alert_id", "decided", "reported"), F.struct("triggered_at", "alert_id"))
+    return alerts.groupBy("rule", "user_id").agg(latest.alias("a"), F.count("*").alias("n_alerts")).select("rule", "user_id", "a.*", "n_alerts")
+
+
 def reported_users(feedback: DataFrame) -> DataFrame:
     """Users about whom any delivery holds a completed review with the decision to file a report."""
     reviews = feedback.filter(_problem().isNull()).select("user_id", F.explode(F.from_json("feedback", _DELIVERY)["case"]["reviews"]).alias("review"))

@@ -99,33 +99,35 @@ def referrer_ip_clusters(links: DataFrame) -> DataFrame:
                        (-F.col("_b.neg")).cast("bigint").alias("largest_cluster"))
 
 
-def shared_identifiers(links: DataFrame, kinds=("DEVICE", "INSTRUMENT")) -> DataFrame:
+def shared_identifiers(links: DataFrame, kinds=("DEVICE", "INSTRUMENT"), crowd: int = 1000) -> DataFrame:
     """Users sharing a device or instrument with others: how many others and how many of
     their values are shared.
 
-    A user holding one value of a kind gets its count from that value's holder count, with
-    no pairing. Only users holding several shared values are paired with co-holders (to
-    count distinct others across values), so a value held by a crowd of single-value users
-    never expands into all pairs.
+    A user holding one shared value gets its count from that value's holder count. For users of several, co-holders
+    are paired only on values with up to ``crowd`` holders. Users of more crowded values are grouped by the set of
+    crowded values that they hold, and whole groups are counted: two users meet in a crowd if
+    their groups have a value in common. Pairs of users who do are left out, so nobody counts twice.
     """
     ids = links.filter(F.col("kind").isin(*kinds) & F.col("user_id").isNotNull()) \
         .select("user_id", "kind", "value").distinct()
-    holders = ids.groupBy("kind", "value").agg(F.count("*").alias("_h"))
-    ids = ids.join(holders, ["kind", "value"])
-    shared = ids.filter(F.col("_h") > 1)
-    per_user = shared.groupBy("user_id", "kind").agg(
-        F.count("*").alias("n_shared_values"), F.sum(F.col("_h") - 1).alias("_upper"))
-    single = per_user.filter(F.col("n_shared_values") == 1) \
-        .select("user_id", "kind", F.col("_upper").alias("n_other_users"), "n_shared_values")
-    multi_users = per_user.filter(F.col("n_shared_values") > 1).select("user_id", "kind", "n_shared_values")
-    multi = shared.join(multi_users.select("user_id", "kind"), ["user_id", "kind"])
-    co = shared.select(F.col("user_id").alias("_other"), "kind", "value")
-    pairs = multi.join(co, ["kind", "value"]).filter(F.col("_other") != F.col("user_id"))
-    multi_counts = pairs.groupBy("user_id", "kind").agg(F.count_distinct("_other").alias("n_other_users"))
-    multi_out = multi_users.join(multi_counts, ["user_id", "kind"]).select(
-        "user_id", "kind", "n_other_users", "n_shared_values")
-    return single.unionByName(multi_out).select(
-        "user_id", "kind", F.col("n_other_users").cast("bigint"), F.col("n_shared_values").cast("bigint"))
+    holders = ids.groupBy("kind", "value").agg(F.count("*").alias("_h")).filter(F.col("_h") > 1)
+    shared = ids.join(holders, ["kind", "value"])
+    crowded = F.col("_h") > crowd
+    users = shared.groupBy("user_id", "kind").agg(F.count("*").alias("n_shared_values"), F.sum(F.col("_h") - 1).alias("_single"),
+                                                  F.array_sort(F.collect_list(F.when(crowded, F.col("value")))).alias("_crowds"))
+    groups = users.filter(F.size("_crowds") > 0).groupBy("kind", "_crowds").agg(F.count("*").alias("_members"))
+    by_value = groups.select("kind", F.col("_crowds").alias("_theirs"), "_members", F.explode("_crowds").alias("value"))
+    met = groups.select("kind", "_crowds", F.explode("_crowds").alias("value")).join(by_value, ["kind", "value"]) \
+        .select("kind", "_crowds", "_theirs", "_members").distinct().groupBy("kind", "_crowds").agg((F.sum("_members") - 1).alias("_in_crowds"))
+
+    small = shared.filter(~crowded).select("user_id", "kind", "value").join(users, ["user_id", "kind"])
+    others = small.select("kind", "value", F.col("user_id").alias("_other"), F.col("_crowds").alias("_theirs"))
+    pairs = small.filter("n_shared_values > 1").join(others, ["kind", "value"]).filter((F.col("_other") != F.col("user_id")) & ~F.arrays_overlap("_crowds", "_theirs"))
+    paired = pairs.groupBy("user_id", "kind").agg(F.count_distinct("_other").alias("_paired"))
+    out = users.join(met, ["kind", "_crowds"], "left").join(paired, ["user_id", "kind"], "left")
+    several = F.coalesce("_in_crowds", F.lit(0)) + F.coalesce("_paired", F.lit(0))
+    return out.select("user_id", "kind", F.when(F.col("n_shared_values") == 1, F.col("_single")).otherwise(several).cast("bigint").alias("n_other_users"),
+                      F.col("n_shared_values").cast("bigint").alias("n_shared_values"))
 
 
 def latest_selfie_match(links: DataFrame) -> DataFrame:

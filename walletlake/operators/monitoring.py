@@ -35,12 +35,8 @@ def _first_crossing(rows: DataFrame, keys: list[str], total: str, value: str,
     holds, plus the ids of every row up to and including it (the rows whose total before
     themselves still satisfied ``before_crossing``)."""
     prev = F.col(total) - F.col(value)
-    return (rows.groupBy(*keys)
-            .agg(F.min(F.when(crossed(F.col(total)), F.struct("created_at", "id", F.col(total).alias("t"))))
-                 .alias("_x"),
-                 F.array_sort(F.collect_list(F.when(before_crossing(prev), F.col("id").cast("string"))))
-                 .alias("txn_ids"))
-            .filter(F.col("_x").isNotNull()))
+    hits = rows.filter(crossed(F.col(total))).groupBy(*keys).agg(F.min(F.struct("created_at", "id", F.col(total).alias("t"))).alias("_x"))
+    return _with_ids(hits, rows.filter(before_crossing(prev)), keys)
 
 
 def _with_ids(groups: DataFrame, rows: DataFrame, keys: list[str], id_col: str = "id") -> DataFrame:

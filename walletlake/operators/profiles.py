@@ -376,9 +376,10 @@ def attribute_acquisition(users: DataFrame, links: DataFrame) -> DataFrame:
 AD_SET = ["ad_partner", "campaign", "ad_set_name"]
 
 
-def acquisition_costs(records: DataFrame, users: DataFrame, operations: DataFrame, book: RateBook) -> DataFrame:
-    """Spend, installs and signups per ad set and day. Referral bonuses make a partner ``Referral`` of their own. An
-    install counts once per device, for its earliest record; a signup is an install whose user exists."""
+def acquisition_costs(records: DataFrame, users: DataFrame, links: DataFrame, operations: DataFrame, book: RateBook) -> DataFrame:
+    """Spend, installs and signups per ad set and day. Referrals are a partner ``Referral`` of their own: its spend is the
+    bonuses paid, and installs of referred users count for it, not for the ad they came through. An install
+    counts once per device, for its earliest record; a signup is an install whose user exists."""
     day = lambda c: F.to_date(c).alias("day")
     spend = records.filter(F.col("kind") == "COST").groupBy(*AD_SET, day("occurred_at")).agg(F.sum("cost_usd").alias("spend"))
     bonus = finance.settled_unreversed(operations).filter(F.col("product") == "REFERRAL_BONUS")
@@ -387,6 +388,10 @@ def acquisition_costs(records: DataFrame, users: DataFrame, operations: DataFram
     first = records.filter((F.col("kind") == "INSTALL") & F.col("device_id").isNotNull()).groupBy("device_id").agg(
         F.min(F.struct("occurred_at", "id", "user_id", *AD_SET)).alias("i")).select("i.*")
     known = users.filter(~F.coalesce("is_internal", F.lit(False))).select(F.col("id").alias("_u"))
+    referred = links.filter("kind = 'REFERRAL' AND other_user_id IS NOT NULL").select(F.col("other_user_id").alias("_r")).distinct()
+    first = first.join(referred, F.col("user_id") == F.col("_r"), "left")
+    own = F.col("_r").isNull()
+    first = first.withColumns({c: F.when(own, F.col(c)).otherwise(F.lit("Referral") if c == "ad_partner" else F.lit(None)) for c in AD_SET})
     installs = first.join(known, F.col("user_id") == F.col("_u"), "left").groupBy(*AD_SET, day("occurred_at")).agg(
         F.count("*").alias("installs"), F.count_distinct("_u").alias("signups"))
     rows = spend.union(referral).select("*", F.lit(0).alias("installs"), F.lit(0).alias("signups")).unionByName(installs.withColumn("spend", F.lit(0)))
@@ -437,9 +442,9 @@ def status_feeds(operations: DataFrame, transfers: DataFrame, always_on: str = "
     return rows.unionByName(pad)
 
 
-def support_metrics(conversations: DataFrame, minutes_per_turn: float = 1.0) -> DataFrame:
-    """Per conversation: turns by author, the latest state, and minutes (turn positions at a
-    fixed pace) to the first agent reply and to the close (last agent turn)."""
+def support_metrics(conversations: DataFrame) -> DataFrame:
+    """Per conversation: turns by author, the latest state, and the turns from the user's first one to the first
+    agent reply and to the close (an agent's turn that nobody answered). The feed holds no times."""
     c = conversations.filter(F.col("conv_id").isNotNull())
     agent = F.col("role") == "assistant"
     agg = c.groupBy("conv_id").agg(
@@ -450,9 +455,8 @@ def support_metrics(conversations: DataFrame, minutes_per_turn: float = 1.0) ->
     state = F.when(F.col("_last.role") == "assistant", "WAITING_ON_USER").when(F.col("_last.role") == "user", "WAITING_ON_AGENT") \
         .otherwise("OPEN")
     return agg.select("conv_id", "n_turns", "n_user_turns", "n_agent_turns", "n_system_turns", state.alias("latest_state"),
-                      ((F.col("_first_agent") - F.col("_first_user")) * minutes_per_turn).cast("double").alias("minutes_to_first_reply"),
-                      F.when(F.col("_last.role") == "assistant", (F.col("_last.turn") - F.col("_first_user")) * minutes_per_turn)
-                      .cast("double").alias("minutes_to_close"))
+                      (F.col("_first_agent") - F.col("_first_user")).alias("turns_to_first_reply"),
+                      F.when(F.col("_last.role") == "assistant", F.col("_last.turn") - F.col("_first_user")).alias("turns_to_close"))
 
 
 def all_alerts(operations: DataFrame, entries: DataFrame, cards: DataFrame, book: RateBook) -> list[DataFrame]:

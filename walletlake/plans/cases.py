@@ -25,6 +25,11 @@ def alert_rule_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.alert_rule_outcomes(feedback)
 
 
+def alert_history_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest alert per user and rule that went to the case tool."""
+    return ops.alert_history_latest(tables(spark, data_dir).case_feedback)
+
+
 def every_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rule``, ``user_id``, ``triggered_at`` and ``txn_ids`` of all monitoring rules."""
     t = tables(spark, data_dir)

@@ -53,12 +53,6 @@ def risk_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.risk_register(t.identity_links, t.users, t.operations, AS_OF)
 
 
-def alert_history_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest alert per user and rule across all monitoring rules."""
-    t = tables(spark, data_dir)
-    return ops.alert_history_latest(ops.all_alerts(t.operations, t.ledger_entries, t.card_transactions, rate_book(t)))
-
-
 def subject_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One case file per alerted user."""
     t = tables(spark, data_dir)
@@ -101,7 +95,7 @@ def attribute_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
 def acquisition_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad and referral spend against installs and signups per ad set and day."""
     t = tables(spark, data_dir)
-    return ops.acquisition_costs(t.acquisition_records, t.users, t.operations, rate_book(t))
+    return ops.acquisition_costs(t.acquisition_records, t.users, t.identity_links, t.operations, rate_book(t))
 
 
 def segment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +116,7 @@ def status_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def support_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per conversation: turns by author, state and reply and close times."""
+    """Per conversation: turns by author, state, and turns until the first reply and the close."""
     return ops.support_metrics(tables(spark, data_dir).conversations)
 
 
