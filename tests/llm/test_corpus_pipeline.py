@@ -38,3 +38,19 @@ def test_runs_on_tables(spark, data_root):
     for folder in ("sf0.001", "odd"):
         out = run(spark, os.path.join(data_root, folder))
         assert out.count() > 0 and {"doc_id", "start", "length", "ids", "sequence_id", "offset"} <= set(out.columns)
+
+
+def test_columns_of_the_same_names_come_through(spark, tmp_path):
+    """Documents with columns named like those the stages make, and without ``n_chars``; also none at all."""
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) + (" vilezum vilezum" if i % 4 == 0 else ""), f"g{i}", f"s{i}", -i, f"h{i}", f"i{i}", f"c{i}") for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, grade string, Severity string, n_words long, n_hit string, items string, contaminated string")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(0, 80)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "none of these words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    now = docs
+    for _, stage in STAGES[:-1]:
+        now = stage(spark, now, str(tmp_path)).cache()
+        assert now.columns == docs.columns
+    assert {tuple(r) for r in now.collect()} == {r for r in rows if r[0] % 4}
+    for _, stage in STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0

@@ -72,3 +72,9 @@ def test_other_columns_survive_and_untouched_texts_stay(spark):
     assert got[3]["text"] == "a\n b" and got[3]["n_words"] == 2 and got[2]["rest"] is None and got[1]["rest"] == "x"
     assert remove_repeated_passages(docs.limit(0)).count() == 0
     assert remove_repeated_passages(docs).columns == ["doc_id", "text", "rest", "n_words", "n_removed"]
+
+
+def test_names_that_differ_only_in_case(spark):
+    docs = spark.createDataFrame([(1, "a b", 7)], "doc_id long, Text string, N_words long")
+    assert remove_repeated_passages(docs).columns == ["doc_id", "Text", "N_words", "n_removed"]
+    assert tuple(remove_repeated_passages(docs).first()) == (1, "a b", 2, 0)

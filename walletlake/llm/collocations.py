@@ -26,7 +26,7 @@ from walletlake.llm.frames import stored, utf8
 
 _BREAKS = ts.byte_class(*[(ord(c), ord(c)) for c in ".,;:!?"], (0x0A, 0x0D))
 _WORD = ~_BREAKS & ~ts.byte_class((0x20, 0x20), (0x09, 0x09))
-_SLICE = 4 << 20
+_SLICE = 2 << 20
 _ROWS = 1 << 17
 _BLOCK_BITS = 19
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -74,6 +74,7 @@ class _Slice:
 def _slices(batch: pa.RecordBatch) -> Iterator[_Slice]:
     for row, data, offsets in ts.text_slices(batch.column(1), _SLICE):
         yield _Slice(ts.LOWER[data], offsets, batch.column(0).slice(row, len(offsets) - 1))
+    pa.default_memory_pool().release_unused()
 
 
 def _places(hashes: np.ndarray, n: int, bits: int) -> np.ndarray:

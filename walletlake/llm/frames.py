@@ -3,25 +3,19 @@ keeping intermediate tables where every executor can read them."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.session import checkpoint_dir
+from walletlake.session import use_checkpoints
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints, as Spark should see it. Where none is
-    set (a single machine), a new temporary folder becomes the session's."""
-    folder = checkpoint_dir(spark)
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="walletlake-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    """The folder that all executors share, as Spark should see it; checkpoints go there too."""
+    use_checkpoints(spark)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -38,21 +32,27 @@ def utf8(text: str | Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit("")).cast("binary")
 
 
+def _others(columns: list[str], replaced: list[str]) -> list[str]:
+    names = {c.lower() for c in replaced}
+    return [c for c in columns if c.lower() not in names]
+
+
 def carried(docs: DataFrame, replaced: list[str]) -> Column:
     """All columns of ``docs`` but the replaced ones as one struct, so that no name of the
-    caller's can clash with those an operator works with."""
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in replaced]
+    caller's can clash with those an operator works with. Like Spark, this takes names that differ only in case as one."""
+    kept = [F.col(f"`{c}`") for c in _others(docs.columns, replaced)]
     return F.struct(*kept) if kept else F.struct(F.lit(True).alias("_"))
 
 
 def text_within(rest: pa.StructArray, columns: list[str], text_col: str, replaced: list[str]) -> pa.Array:
     """The texts in a column made by ``carried``, for operators that read texts and return them unchanged; a null text
     has no bytes."""
-    return rest.field([c for c in columns if c not in replaced].index(text_col))
+    return rest.field([c.lower() for c in _others(columns, replaced)].index(text_col.lower()))
 
 
 def unpacked(df: DataFrame, docs: DataFrame, replaced: dict[str, str]) -> DataFrame:
     """Undo ``carried``: the columns of ``docs`` in their order, with the columns named in
     ``replaced`` (result name to working name) in place of their namesakes or at the end."""
-    cols = [F.col(replaced[c]).alias(c) if c in replaced else F.col(f"rest.`{c}`").alias(c) for c in docs.columns]
-    return df.select(*cols, *[F.col(w).alias(c) for c, w in replaced.items() if c not in docs.columns])
+    made, given = {c.lower(): w for c, w in replaced.items()}, {c.lower() for c in docs.columns}
+    cols = [F.col(made[c.lower()]).alias(c) if c.lower() in made else F.col(f"rest.`{c}`").alias(c) for c in docs.columns]
+    return df.select(*cols, *[F.col(w).alias(c) for c, w in replaced.items() if c.lower() not in given])

@@ -184,6 +184,6 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                 if rows:
                     yield _table(rows, schema)
 
-    found = manifest.select("name").repartition(F.col("name")).mapInArrow(
+    found = manifest.select("name").repartitionByRange(max(1, manifest.count()), "name").mapInArrow(  # a task for each file
         read, "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, html binary")
     return found.withColumn("html", F.col("html").cast("string"))
