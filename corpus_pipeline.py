@@ -8,6 +8,7 @@ takes ``(spark, docs, data_dir)`` and works on all that the one before kept.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,18 @@ from walletlake.llm.simhash import near_duplicates
 from walletlake.llm.toxicity import fit_severity, score_severity
 
 
+def beside(docs: DataFrame, made: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step``, which adds the columns ``made``, and return the columns of ``docs``. Columns of these
+    names that ``docs`` brings along are set aside meanwhile."""
+    aside = {c: f"_kept_{i}" for i, c in enumerate(docs.columns) if c.lower() in made}
+    return step(docs.withColumnsRenamed(aside)).select(*[F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose grade, learnt from the labelled ones, is the clean one (0)."""
     labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet")).select("doc_id", F.col("toxic").alias("grade"))
     model = fit_severity(docs, labels)
-    return score_severity(docs, model).filter("grade = 0").select(*docs.columns)
+    return beside(docs, ["severity", "grade"], lambda rows: score_severity(rows, model).filter("grade = 0"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,14 +45,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages of 13 words and more that an earlier one holds. ``n_chars``
     follows the text where it changed."""
-    cut = remove_repeated_passages(docs)
-    return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")).select(*docs.columns)
+    def cut(rows: DataFrame) -> DataFrame:
+        out = remove_repeated_passages(rows)
+        length = F.when(F.col("n_removed") > 0, F.length("text"))
+        return out.withColumn("n_chars", length.otherwise(F.col("n_chars")).cast("long")) if "n_chars" in rows.columns else out
+
+    return beside(docs, ["n_words", "n_removed"], cut)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which less than a twentieth lies in passages of benchmark items."""
-    found = find_contamination(docs, spark.read.parquet(os.path.join(data_dir, "benchmark.parquet")))
-    return found.filter("NOT contaminated").select(*docs.columns)
+    items = spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
+    return beside(docs, ["n_words", "n_hit", "items", "contaminated"], lambda rows: find_contamination(rows, items).filter("NOT contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
