@@ -29,7 +29,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _SPACE = ~ts.NOT_SPACE
 _MARK = np.array([chr(b) in ".,;:!?" for b in range(256)])
-_MAX_WORDS = 300_000
+_MAX_WORDS = 500_000
 
 
 class WordEncoder(dict):
