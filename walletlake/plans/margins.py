@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from walletlake.operators import finance
 from walletlake.operators import margins as ops
 from walletlake.plans.common import rate_book, tables
-from walletlake.sources.tables import Tables, current_operations
+from walletlake.sources.tables import current_operations
 
 
 def _revenue(spark, t):
@@ -25,8 +25,9 @@ def _margin(spark, t):
     return ops.contribution_margin(_revenue(spark, t), _costs(spark, t), volume)
 
 
-def user_margins(spark: SparkSession, t: Tables) -> DataFrame:
+def user_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime contribution margin of each user, from all their operations and card transactions."""
+    t = tables(spark, data_dir)
     owners = current_operations(t.operations).select(F.col("id").alias("source_id"), "user_id").union(t.card_transactions.select("id", "user_id"))
     return _margin(spark, t).join(owners, "source_id").groupBy("user_id").agg(F.sum("total_cm_usd").alias("margin_usd"))
 
