@@ -157,8 +157,9 @@ def provider_costs(operations: DataFrame, book: RateBook, tariffs: DataFrame) ->
     tiers = F.broadcast(tariffs.withColumnRenamed("provider", "_tp"))
     amt = F.col("amount_usd").cast("double")
     j = ops.join(tiers, (F.col("provider") == F.col("_tp")) & (amt >= F.col("low_usd")) & (amt < F.col("high_usd")), "left")
-    cost = (F.coalesce("fixed_usd", F.lit(0.0)) + amt * F.coalesce("pct", F.lit(0.0)) / 100
-            + F.coalesce(F.least(amt * F.col("capped_pct") / 100, F.col("cap_usd")), F.lit(0.0)))
+    # A cap limits the capped percentage and costs nothing where the tier has none.
+    capped = F.when(F.col("capped_pct").isNotNull(), F.least(amt * F.col("capped_pct") / 100, F.col("cap_usd")))
+    cost = (F.coalesce("fixed_usd", F.lit(0.0)) + amt * F.coalesce("pct", F.lit(0.0)) / 100 + F.coalesce(capped, F.lit(0.0)))
     return j.select(F.col("id").alias("operation_id"), "provider", "amount_usd",
                     F.when(F.col("_tp").isNotNull(), cost).alias("cost_usd"))
 

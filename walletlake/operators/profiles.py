@@ -13,6 +13,7 @@ from walletlake.operators.balances import wallet_balances
 from walletlake.operators.rates import RateBook
 from walletlake.operators.reports import operation_keys, record_keys
 from walletlake.operators.windows import MICROS_PER_DAY, gather_between
+from walletlake.sources.sinks import PART, join_by_key
 from walletlake.sources.tables import customer_postings, latest_card_rows, live_operations, not_true
 
 VERIFIED_TIERS = ["TIER_1", "TIER_2", "TIER_3"]
@@ -51,7 +52,7 @@ def holdings(operations: DataFrame, entries: DataFrame, cards: DataFrame, book:
 
 
 def transfer_context(operations: DataFrame, links: DataFrame, events: DataFrame) -> DataFrame:
-    """Device and IP arrays of the sending and receiving side of each operation's transfer.
+    """Device and IP arrays of the sending and receiving side of each operation's transfer. The feeds hold no locations.
     Identifiers are gathered per user first, so each transfer joins two small rows."""
     devices = _user_values(links, "DEVICE", "devices")
     ips = _kind(links, "IP").select("user_id", F.col("value").alias("ip")).unionByName(
@@ -103,21 +104,25 @@ def transaction_details(operations: DataFrame, transfers: DataFrame, entries: Da
 def transaction_views(ledger: DataFrame, users: DataFrame, links: DataFrame, external: DataFrame,
                       operations: DataFrame) -> DataFrame:
     """Posting-level wide view: ledger row, both parties' names and currencies, the main
-    party's payment-method kinds and whether a chargeback names the operation."""
+    party's payment-method kinds and whether a chargeback names the operation. The feeds hold no locations.
+
+    What is known of the main party comes first and in one join, which leaves a ledger that is bucketed by
+    main party where it lies."""
     u = users.select(F.col("id").alias("_u"), F.concat_ws(" ", F.trim("first_name"), F.trim("last_name")).alias("_name"),
                      F.col("primary_currency").alias("_pc"))
     kinds = _kind(links, "INSTRUMENT").filter(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("_ku")).agg(
         F.array_sort(F.collect_set("detail")).alias("payment_methods"))
+    main = u.join(kinds, F.col("_u") == F.col("_ku"), "full").select(
+        F.coalesce("_u", "_ku").alias("_mu"), F.col("_name").alias("main_party_name"), F.col("_pc").alias("main_party_currency"), "payment_methods")
     cb_refs = external.filter(F.col("type") == "CHARGEBACK").select(json_str("data", "flw_ref").alias("_ref")).distinct()
     charged = live_operations(operations).join(cb_refs, F.col("provider_reference") == F.col("_ref"), "left_semi") \
-        .select(F.col("id").alias("_cb_op")).withColumn("has_chargeback", F.lit(True))
-    j = ledger.join(u.select(F.col("_u").alias("_mu"), F.col("_name").alias("main_party_name"),
-                             F.col("_pc").alias("main_party_currency")), F.col("main_party_user_id") == F.col("_mu"), "left") \
+        .select(F.col("id").alias("_cb_op"), F.lit(True).alias("_charged"))
+    j = join_by_key(ledger, "main_party_user_id", main, "_mu") \
         .join(u.select(F.col("_u").alias("_cu"), F.col("_name").alias("counter_party_name"),
                        F.col("_pc").alias("counter_party_currency")), F.col("counter_party_user_id") == F.col("_cu"), "left") \
-        .join(kinds, F.col("main_party_user_id") == F.col("_ku"), "left") \
         .join(charged, F.col("hlo_id") == F.col("_cb_op"), "left")
-    return j.drop("_mu", "_cu", "_ku", "_cb_op").withColumn("has_chargeback", F.coalesce("has_chargeback", F.lit(False)))
+    return j.select(*[c for c in ledger.columns if c != PART], "main_party_name", "main_party_currency", "counter_party_name",
+                    "counter_party_currency", "payment_methods", F.coalesce("_charged", F.lit(False)).alias("has_chargeback"))
 
 
 def payment_methods(links: DataFrame) -> DataFrame:

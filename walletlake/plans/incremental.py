@@ -41,16 +41,18 @@ def changed_journals(entries: DataFrame, operations: DataFrame, transfers: DataF
 
 
 def refresh_ledger(stored: DataFrame, entries: DataFrame, operations: DataFrame, transfers: DataFrame,
-                   journals: DataFrame, valued: DataFrame, lookback: str = "12 HOURS") -> DataFrame:
+                   journals: DataFrame, valued: DataFrame, lookback: str = "12 HOURS", mark: DataFrame | None = None) -> DataFrame:
     """Rebuild only the journals changed since the stored ledger's high-water mark (its
-    latest posting or operation update, minus ``lookback``) and replace them as a whole.
+    latest posting or operation update, minus ``lookback``; or the time in ``mark``, a frame of
+    one row and column) and replace them as a whole.
 
     Journals are the unit of replacement because counterparties and claims are decided per
     journal. The result is meant to be written to a new path; rerunning after a stop simply
     recomputes the same journals from the same mark.
     """
-    mark = stored.agg((F.greatest(F.max("ledger_timestamp"), F.max("hlo_updated_at"))
-                       - F.expr(f"INTERVAL {lookback}")).alias("_mark"))
+    if mark is None:
+        mark = stored.agg((F.greatest(F.max("ledger_timestamp"), F.max("hlo_updated_at"))
+                           - F.expr(f"INTERVAL {lookback}")).alias("_mark"))
     touched = changed_journals(entries, operations, transfers, mark).select(F.col("journal_id").alias("_kj"))
     scoped = entries.join(touched, F.col("journal_id") == F.col("_kj"), "left_semi")
     rebuilt = ledger_ops.build_ledger(scoped, operations, transfers, journals, valued)

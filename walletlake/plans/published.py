@@ -12,6 +12,8 @@ recomputes only the hours that received new events.
 from __future__ import annotations
 
 import hashlib
+import json
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,17 +23,23 @@ from walletlake.operators import features, finance, growth
 from walletlake.operators import ledger as ledger_ops
 from walletlake.operators import reports
 from walletlake.operators.balances import wallet_balances as wallet_balance_rows
-from walletlake.plans import closing
+from walletlake.operators import profiles
+from walletlake.plans import closing, incremental
 from walletlake.plans.common import rate_book, tables
-from walletlake.sources.sinks import VersionedTable, changed_since, publish_version, table_root
+from walletlake.sources.sinks import BucketedTable, VersionedTable, changed_since, publish_version, table_root
+from walletlake.sources.tables import Tables, customer_postings
 
 VALID_TIERS = ["TIER_0", "TIER_1", "TIER_2", "TIER_3", "UNVERIFIED"]
 
 
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    key = hashlib.sha256((data_dir if "://" in data_dir else os.path.abspath(data_dir)).encode()).hexdigest()[:16]
+    return os.path.join(table_root(spark), f"{name}-{key}")
+
+
 def published_table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
     """The versioned table of job ``name`` over the feeds in ``data_dir``."""
-    key = hashlib.sha256((data_dir if "://" in data_dir else os.path.abspath(data_dir)).encode()).hexdigest()[:16]
-    return VersionedTable(spark, os.path.join(table_root(spark), f"{name}-{key}"), checked=True)
+    return VersionedTable(spark, _table_path(spark, data_dir, name), checked=True)
 
 
 def _refresh(table: VersionedTable, stored: DataFrame | None, fresh: DataFrame, touched: DataFrame, key: str,
@@ -172,3 +180,67 @@ def active_users_by_span(spark: SparkSession, data_dir: str, lookback: str = "1
     if stored is not None:
         sketches = growth.merge_user_sketches(stored.unionByName(sketches))
     return growth.active_users_by_span(publish_version(table, sketches, "active_users_hourly", ["hour", "event_type"]))
+
+
+# -- the stored ledger --------------------------------------------------------------------------------
+
+# Feeds that the ledger is made of, with the column that says how new a row is.
+LEDGER_FEEDS = {"ledger_entries": "timestamp", "operations": "updated_at", "transfers": "updated_at"}
+FEEDS_NOTE = "_FEEDS"
+ROWS_PER_BUCKET = 2_000_000
+MOST_BUCKETS = 100_000  # what Spark allows unless told otherwise
+
+
+def ledger_table(spark: SparkSession, data_dir: str) -> BucketedTable:
+    """The table that keeps the ledger, bucketed by main party."""
+    return BucketedTable(spark, _table_path(spark, data_dir, "ledger_by_user"), "main_party_user_id", checked=True)
+
+
+def _landed(t: Tables, known: dict) -> dict:
+    """Per feed its rows, its newest time and how many rows are no newer than the newest that ``known`` tells of."""
+    out = {}
+    for feed, at in LEDGER_FEEDS.items():
+        micros = F.unix_micros(at)
+        known_part = micros.isNull() | (micros <= known.get(feed, {}).get("newest", 0))
+        out[feed] = getattr(t, feed).agg(F.count("*").alias("rows"), F.coalesce(F.max(micros), F.lit(0)).alias("newest"),
+                                         F.count_if(known_part).alias("known")).first().asDict()
+    return out
+
+
+def stored_ledger(spark: SparkSession, data_dir: str, lookback_hours: int = 12, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """The ledger from its stored table, brought up to date first where the feeds have grown.
+
+    Nothing new: the table is read as it is. New rows: only their journals are rebuilt. Rows that landed late, older than what
+    the table had seen: everything is rebuilt. Users with over a quarter of the rows that a bucket should hold are split over several.
+    """
+    t, table = tables(spark, data_dir), ledger_table(spark, data_dir)
+    versions = table.versions()
+    known = json.loads(table.read_note(versions[-1], FEEDS_NOTE) or "{}") if versions else {}
+    landed = _landed(t, known)
+    if known and all(landed[f][c] == known[f][c] for f in LEDGER_FEEDS for c in ("rows", "newest")):
+        return table.open(versions[-1])
+    valued = ledger_ops.value_transfers(t.transfers, rate_book(t), t.assets)
+    feeds = (t.ledger_entries, t.operations, t.transfers, t.journals, valued)
+    if not known or any(landed[f]["known"] > known[f]["rows"] for f in LEDGER_FEEDS):
+        rows = ledger_ops.build_ledger(*feeds)
+    else:
+        since = min(known[f]["newest"] for f in LEDGER_FEEDS) - lookback_hours * 3_600_000_000
+        mark = spark.range(1).select(F.timestamp_micros(F.lit(since)).alias("mark"))
+        rows = incremental.refresh_ledger(table.open(versions[-1]).select(*ledger_ops.LEDGER_COLUMNS), *feeds, mark=mark)
+    counts = customer_postings(t.ledger_entries).groupBy(F.col("user_id").alias("key")).agg(F.count("*").alias("n"))
+    buckets = min(MOST_BUCKETS, max(1, math.ceil(landed["ledger_entries"]["rows"] / rows_per_bucket)))
+    written = publish_version(table, table.deal(rows, "ledger_entry_id", counts, max(1, rows_per_bucket // 4)), "ledger_by_user", ["ledger_entry_id"],
+                              {"main party not NULL": F.col("main_party_user_id").isNull()}, buckets=buckets)
+    table.write_note(table.versions()[-1], FEEDS_NOTE, json.dumps(landed))
+    return written
+
+
+def ledger_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical ledger from its stored table, which is refreshed first."""
+    return stored_ledger(spark, data_dir).select(*ledger_ops.LEDGER_COLUMNS)
+
+
+def transaction_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting-level wide view over the stored ledger, with both parties, payment methods and chargeback flag."""
+    t = tables(spark, data_dir)
+    return profiles.transaction_views(stored_ledger(spark, data_dir), t.users, t.identity_links, t.external_records, t.operations)

@@ -262,41 +262,63 @@ BREACH_SCHEMA = StructType([StructField("user_id", StringType()), StructField("t
 def stream_card_balance_breach_run(spark: SparkSession, data_dir: str, base: str, limit: float = 2000):
     """First crossing of the limit by each user's running balance, whatever order rows land in.
 
-    Cleared rows are kept by month, and of every user and day only the net amount and the highest
-    balance within the day, counted from its start. A batch recomputes the days that it touches. Running
-    over a user's days finds the day of the first crossing, and only that day's rows are read to
-    find the transaction. A crossing that late rows cancel disappears from the result.
+    Cleared rows are kept by month. Of every user's day, and of every user's month, only the net amount
+    and the highest balance within it, counted from its start, are kept. A batch recomputes the days and
+    months that it touches. Running over a user's months finds the month of the first crossing; only that
+    month's days, and of those only one day's rows, are read to find the transaction. A crossing that late
+    rows cancel disappears from the result.
     """
+    totals = ["id", "user_id", "net", "peak", "created_at", "updated_at"]
     rows = PartitionedUpsert(spark, os.path.join(base, "rows"), ["id", "user_id", "signed", "created_at", "updated_at"])
-    days = PartitionedUpsert(spark, os.path.join(base, "days"), ["id", "user_id", "net", "peak", "created_at", "updated_at"])
+    days = PartitionedUpsert(spark, os.path.join(base, "days"), totals)
+    months = PartitionedUpsert(spark, os.path.join(base, "months"), totals, unit="year")
     alerts = VersionedTable(spark, os.path.join(base, "table"))
-    in_day = Window.partitionBy("user_id", "day").orderBy("created_at", "id").rowsBetween(Window.unboundedPreceding, 0)
+    money = "decimal(18,4)"
 
-    def running(of: DataFrame) -> DataFrame:
-        return of.withColumn("within", F.sum("signed").over(in_day))
+    def within(of: DataFrame, span: str, amount: str, order: list[str]) -> DataFrame:
+        """Add the sum of the earlier amounts of the same user and span."""
+        earlier = Window.partitionBy("user_id", span).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return of.withColumn("before", F.coalesce(F.sum(amount).over(earlier), F.lit(0)))
+
+    def summed(of: DataFrame, span: str, amount: str, highest, batch_id: int) -> DataFrame:
+        """Totals per user and span. The batch number is their version: the latest totals replace earlier ones."""
+        per_span = of.groupBy("user_id", span).agg(F.sum(amount).cast(money).alias("net"), F.max(F.col("before") + highest).cast(money).alias("peak"))
+        return per_span.select(F.concat_ws("|", "user_id", span).alias("id"), "user_id", "net", "peak", F.to_timestamp(span).alias("created_at"),
+                               F.timestamp_seconds(F.lit(batch_id)).alias("updated_at"))
+
+    def first_over(of: DataFrame, highest, span) -> DataFrame:
+        """Per user the first span in which the balance reaches the limit, with the balance at its start."""
+        opening = F.col("opening") + F.col("before")
+        return of.filter(opening + highest >= limit).groupBy("user_id").agg(F.min(F.struct("created_at", opening.alias("opening"))).alias("at")) \
+            .select("user_id", span(F.col("at.created_at")), "at.opening")
+
+    def to_day(at):
+        return F.to_date(at).alias("day")
+
+    def to_month(at):
+        return F.trunc(F.to_date(at), "month").alias("month")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         signed = F.when(F.col("entry_type") == "CREDIT", F.col("amount")).when(F.col("entry_type") == "DEBIT", -F.col("amount")).otherwise(0)
-        batch = batch.select("id", "user_id", signed.cast("decimal(18,4)").alias("signed"), F.col("timestamp").alias("created_at"),
+        batch = batch.select("id", "user_id", signed.cast(money).alias("signed"), F.col("timestamp").alias("created_at"),
                              F.col("timestamp").alias("updated_at"))
         rows.write(batch, batch_id)
-        touched = batch.select("user_id", F.to_date("created_at").alias("day")).distinct()
-        own = rows.read(touched.select(F.trunc("day", "month").alias("m"))).withColumn("day", F.to_date("created_at"))
-        per_day = running(own.join(touched, ["user_id", "day"], "left_semi")).groupBy("user_id", "day").agg(
-            F.sum("signed").cast("decimal(18,4)").alias("net"), F.max("within").cast("decimal(18,4)").alias("peak"))
-        # The batch number is the version: a day's latest totals replace earlier ones.
-        days.write(per_day.select(F.concat_ws("|", "user_id", "day").alias("id"), "user_id", "net", "peak", F.to_timestamp("day").alias("created_at"),
-                                  F.timestamp_seconds(F.lit(batch_id)).alias("updated_at")), batch_id)
+        touched = batch.select("user_id", to_day("created_at"), to_month("created_at")).distinct()
+        touched_months = touched.select("user_id", "month").distinct()
+        own = rows.read(touched_months.select("month")).withColumn("day", to_day("created_at")).join(touched, ["user_id", "day"], "left_semi")
+        days.write(summed(within(own, "day", "signed", ["created_at", "id"]), "day", "signed", F.col("signed"), batch_id), batch_id)
+        own = days.read(touched_months.select("month")).withColumn("month", to_month("created_at")).join(touched_months, ["user_id", "month"], "left_semi")
+        months.write(summed(within(own, "month", "net", ["created_at"]), "month", "net", F.col("peak"), batch_id), batch_id)
 
         users = touched.select("user_id").distinct()
-        before = Window.partitionBy("user_id").orderBy("created_at").rowsBetween(Window.unboundedPreceding, -1)
-        opened = days.read().join(users, "user_id", "left_semi").withColumn("opening", F.coalesce(F.sum("net").over(before), F.lit(0)))
-        first = opened.filter(F.col("opening") + F.col("peak") >= limit).groupBy("user_id").agg(F.min(F.struct("created_at", "opening")).alias("at")) \
-            .select("user_id", F.to_date("at.created_at").alias("day"), "at.opening")
-        found = rows.read(first.select(F.trunc("day", "month").alias("m"))).withColumn("day", F.to_date("created_at")).join(first, ["user_id", "day"])
-        crossed = running(found).withColumn("balance", F.col("opening") + F.col("within")).filter(F.col("balance") >= limit)
-        fresh = crossed.groupBy("user_id").agg(F.min(F.struct("created_at", "id", "balance")).alias("x")).select(
-            "user_id", F.col("x.created_at").alias("triggered_at"), F.col("x.id").alias("txn_id"), F.col("x.balance").cast("decimal(18,4)").alias("balance_usd"))
+        all_months = months.read().join(users, "user_id", "left_semi").withColumn("ever", F.lit(0)).withColumn("opening", F.lit(0))
+        month = first_over(within(all_months, "ever", "net", ["created_at"]), F.col("peak"), to_month)
+        its_days = days.read(month.select("month")).withColumn("month", to_month("created_at")).join(month, ["user_id", "month"])
+        day = first_over(within(its_days, "month", "net", ["created_at"]), F.col("peak"), to_day)
+        its_rows = rows.read(day.select(F.trunc("day", "month").alias("month"))).withColumn("day", to_day("created_at")).join(day, ["user_id", "day"])
+        crossed = within(its_rows, "day", "signed", ["created_at", "id"]).withColumn("balance", F.col("opening") + F.col("before") + F.col("signed"))
+        fresh = crossed.filter(F.col("balance") >= limit).groupBy("user_id").agg(F.min(F.struct("created_at", "id", "balance")).alias("x")).select(
+            "user_id", F.col("x.created_at").alias("triggered_at"), F.col("x.id").alias("txn_id"), F.col("x.balance").cast(money).alias("balance_usd"))
         old = alerts.read(before=batch_id)
         if old is not None:
             fresh = old.join(users, "user_id", "left_anti").unionByName(fresh)
