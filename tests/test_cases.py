@@ -169,6 +169,9 @@ def test_capped_percentage_tariff(spark):
     rows = {r["operation_id"]: r["cost_usd"] for r in
             finance.provider_costs(ops, RateBook(usd_ticks(spark)), tariffs).collect()}
     assert rows == {"op1": pytest.approx(50.0), "op2": pytest.approx(100.0)}
+    # A cap without a capped percentage limits nothing and costs nothing.
+    flat = finance.tariff_table(spark, [("p", 0.0, 1e12, 2.0, None, None, 100.0)])
+    assert {r["cost_usd"] for r in finance.provider_costs(ops, RateBook(usd_ticks(spark)), flat).collect()} == {2.0}
 
 
 def test_monthly_cost_is_split_evenly(spark):

@@ -85,6 +85,20 @@ def test_event_counts_over_files_landing_newest_first(spark, sf_dir, base):
     assert _rows(got, cols) == _rows(want, cols)
 
 
+def test_event_counts_resume_from_their_checkpoint(spark, sf_dir, base):
+    """Each run finds one more file, which also sends some earlier events again."""
+    table = pq.read_table(os.path.join(sf_dir, "app_events.parquet"))
+    feed = tempfile.mkdtemp(prefix="walletlake-landing-")
+    half = table.num_rows // 2
+    cols = ["window_start", "event_type", "n_events"]
+    for i, (a, b) in enumerate([(0, half), (half - 40, table.num_rows)]):
+        pq.write_table(table.slice(a, b - a), os.path.join(feed, f"app_events_{i}.parquet"))
+        got = jobs.stream_event_counts_run(spark, feed, base).read()
+        want = read_table(spark, feed, "app_events*").distinct().groupBy(
+            F.date_trunc("hour", "client_event_time").alias("window_start"), "event_type").agg(F.count("*").alias("n_events"))
+        assert _rows(got, cols) == _rows(want, cols)
+
+
 def test_operation_upsert_over_files_with_late_and_repeated_versions(spark, sf_dir, base):
     """Operations land as three files in update order, and the last file re-sends a sample
     of first-file versions; later versions must win and re-sent older ones must not."""

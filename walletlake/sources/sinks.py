@@ -15,7 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.session import checkpoint_dir
+from walletlake.session import shared_folder
 
 CHECKED_MARKER = "_CHECKED"
 
@@ -161,10 +161,8 @@ def join_by_key(stored: DataFrame, key: str, other: DataFrame, other_key: str) -
 
 
 def table_root(spark: SparkSession) -> str:
-    """Where published tables live: the cluster's shared checkpoint folder, else the shared
-    warehouse folder."""
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return os.path.join(base, "walletlake_tables")
+    """Where published tables live: in the folder that all executors share."""
+    return os.path.join(shared_folder(spark), "walletlake_tables")
 
 
 def _broken_rows(rules: dict[str, Column]) -> list[Column]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampType
 
 from walletlake.functions.core import row_digest
-from walletlake.session import checkpoint_dir, ensure_utc
+from walletlake.session import ensure_utc, shared_folder
 from walletlake.sources.schemas import SCHEMAS
 from walletlake.sources.sinks import VersionedTable
 from walletlake.sources.tables import latest_by_key
@@ -25,10 +25,8 @@ OPERATION_COLUMNS = ["id", "product", "user_id", "status", "amount", "updated_at
 
 
 def stream_base(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of a stream, under the cluster's shared checkpoint folder
-    (or the shared warehouse folder when no checkpoint folder is configured)."""
-    base = checkpoint_dir(spark) or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "walletlake_streams")
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+    """A new folder for one run of a stream, in the folder that all executors share."""
+    return os.path.join(shared_folder(spark), "walletlake_streams", f"{name}-{uuid.uuid4().hex}")
 
 
 def read_feed_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
