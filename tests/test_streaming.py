@@ -144,3 +144,22 @@ def test_card_balance_breach_withdraws_cancelled_crossings(spark, base, tmp_path
     assert land("a", [("c1", "u", "CREDIT", 2000, "03-05 10:00:00"), ("d1", "v", "CREDIT", 1500, "01-31 23:00:00")]) == [("u", "c1", 2000.0)]
     assert land("b", [("c0", "u", "DEBIT", 500, "03-04 10:00:00"), ("d2", "v", "CREDIT", 600, "02-01 00:00:00")]) == [("v", "d2", 2100.0)]
     assert land("c", [("c2", "u", "CREDIT", 900, "03-05 09:00:00"), ("d0", "v", "CREDIT", 700, "01-31 22:00:00")]) == [("u", "c1", 2400.0), ("v", "d1", 2200.0)]
+
+
+def _in_folder(sf_dir, feed):
+    """The feed's rows as a folder of three files, as Spark writes it; their names don't hold the feed's."""
+    table = pq.read_table(os.path.join(sf_dir, f"{feed}.parquet"))
+    landing = tempfile.mkdtemp(prefix="walletlake-landing-")
+    os.mkdir(os.path.join(landing, f"{feed}.parquet"))
+    size = table.num_rows // 3 + 1
+    for i in range(3):
+        pq.write_table(table.slice(i * size, size), os.path.join(landing, f"{feed}.parquet", f"part-{i}.parquet"))
+    return landing
+
+
+@pytest.mark.parametrize("feed, query, cols", [
+    ("app_events", jobs.stream_event_counts, ["window_start", "event_type", "n_events"]),
+])
+def test_feeds_may_be_folders_of_files(spark, sf_dir, feed, query, cols):
+    got = _rows(query(spark, _in_folder(sf_dir, feed)), cols)
+    assert got and got == _rows(query(spark, sf_dir), cols)

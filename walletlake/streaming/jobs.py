@@ -23,17 +23,21 @@ from walletlake.sources.tables import latest_by_key
 
 OPERATION_COLUMNS = ["id", "product", "user_id", "status", "amount", "updated_at", "is_deleted"]
 
+# A stream that starts with a feed's whole history takes it in batches of this size, since every batch may touch every month.
+HISTORY_BYTES = 256 << 20
+
 
 def stream_base(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a stream, in the folder that all executors share."""
     return os.path.join(shared_folder(spark), "walletlake_streams", f"{name}-{uuid.uuid4().hex}")
 
 
-def read_feed_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Read one feed's Parquet files as a stream, a bounded number of files per batch."""
+def read_feed_stream(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = 1) -> DataFrame:
+    """Read one feed's Parquet files as a stream. A batch takes files of up to ``batch_bytes`` in all, but one at
+    least. The feed may be one file, several whose names begin with its own, or folders of files named so."""
     ensure_utc(spark)
-    return (spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(data_dir))
+    return (spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+            .parquet(os.path.join(data_dir, f"{table}*.parquet")))
 
 
 def _run(query_builder, checkpoint: str):
@@ -151,7 +155,7 @@ def event_fingerprint() -> F.Column:
     return row_digest(EVENT_COLUMNS)
 
 
-def stream_event_counts_run(spark: SparkSession, data_dir: str, base: str):
+def stream_event_counts_run(spark: SparkSession, data_dir: str, base: str, batch_bytes: int = 1):
     """Tumbling one-hour counts by event type, replaced in the result table as they change.
 
     Files may land in any order and events may be weeks late, so nothing is ever dropped as late. A
@@ -175,14 +179,14 @@ def stream_event_counts_run(spark: SparkSession, data_dir: str, base: str):
             fresh = old.join(hours, "window_start", "left_anti").unionByName(fresh)
         counts.write(fresh, batch_id)
 
-    src = read_feed_stream(spark, data_dir, "app_events")
+    src = read_feed_stream(spark, data_dir, "app_events", batch_bytes)
     _run(src.writeStream.foreachBatch(write), os.path.join(base, "checkpoint"))
     return counts
 
 
 def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final hourly event counts by type over the event stream."""
-    return stream_event_counts_run(spark, data_dir, stream_base(spark, "event_counts")).read()
+    return stream_event_counts_run(spark, data_dir, stream_base(spark, "event_counts"), batch_bytes=HISTORY_BYTES).read()
 
 
 # -- sliding-window fan-in alerts ------------------------------------------------------------------------
