@@ -216,7 +216,7 @@ def live_payments(current_ops: DataFrame) -> DataFrame:
                               & (F.col("status") == "SETTLED"))
 
 
-def stream_fan_alerts_run(spark: SparkSession, data_dir: str, base: str, hours: int = 6, min_senders: int = 10):
+def stream_fan_alerts_run(spark: SparkSession, data_dir: str, base: str, hours: int = 6, min_senders: int = 10, batch_bytes: int = 1):
     """Each micro-batch merges new operation versions into the current-operations table (only
     the creation months the batch touches are rewritten), then recomputes the windows of only
     the recipients the batch touched and replaces their alerts, so late or superseded versions
@@ -245,14 +245,14 @@ def stream_fan_alerts_run(spark: SparkSession, data_dir: str, base: str, hours:
             fresh = old.join(keys, ["user_id", "window_start"], "left_anti").unionByName(fresh)
         alerts.write(fresh, batch_id)
 
-    src = read_feed_stream(spark, data_dir, "operations")
+    src = read_feed_stream(spark, data_dir, "operations", batch_bytes)
     _run(src.writeStream.foreachBatch(write), os.path.join(base, "checkpoint"))
     return alerts
 
 
 def stream_fan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding six-hour windows in which a user receives payments from ten or more senders."""
-    return stream_fan_alerts_run(spark, data_dir, stream_base(spark, "fan_alerts")).read()
+    return stream_fan_alerts_run(spark, data_dir, stream_base(spark, "fan_alerts"), batch_bytes=HISTORY_BYTES).read()
 
 
 # -- card balance breach ------------------------------------------------------------------------------
