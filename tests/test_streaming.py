@@ -160,6 +160,8 @@ def _in_folder(sf_dir, feed):
 @pytest.mark.parametrize("feed, query, cols", [
     ("app_events", jobs.stream_event_counts, ["window_start", "event_type", "n_events"]),
     ("operations", jobs.stream_fan_alerts, ["user_id", "window_start", "n_senders"]),
+    ("operations", jobs.stream_operation_upsert, jobs.OPERATION_COLUMNS),
+    ("card_transactions", jobs.stream_card_balance_breach, ["user_id", "triggered_at", "txn_id", "balance_usd"]),
 ])
 def test_feeds_may_be_folders_of_files(spark, sf_dir, feed, query, cols):
     got = _rows(query(spark, _in_folder(sf_dir, feed)), cols)

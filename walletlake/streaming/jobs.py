@@ -127,21 +127,21 @@ def operation_upsert_writer(table: PartitionedUpsert):
     return write
 
 
-def stream_operation_upsert_run(spark: SparkSession, data_dir: str, base: str):
+def stream_operation_upsert_run(spark: SparkSession, data_dir: str, base: str, batch_bytes: int = 1):
     """Start (or resume from ``base``) the upsert stream and run it over all available files.
 
     No watermark drops rows here: a version that arrives late may still be the newest of its
     id, and repeated or older versions are neutralised by the merge, not by stream state.
     """
     table = PartitionedUpsert(spark, os.path.join(base, "table"))
-    src = read_feed_stream(spark, data_dir, "operations")
+    src = read_feed_stream(spark, data_dir, "operations", batch_bytes)
     _run(src.writeStream.foreachBatch(operation_upsert_writer(table)), os.path.join(base, "checkpoint"))
     return table
 
 
 def stream_operation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuously updated table of the current version of each operation."""
-    return stream_operation_upsert_run(spark, data_dir, stream_base(spark, "operation_upsert")).read()
+    return stream_operation_upsert_run(spark, data_dir, stream_base(spark, "operation_upsert"), batch_bytes=HISTORY_BYTES).read()
 
 
 # -- hourly event counts ---------------------------------------------------------------------------
@@ -261,7 +261,7 @@ BREACH_SCHEMA = StructType([StructField("user_id", StringType()), StructField("t
                             StructField("txn_id", StringType()), StructField("balance_usd", DecimalType(18, 4))])
 
 
-def stream_card_balance_breach_run(spark: SparkSession, data_dir: str, base: str, limit: float = 2000):
+def stream_card_balance_breach_run(spark: SparkSession, data_dir: str, base: str, limit: float = 2000, batch_bytes: int = 1):
     """First crossing of the limit by each user's running balance, whatever order rows land in.
 
     Cleared rows are kept by month. Of every user's day, and of every user's month, only the net amount
@@ -326,14 +326,14 @@ def stream_card_balance_breach_run(spark: SparkSession, data_dir: str, base: str
             fresh = old.join(users, "user_id", "left_anti").unionByName(fresh)
         alerts.write(fresh, batch_id)
 
-    src = read_feed_stream(spark, data_dir, "card_transactions").filter(F.col("status") == "CLEARED")
+    src = read_feed_stream(spark, data_dir, "card_transactions", batch_bytes).filter(F.col("status") == "CLEARED")
     _run(src.writeStream.foreachBatch(write), os.path.join(base, "checkpoint"))
     return alerts
 
 
 def stream_card_balance_breach(spark: SparkSession, data_dir: str) -> DataFrame:
     """First time each user's signed running balance of cleared card rows reaches 2,000 USD."""
-    result = stream_card_balance_breach_run(spark, data_dir, stream_base(spark, "card_balance_breach")).read()
+    result = stream_card_balance_breach_run(spark, data_dir, stream_base(spark, "card_balance_breach"), batch_bytes=HISTORY_BYTES).read()
     if result is None:
         return spark.createDataFrame([], BREACH_SCHEMA)
     return result
