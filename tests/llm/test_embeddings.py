@@ -46,3 +46,22 @@ def test_matches_all_pairs(spark):
         assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got)
     assert link_similar(frame.limit(0)).count() == 0
     assert link_similar(frame.filter("vec_id >= 2000")).count() == len(odd)
+
+
+def test_unrelated_vectors_are_parted_at_the_top():
+    """Evenly spread vectors with a few near copies: hardly any two nodes are worth a closer look, and none hides unrelated vectors."""
+    x = made_up_vectors(np.random.default_rng(3), 900, 1, 64, 0)
+    x = np.r_[x, x[:60] + 0.02 * np.random.default_rng(4).normal(size=(60, 64))]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    tree = CoverTree.build(x, np.arange(960), np.ones(960))
+    assert len(tree.levels[-1][0]) == 900
+    assert tree.levels[-1][1].max() < 0.1
+
+
+def test_cells_meet_in_blocks(spark, monkeypatch):
+    """Few blocks of several cells find what single cells find."""
+    x = made_up_vectors(np.random.default_rng(5), 50, 6, 12, 0.12)
+    frame = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "vec_id long, embedding array<double>")
+    whole = sorted(link_similar(frame).collect())
+    monkeypatch.setattr("walletlake.llm.embeddings._BLOCKS", 3)
+    assert sorted(link_similar(frame, cell_rows=10).collect()) == whole
