@@ -1,13 +1,21 @@
-"""Jobs read only the columns they use."""
+"""Jobs read only the columns they use, and hold no more than they need."""
 
 from __future__ import annotations
 
 import re
 
-from walletlake.plans import growth
+from walletlake.operators import profiles
+from walletlake.plans import cases, growth
+from walletlake.plans import profiles as profile_jobs
+from walletlake.sources.tables import read_table
 
 
 def test_latest_versions_dont_read_unused_columns(spark, sf_dir):
     plan = growth.cohort_retention(spark, sf_dir)._jdf.queryExecution().toString()
     operations = [s for s in re.findall(r"FileScan parquet \[([^\]]*)\]", plan) if "updated_at#" in s]
     assert operations and not any("details#" in s or "note#" in s for s in operations)
+
+
+def test_rules_share_one_table_of_current_rows(spark, sf_dir):
+    files = cases.every_alert(spark, sf_dir).inputFiles()
+    assert files and not any("/operations.parquet" in f or "/card_transactions.parquet" in f for f in files)

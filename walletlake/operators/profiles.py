@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.functions.core import days_between, json_str, ts_lit
+from walletlake.llm.frames import stored
 from walletlake.operators import features, finance, identity, monitoring
 from walletlake.operators.balances import wallet_balances
 from walletlake.operators.rates import RateBook
@@ -465,8 +466,8 @@ def support_metrics(conversations: DataFrame) -> DataFrame:
 
 
 def all_alerts(operations: DataFrame, entries: DataFrame, cards: DataFrame, book: RateBook) -> list[DataFrame]:
-    """The outputs of every monitoring rule, for history and case files."""
-    pay = monitoring.valued_payments(operations, book)
+    """The outputs of every monitoring rule, for history and case files. Payments are valued and stored once for all rules."""
+    pay = stored(monitoring.valued_payments(operations, book).select("id", "user_id", "counterparty_id", "created_at", "usd"), "valued-payments")
     return [monitoring.pass_through_alerts(pay), monitoring.cumulative_send_alerts(pay, dt.date(2024, 6, 30)),
             monitoring.counterparty_fan_alerts(pay), monitoring.weekly_card_load_alerts(operations, book),
             monitoring.card_period_total_alerts(cards), monitoring.card_category_spread_alerts(cards),

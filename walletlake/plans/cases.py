@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from walletlake.operators import cases as ops
 from walletlake.operators import monitoring, profiles
 from walletlake.operators.windows import MICROS_PER_DAY, trailing_sum
-from walletlake.plans.common import rate_book, tables
+from walletlake.plans.common import monitored_tables, rate_book, tables
 from walletlake.plans.published import published_table
 from walletlake.sources.sinks import publish_version
 
@@ -33,9 +33,10 @@ def alert_history_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def every_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rule``, ``user_id``, ``triggered_at`` and ``txn_ids`` of all monitoring rules."""
     t = tables(spark, data_dir)
-    rules = profiles.all_alerts(t.operations, t.ledger_entries, t.card_transactions, rate_book(t)) + [
-        monitoring.received_value_alerts(t.operations, t.transfers, LAST_DAY), monitoring.fan_out_alerts(t.operations, t.payment_invitations),
-        profiles.disallowed_card_funding(t.operations, t.risk_records)]
+    operations, cards = monitored_tables(t)
+    rules = profiles.all_alerts(operations, t.ledger_entries, cards, rate_book(t)) + [
+        monitoring.received_value_alerts(operations, t.transfers, LAST_DAY), monitoring.fan_out_alerts(operations, t.payment_invitations),
+        profiles.disallowed_card_funding(operations, t.risk_records)]
     alerts = None
     for rule in rules:
         rows = rule.select("rule", "user_id", "triggered_at", "txn_ids")
