@@ -19,3 +19,8 @@ def test_latest_versions_dont_read_unused_columns(spark, sf_dir):
 def test_rules_share_one_table_of_current_rows(spark, sf_dir):
     files = cases.every_alert(spark, sf_dir).inputFiles()
     assert files and not any("/operations.parquet" in f or "/card_transactions.parquet" in f for f in files)
+
+
+def test_case_files_share_one_table_of_current_rows(spark, sf_dir):
+    files = profile_jobs.subject_profile(spark, sf_dir).inputFiles()
+    assert files and not any("/operations.parquet" in f or "/card_transactions.parquet" in f for f in files)

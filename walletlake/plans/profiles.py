@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from walletlake.operators import features, finance
 from walletlake.operators import ledger as ledger_ops
 from walletlake.operators import profiles as ops
-from walletlake.plans.common import AS_OF, rate_book, tables
+from walletlake.plans.common import AS_OF, monitored_tables, rate_book, tables
 
 
 def holdings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +56,9 @@ def risk_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One case file per alerted user."""
     t = tables(spark, data_dir)
-    alerted = ops.alert_history_latest(ops.all_alerts(t.operations, t.ledger_entries, t.card_transactions, rate_book(t)))
-    risks = ops.risk_register(t.identity_links, t.users, t.operations, AS_OF)
+    operations, cards = monitored_tables(t)
+    alerted = ops.alert_history_latest(ops.all_alerts(operations, t.ledger_entries, cards, rate_book(t)))
+    risks = ops.risk_register(t.identity_links, t.users, operations, AS_OF)
     return ops.subject_profile(alerted, t.users, t.identity_links, risks)
 
 
