@@ -24,3 +24,15 @@ def test_rules_share_one_table_of_current_rows(spark, sf_dir):
 def test_case_files_share_one_table_of_current_rows(spark, sf_dir):
     files = profile_jobs.subject_profile(spark, sf_dir).inputFiles()
     assert files and not any("/operations.parquet" in f or "/card_transactions.parquet" in f for f in files)
+
+
+def test_operations_with_arrays_are_not_sorted(spark, sf_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        feeds = [read_table(spark, sf_dir, name) for name in ("operations", "identity_links", "app_events")]
+        plan = profiles.transfer_context(*feeds)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"ShuffledHashJoin .*LeftOuter", plan)) == 2
+    assert not re.search(r"SortMergeJoin .*LeftOuter", plan)

@@ -54,7 +54,8 @@ def holdings(operations: DataFrame, entries: DataFrame, cards: DataFrame, book:
 
 def transfer_context(operations: DataFrame, links: DataFrame, events: DataFrame) -> DataFrame:
     """Device and IP arrays of the sending and receiving side of each operation's transfer. The feeds hold no locations.
-    Identifiers are gathered per user first, so each transfer joins two small rows."""
+    Identifiers are gathered per user first, so each transfer joins two small rows. Users are looked up in hash tables: operations
+    that hold the arrays of one side are never sorted to find those of the other."""
     devices = _user_values(links, "DEVICE", "devices")
     ips = _kind(links, "IP").select("user_id", F.col("value").alias("ip")).unionByName(
         events.filter(F.col("user_id").isNotNull() & F.col("ip_address").isNotNull())
@@ -65,7 +66,7 @@ def transfer_context(operations: DataFrame, links: DataFrame, events: DataFrame)
                                              F.col("user_id").alias("sender_id"), F.col("counterparty_id").alias("receiver_id"))
     s = ctx.select(F.col("user_id").alias("_s"), F.col("devices").alias("sender_devices"), F.col("ips").alias("sender_ips"))
     r = ctx.select(F.col("user_id").alias("_r"), F.col("devices").alias("receiver_devices"), F.col("ips").alias("receiver_ips"))
-    j = ops.join(s, ops["sender_id"] == s["_s"], "left").join(r, ops["receiver_id"] == r["_r"], "left")
+    j = ops.join(s.hint("shuffle_hash"), ops["sender_id"] == s["_s"], "left").join(r.hint("shuffle_hash"), ops["receiver_id"] == r["_r"], "left")
     return j.select("operation_id", "transfer_id", "product", "sender_id", "receiver_id", "sender_devices",
                     "sender_ips", "receiver_devices", "receiver_ips")
 
