@@ -58,6 +58,19 @@ def test_every_granularity_equals_its_own_computation(spark):
     assert len(expected) > 500 and rows == expected
 
 
+def test_repeated_users_count_each_time_and_operations_of_nobody_never(spark):
+    day = T(2024, 6, 3)
+    person = {"id": "u1", "created_at": day, "updated_at": day, "is_admin": False, "is_internal": False, "is_business": False}
+    paid = {"product": "PAYMENT", "status": "SETTLED", "created_at": day, "updated_at": day + dt.timedelta(days=8)}
+    users = frame(spark, "users", [person, person, {**person, "id": None}])
+    operations = frame(spark, "operations", [{**paid, "id": "o1", "user_id": "u1"}, {**paid, "id": "o2"}])
+    dimension = spark.createDataFrame([("u1", None, False, False)], "user_id string, acquisition string, is_blocked boolean, is_deleted boolean")
+    margins = spark.createDataFrame([("u1", 1.5), (None, 9.0)], "user_id string, margin_usd double")
+    got = growth.retention_by_traits(users, dimension, spark.createDataFrame([], "user_id string"), operations, margins, AS_OF)
+    weeks = got.filter("granularity = 'WEEK'").orderBy("age").select("age", "cohort_size", "active_users", "margin_usd", "active_margin_usd")
+    assert [tuple(r) for r in weeks.collect()] == [(age, 2, 2 * (age == 1), 3.0, 3.0 * (age == 1)) for age in range(5)]
+
+
 def test_active_users_within_the_stated_error_and_kept_up_to_date(spark, tmp_path):
     """Late events reach their day, week and month, and a rerun reads only what was uploaded since."""
     events = spark.range(60_000).selectExpr(

@@ -26,6 +26,11 @@ def test_case_files_share_one_table_of_current_rows(spark, sf_dir):
     assert files and not any("/operations.parquet" in f or "/card_transactions.parquet" in f for f in files)
 
 
+def test_cohorts_find_current_operations_and_margins_once(spark, sf_dir):
+    files = growth.retention_by_traits(spark, sf_dir).inputFiles()
+    assert {re.search("cohort-users|current-operations|$", f).group() for f in files} == {"cohort-users", "current-operations"}
+
+
 def test_operations_with_arrays_are_not_sorted(spark, sf_dir):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

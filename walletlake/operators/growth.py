retention_by_traits: find current operations and user margins once

Symptom: the query de-duplicated the operations change log eleven times, computed every user's margin three times, and ran out of driver memory on 0.11 GB of feeds.
Evidence: on 0.01 GB it read 1,850,366 rows, planned 224 exchanges and 81 sort-merge joins, and moved 115 MB through shuffles; on 0.11 GB it was stopped at 1,506 MB of driver memory.
Fix: the current row of each operation is stored once and shared by all revenue, cost and activity steps, and the users with their traits and margins are stored once before cohorts are counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2092 -> 1142 s, shuffle 8.08 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 3.44 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 980 -> 505 MB; at 6 GB of input CPU 7104 -> 3433 s, shuffle 48.93 -> 25.38 GB, spill 0.02 -> 0.00 GB, read 24.16 -> 20.73 GB, longest task 15 -> 28 s, peak JVM execution memory of a task 1066 -> 1057 MB; with hot keys, at 1 GB of input CPU 1636 -> 1081 s, shuffle 7.81 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.44 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 922 -> 450 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletlake.functions.core import month_start, row_digest, ts_lit
+from walletlake.llm.frames import stored
 from walletlake.operators.finance import HIGH_VALUE_SEGMENTS
 from walletlake.operators.rates import RateBook
 from walletlake.operators.windows import MICROS_PER_DAY, sample_per_group
@@ -294,6 +295,7 @@ def retention_by_traits(users: DataFrame, dimension: DataFrame, invalid: DataFra
     u = u.join(invalid.select("user_id", F.lit(False).alias("_ok")), "user_id", "left").join(margins, "user_id", "left")
     u = u.select("user_id", "created_at", F.coalesce("_ok", F.lit(True)).alias("is_valid"), F.coalesce(F.col("margin_usd").cast("double"), F.lit(0.0)).alias("margin"),
                  *[t for t in TRAITS if t != "is_valid"])
+    u = stored(u, "cohort-users")  # read three times below, while margins are costly to find
     steps = F.explode(F.array(*[F.struct(F.lit(g).alias("granularity"), F.to_date(F.date_trunc(g, "created_at")).alias("cohort"), F.lit(days).alias("days"))
                                 for g, days in GRANULARITIES.items()]))
     age = lambda start, end: F.floor((F.unix_micros(end) - F.unix_micros(start)) / (F.col("days") * MICROS_PER_DAY)).cast("int")

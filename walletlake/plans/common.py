@@ -38,6 +38,14 @@ def monitored_tables(t: Tables) -> tuple[DataFrame, DataFrame]:
         (operations, "current-operations"), (latest_card_rows(t.card_transactions), "current-card-rows")))
 
 
+def with_current_operations(t: Tables) -> Tables:
+    """The same feeds with the current row of each operation found and stored once, for jobs that need them in many places."""
+    current = Tables(t.spark, t.data_dir)
+    operations = stored(current_operations(t.operations.drop("note")), "current-operations").withColumn(CURRENT, F.lit(True))
+    current._cache.update(t._cache, operations=operations)
+    return current
+
+
 def live_asset_ids(t: Tables) -> list[str]:
     """Ids of live assets, in table order. The asset list is small fixed reference data, so
     reading it to the driver to name pivot columns is bounded."""

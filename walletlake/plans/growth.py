@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from walletlake.operators import features, finance, identity
 from walletlake.operators import growth as ops
 from walletlake.plans import margins
-from walletlake.plans.common import AS_OF, rate_book, tables
+from walletlake.plans.common import AS_OF, rate_book, tables, with_current_operations
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +101,9 @@ def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_by_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly, monthly and quarterly cohorts by traits, with the lifetime margin of their users."""
-    t = tables(spark, data_dir)
+    t = with_current_operations(tables(spark, data_dir))
     return ops.retention_by_traits(t.users, features.user_dimension(t.users, t.identity_links), identity.invalid_users(t.users, t.identity_links, t.operations, AS_OF),
-                                   t.operations, margins.user_margins(spark, data_dir), AS_OF)
+                                   t.operations, margins.user_margins(spark, t), AS_OF)
 
 
 def referral_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
