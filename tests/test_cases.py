@@ -4,6 +4,7 @@ for the tests)."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -127,6 +128,32 @@ def test_fan_in_needs_ten_distinct_senders(spark, senders, alerts):
         assert out[0]["n_counterparties"] == 10 and len(out[0]["txn_ids"]) == 10
 
 
+def test_fan_in_equals_brute_force_across_midnight(spark):
+    rng, t0 = random.Random(3), T(2024, 3, 1, 12)
+    rows = [(f"p{i % 380}", rng.choice([*"abcde", None]), rng.choice(["r1", "r1", "r2", None]), t0 + dt.timedelta(minutes=rng.randrange(3 * 1440))) for i in range(400)]
+    pay = spark.createDataFrame([*rows, ("p", "a", "r1", None)], "id string, user_id string, counterparty_id string, created_at timestamp")
+    got = {(r["user_id"], r["triggered_at"]): (r["txn_ids"], r["n_counterparties"])
+           for r in monitoring.counterparty_fan_alerts(pay, min_senders=4).collect()}
+
+    expected, alerted = {}, set()
+    for _, _, r, at in sorted(rows, key=lambda p: p[3]):
+        seen = [p for p in rows if p[2] == r and r and dt.timedelta(0) <= at - p[3] <= dt.timedelta(hours=6)]
+        # Payments without a sender count as one sender per calendar day.
+        n = len({p[1] or p[3].date() for p in seen})
+        if n >= 4 and (r, at.date()) not in alerted:
+            alerted.add((r, at.date()))
+            expected[r, at.replace(tzinfo=None)] = (sorted(p[0] for p in seen), n)
+    assert len(expected) > 4 and got == expected
+
+
+def test_fan_in_counts_only_busy_days_of_recipients(spark):
+    t0 = T(2024, 3, 1, 12)
+    rows = [(f"p{i}", f"s{i}", "busy" if i < 3 else f"r{i}", t0 + dt.timedelta(minutes=i)) for i in range(60)]
+    alerts = monitoring.counterparty_fan_alerts(spark.createDataFrame(rows, "id string, user_id string, counterparty_id string, created_at timestamp"), min_senders=3)
+    assert spark.read.parquet(*alerts.inputFiles()).select("r").distinct().collect() == [("busy",)]
+    assert [r["txn_ids"] for r in alerts.collect()] == [["p0", "p1", "p2"]]
+
+
 def test_card_balance_breach_first_crossing(spark):
     cards = frame(spark, "card_transactions", [
         {"id": f"c{i}", "user_id": "u", "card_id": "k", "timestamp": T(2024, 1, 1, i), "type": "LOAD",

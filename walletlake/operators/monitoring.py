counterparty_fan_alerts: count senders only on busy days of a recipient

Symptom: payments were shuffled nine times what the query reads, most of it for recipients who never get ten payments within six hours.
Evidence: over 0.03 GB it wrote 267 MB and read 407 MB in shuffles; three de-duplications of the operations log made up 137 MB of that, as every later step started again from the log.
Fix: payments go once to their recipient and day, together with the six hours before it; days with fewer payments than an alert needs are dropped there, and the rest is stored once for the counting steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 636 -> 340 s, shuffle 2.21 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.27 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 254 MB; at 6 GB of input CPU 1945 -> 736 s, shuffle 13.22 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 1.54 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 454 -> 321 MB; with hot keys, at 1 GB of input CPU 667 -> 398 s, shuffle 2.16 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.31 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 361 -> 254 MB.

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletlake.functions.core import date_lit, json_str, sorted_ids, week_start
+from walletlake.llm.frames import stored
 from walletlake.operators.rates import RateBook
 from walletlake.operators.windows import (
     MICROS_PER_DAY, MICROS_PER_HOUR, gather_between, next_row, previous_row, running_sum, trailing_sum,
@@ -109,28 +110,37 @@ def counterparty_fan_alerts(payments: DataFrame, min_senders: int = 10, hours: i
     Distinct senders are counted without pairing payments: each payment q opens an interval
     [q, min(next payment of the same sender, q + hours)] during which its sender counts; the
     count at p is a running sum of interval starts and ends.
+
+    Every day of a recipient is looked at on its own, together with the payments of the
+    ``hours`` before it. Most days bring fewer than ``min_senders`` payments, so only the
+    others are kept, stored once and counted.
     """
     width = F.expr(f"INTERVAL {hours} HOURS")
     rec = payments.filter(F.col("counterparty_id").isNotNull()).select(
-        F.col("counterparty_id").alias("r"), F.col("user_id").alias("s"), "id", "created_at")
+        F.col("counterparty_id").alias("r"), F.col("user_id").alias("s"), "id", "created_at",
+        F.explode(F.sequence(F.to_date("created_at"), F.to_date(F.col("created_at") + width))).alias("day"))
+    rec = rec.withColumn("_received", F.count("*").over(Window.partitionBy("r", "day"))) \
+        .filter(F.col("_received") >= min_senders).drop("_received")
+    rec = stored(rec, "busy-recipient-days")
     # Only a next payment within ``hours`` matters, and it lies on the same or a later day
     # no more than (hours // 24 + 1) days on.
-    rec = next_row(rec, ["r", "s"], "created_at", ["id"], "_nx", within_days=hours // 24 + 1) \
+    paid = next_row(rec, ["r", "day", "s"], "created_at", ["id"], "_nx", within_days=hours // 24 + 1) \
         .withColumn("_next", F.col("_nx.created_at")).drop("_nx")
     end = F.least(F.coalesce("_next", F.col("created_at") + width + F.expr("INTERVAL 1 MICROSECOND")),
                   F.col("created_at") + width + F.expr("INTERVAL 1 MICROSECOND"))
-    starts = rec.select("r", "id", "created_at", F.lit(1).alias("_d"), F.lit(True).alias("_probe"))
-    ends = rec.select("r", F.lit(None).cast("string").alias("id"), end.alias("created_at"),
-                      F.lit(-1).alias("_d"), F.lit(False).alias("_probe"))
-    counted = running_sum(starts.unionByName(ends), ["r"], "created_at", "_d", "_n")
+    starts = paid.select("r", "day", "id", "created_at", F.lit(1).alias("_d"),
+                         (F.to_date("created_at") == F.col("day")).alias("_probe"))
+    ends = paid.select("r", "day", F.lit(None).cast("string").alias("id"), end.alias("created_at"),
+                       F.lit(-1).alias("_d"), F.lit(False).alias("_probe"))
+    counted = running_sum(starts.unionByName(ends), ["r", "day"], "created_at", "_d", "_n")
     hits = counted.filter(F.col("_probe") & (F.col("_n") >= min_senders))
-    first = (hits.groupBy("r", F.to_date("created_at").alias("_day"))
+    first = (hits.groupBy("r", "day")
              .agg(F.min(F.struct("created_at", "id", "_n")).alias("_p"))
-             .select("r", F.col("_p.created_at").alias("p_ts"), F.col("_p._n").alias("n"),
+             .select("r", "day", F.col("_p.created_at").alias("p_ts"), F.col("_p._n").alias("n"),
                      (F.col("_p.created_at") - width).alias("p_lo")))
-    facts = payments.select(F.col("counterparty_id").alias("f_r"), F.col("id").alias("f_id"),
-                            F.col("created_at").alias("f_ts"))
-    ev = gather_between(first, facts, [("r", "f_r")], "p_lo", "p_ts", "f_ts", MICROS_PER_HOUR)
+    facts = rec.select(F.col("r").alias("f_r"), F.col("day").alias("f_day"), F.col("id").alias("f_id"),
+                       F.col("created_at").alias("f_ts"))
+    ev = gather_between(first, facts, [("r", "f_r"), ("day", "f_day")], "p_lo", "p_ts", "f_ts", MICROS_PER_HOUR)
     return (ev.groupBy("r", "p_ts", "n").agg(sorted_ids("f_id").alias("txn_ids"))
             .select(F.lit("FAN_IN").alias("rule"), F.col("r").alias("user_id"),
                     F.col("p_ts").alias("triggered_at"), "txn_ids",
