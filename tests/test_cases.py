@@ -154,6 +154,17 @@ def test_fan_in_counts_only_busy_days_of_recipients(spark):
     assert [r["txn_ids"] for r in alerts.collect()] == [["p0", "p1", "p2"]]
 
 
+def test_percentiles_of_payments_without_recipient_or_value(spark):
+    t0 = T(2024, 3, 1)
+    rows = [op(1, "PAYMENT", "a", t0, 5, counterparty_id="b"), op(2, "PAYMENT", "a", t0, 5), op(3, "PAYMENT", "a", t0, 9),
+            op(4, "PAYMENT", "a", t0, 7, currency="XXX", counterparty_id="b"), op(5, "PAYMENT", None, t0, 5), op(6, "PAYMENT", "c", t0, 1)]
+    newer = {**rows[0], "amount": Decimal("20"), "updated_at": t0 + dt.timedelta(hours=1)}
+    out = features.transfer_percentile_in_history(frame(spark, "operations", [*rows, newer, newer]), RateBook(usd_ticks(spark)))
+    # Unknown values come before all others; payments to nobody are a pair of their own; those of nobody have no history.
+    assert {r["operation_id"]: (r["amount_usd"], round(r["pct"], 3), r["pair_count"]) for r in out.collect()} == {
+        "op4": (None, 0.0, 2), "op2": (5, 0.333, 2), "op3": (9, 0.667, 2), "op1": (20, 1.0, 2), "op6": (1, 0.0, 1)}
+
+
 def test_card_balance_breach_first_crossing(spark):
     cards = frame(spark, "card_transactions", [
         {"id": f"c{i}", "user_id": "u", "card_id": "k", "timestamp": T(2024, 1, 1, i), "type": "LOAD",

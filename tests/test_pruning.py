@@ -6,6 +6,7 @@ import re
 
 from walletlake.operators import profiles
 from walletlake.plans import cases, growth
+from walletlake.plans import features as feature_jobs
 from walletlake.plans import profiles as profile_jobs
 from walletlake.sources.tables import read_table
 
@@ -31,6 +32,11 @@ def test_cohorts_find_current_operations_and_margins_once(spark, sf_dir):
     assert {re.search("cohort-users|current-operations|$", f).group() for f in files} == {"cohort-users", "current-operations"}
 
 
+def test_percentiles_value_payments_once(spark, sf_dir):
+    files = feature_jobs.transfer_percentile_in_history(spark, sf_dir).inputFiles()
+    assert files and all("ranked-payments" in f for f in files)
+
+
 def test_operations_with_arrays_are_not_sorted(spark, sf_dir):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

transfer_percentile_in_history: find and value payments once

Symptom: payments were shuffled nine times what the query reads, because values, pairs and results each started again from the operations log.
Evidence: over 0.03 GB it wrote 275 MB and read 376 MB in shuffles; three de-duplications of the log made up 158 MB of what was written.
Fix: the four columns that ranks and pair counts need are stored once after payments are found and valued, and all later steps read them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 714 -> 443 s, shuffle 2.28 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.43 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 289 -> 254 MB; at 6 GB of input CPU 2077 -> 1115 s, shuffle 13.60 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 2.54 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 359 -> 302 MB; with hot keys, at 1 GB of input CPU 714 -> 447 s, shuffle 2.27 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.42 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 289 -> 254 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.functions.core import days_between, json_str, minutes_between, row_digest, ts_lit
+from walletlake.llm.frames import stored
 from walletlake.operators.quantiles import exact_quantiles
 from walletlake.operators.rates import RateBook
 from walletlake.operators.windows import next_matching, running_sum
@@ -164,6 +165,7 @@ def transfer_percentile_in_history(operations: DataFrame, book: RateBook) -> Dat
     values, bucketed by magnitude), so a heavy sender is not one window partition.
     """
     pay = book.usd(settled_payments(operations), "amount", "currency", "created_at", "amount_usd")
+    pay = stored(pay.select("id", "user_id", "counterparty_id", "amount_usd"), "ranked-payments")
     vals = pay.groupBy("user_id", "amount_usd").agg(F.count("*").alias("_k"))
     order = F.coalesce(F.col("amount_usd").cast("double"), F.lit(-1e300))
     mag = F.signum(order) * F.floor(F.log10(F.abs(order) + 1) * 4)
