@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from walletlake.operators import profiles
-from walletlake.plans import cases, growth
+from walletlake.plans import cases, growth, margins
 from walletlake.plans import features as feature_jobs
 from walletlake.plans import profiles as profile_jobs
 from walletlake.sources.tables import read_table
@@ -32,6 +32,11 @@ def test_cohorts_find_current_operations_and_margins_once(spark, sf_dir):
     assert {re.search("cohort-users|current-operations|$", f).group() for f in files} == {"cohort-users", "current-operations"}
 
 
+def test_user_margins_find_current_card_rows_once(spark, sf_dir):
+    plan = margins.user_margins(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[provider_transaction_id", plan)
+
+
 def test_percentiles_value_payments_once(spark, sf_dir):
     files = feature_jobs.transfer_percentile_in_history(spark, sf_dir).inputFiles()
     assert files and all("ranked-payments" in f for f in files)

retention_by_traits: find current card rows once for revenue and costs

Symptom: the latest row of each card transaction was looked up five times for card revenue and card costs, two scans each time, and user_margins could no longer be run on its own.
Evidence: over 0.11 GB the query read 14,531,148 rows and wrote 514 MB in shuffles, with 95 exchanges planned.
Fix: user margins store the latest card rows once and share them between interchange and issuer costs; user_margins takes a folder of feeds again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2092 -> 1142 s, shuffle 8.08 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 3.44 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 980 -> 505 MB; at 6 GB of input CPU 7104 -> 3433 s, shuffle 48.93 -> 25.38 GB, spill 0.02 -> 0.00 GB, read 24.16 -> 20.73 GB, longest task 15 -> 28 s, peak JVM execution memory of a task 1066 -> 1057 MB; with hot keys, at 1 GB of input CPU 1636 -> 1081 s, shuffle 7.81 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.44 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 922 -> 450 MB.

@@ -38,11 +38,13 @@ def _line(df: DataFrame, stream, source_id, operation_id, product, user, currenc
 
 
 def revenue_lines(operations: DataFrame, transfers: DataFrame, cards: DataFrame, book: RateBook,
-                  billers: DataFrame) -> DataFrame:
+                  billers: DataFrame, current_cards: DataFrame | None = None) -> DataFrame:
     """Revenue streams in one schema (gross, discount, net, local and USD, monetised user):
     airtime, data, crypto buys, FX fees, flat fees, stock-trading fees, percentage fees,
     bill commissions, card interchange and card processing fees. The key is a hash of stream and
-    source id. ``operation_id`` is the operation, or card transaction, that earned the line."""
+    source id. ``operation_id`` is the operation, or card transaction, that earned the line.
+    ``current_cards`` are the latest card rows where the caller has them already."""
+    current_cards = current_cards or cards
     sales = finance.sales_revenue(operations, book)
     ops = live_operations(operations).select(F.col("id").alias("_oid"), "created_at")
     sales = sales.join(ops, sales["operation_id"] == ops["_oid"])
@@ -71,8 +73,8 @@ def revenue_lines(operations: DataFrame, transfers: DataFrame, cards: DataFrame,
     bills = bills.join(F.broadcast(billers), F.col("_biller") == F.col("biller"))
     parts.append(_line(bills, "BILL_COMMISSION", F.col("id"), F.col("id"), F.col("product"), F.col("user_id"), F.col("currency"),
                        money(F.col("amount") * F.col("rate_pct") / 100), F.lit(0), F.col("created_at")))
-    spend = finance.card_spend_revenue(cards)
-    card_rows = latest_card_rows(cards).select(F.col("id").alias("_cid"), "timestamp")
+    spend = finance.card_spend_revenue(current_cards)
+    card_rows = latest_card_rows(current_cards).select(F.col("id").alias("_cid"), "timestamp")
     spend = spend.join(card_rows, spend["id"] == card_rows["_cid"])
     parts.append(_line(spend, "CARD_INTERCHANGE", F.col("id"), F.col("id"), F.lit("CARD"), F.col("user_id"), F.lit("USD"),
                        F.col("revenue_usd"), F.lit(0), F.col("timestamp")))

@@ -103,7 +103,7 @@ def retention_by_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly, monthly and quarterly cohorts by traits, with the lifetime margin of their users."""
     t = with_current_operations(tables(spark, data_dir))
     return ops.retention_by_traits(t.users, features.user_dimension(t.users, t.identity_links), identity.invalid_users(t.users, t.identity_links, t.operations, AS_OF),
-                                   t.operations, margins.user_margins(spark, t), AS_OF)
+                                   t.operations, margins.user_margins(spark, data_dir, t), AS_OF)
 
 
 def referral_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

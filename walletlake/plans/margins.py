@@ -5,30 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.llm.frames import stored
 from walletlake.operators import finance
 from walletlake.operators import margins as ops
 from walletlake.plans.common import rate_book, tables
-from walletlake.sources.tables import Tables, current_operations
+from walletlake.sources.tables import CURRENT, Tables, current_operations, latest_card_rows
 
 
-def _revenue(spark, t):
-    return ops.revenue_lines(t.operations, t.transfers, t.card_transactions, rate_book(t), ops.biller_table(spark))
+def _revenue(spark, t, current_cards=None):
+    return ops.revenue_lines(t.operations, t.transfers, t.card_transactions, rate_book(t), ops.biller_table(spark), current_cards)
 
 
-def _costs(spark, t):
-    return ops.cost_lines(t.operations, t.card_transactions, rate_book(t), finance.tariff_table(spark),
+def _costs(spark, t, current_cards=None):
+    return ops.cost_lines(t.operations, current_cards or t.card_transactions, rate_book(t), finance.tariff_table(spark),
                           ops.commission_table(spark), t.transfers)
 
 
-def _margin(spark, t):
+def _margin(spark, t, current_cards=None):
     volume = finance.operation_volume(t.ledger_entries, t.operations, rate_book(t))
-    return ops.contribution_margin(_revenue(spark, t), _costs(spark, t), volume)
+    return ops.contribution_margin(_revenue(spark, t, current_cards), _costs(spark, t, current_cards), volume)
 
 
-def user_margins(spark: SparkSession, t: Tables) -> DataFrame:
-    """Lifetime contribution margin of each user, from all their operations and card transactions."""
+def user_margins(spark: SparkSession, data_dir: str, t: Tables | None = None) -> DataFrame:
+    """Lifetime contribution margin of each user, from all their operations and card transactions. ``t`` are the feeds
+    where the caller has their current operations already."""
+    t = t or tables(spark, data_dir)
     owners = current_operations(t.operations).select(F.col("id").alias("source_id"), "user_id").union(t.card_transactions.select("id", "user_id"))
-    return _margin(spark, t).join(owners, "source_id").groupBy("user_id").agg(F.sum("total_cm_usd").alias("margin_usd"))
+    cards = stored(latest_card_rows(t.card_transactions.drop("provider_details")), "current-card-rows").withColumn(CURRENT, F.lit(True))
+    return _margin(spark, t, cards).join(owners, "source_id").groupBy("user_id").agg(F.sum("total_cm_usd").alias("margin_usd"))
 
 
 def revenue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
